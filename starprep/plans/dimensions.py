@@ -320,3 +320,79 @@ def run_load_dim_time_of_day(spark: SparkSession, source_dir: str, warehouse_dir
     wh = _warehouse(spark, warehouse_dir)
     return write_dimension(dim_time_of_day(spark), DIM_TIME_OF_DAY_SCHEMA, f"{wh}/dim_time_of_day")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each dimension load stores, over the extracts registered as views.
+
+LOAD_DIM_ZONE_SQL = "SELECT zone_id, zone_code, zone_name, COALESCE(fare_band, -1) AS fare_band FROM zones"
+
+LOAD_DIM_LINE_SQL = """
+SELECT row_number() OVER (ORDER BY line_code) AS line_key, line_code, line_name, lower(trim(mode)) AS mode,
+       COALESCE(operator_code, 'N/D') AS operator_code,
+       CAST(strftime(opened_on, '%Y%m%d') AS INTEGER) AS opened_key,
+       COALESCE(CAST(strftime(retired_on, '%Y%m%d') AS INTEGER), -1) AS retired_key
+FROM lines
+"""
+
+LOAD_DIM_STOP_SQL = """
+WITH latest AS (
+    SELECT upper(trim(stop_code)) AS code, * EXCLUDE (stop_code) FROM stops WHERE stop_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY upper(trim(stop_code))
+                               ORDER BY updated_at DESC, stop_code DESC, stop_name DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY l.code) AS stop_key, l.code AS stop_code, trim(nfc_normalize(l.stop_name)) AS stop_name,
+       COALESCE(l.zone_id, -1) AS zone_id, COALESCE(z.zone_name, 'N/D') AS zone_name,
+       COALESCE(l.municipality, 'N/D') AS municipality, l.is_active, l.latitude, l.longitude, l.updated_at
+FROM latest l LEFT JOIN zones z ON l.zone_id = z.zone_id
+"""
+
+LOAD_DIM_FARE_PRODUCT_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM fare_products)
+SELECT row_number() OVER (ORDER BY product_code, valid_from) AS product_price_key, product_code,
+       trim(product_name) AS product_name, COALESCE(rider_category, 'N/A') AS rider_category,
+       COALESCE(zones_count, -1) AS zones_count, price_nok,
+       CAST(strftime(valid_from, '%Y%m%d') AS INTEGER) AS valid_from_key,
+       COALESCE(CAST(strftime(valid_to, '%Y%m%d') AS INTEGER), -1) AS valid_to_key
+FROM rows
+"""
+
+LOAD_DIM_CARD_CURRENT_SQL = """
+WITH latest AS (
+    SELECT *, MIN(changed_at) OVER (PARTITION BY card_no) AS issued_at FROM card_versions WHERE card_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY card_no ORDER BY changed_at DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY card_no) AS card_key, card_no, card_type, card_status,
+       COALESCE(lower(trim(rider_category)), 'N/D') AS rider_category, COALESCE(home_zone_id, -1) AS home_zone_id,
+       COALESCE(postal_code, 'N/D') AS postal_code, COALESCE(holder_birth_year, -1) AS holder_birth_year,
+       COALESCE(replaces_card_no, 'N/A') AS replaces_card_no,
+       CAST(strftime(timezone('Europe/Oslo', issued_at), '%Y%m%d') AS INTEGER) AS issued_key,
+       CAST(strftime(timezone('Europe/Oslo', changed_at), '%Y%m%d') AS INTEGER) AS changed_key
+FROM latest
+"""
+
+LOAD_DIM_CARD_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM card_versions WHERE card_no IS NOT NULL)
+SELECT row_number() OVER (ORDER BY card_no, changed_at) AS card_version_key, card_no, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY card_no ORDER BY changed_at) AS valid_to,
+       lead(changed_at) OVER (PARTITION BY card_no ORDER BY changed_at) IS NULL AS is_current,
+       CAST(strftime(timezone('Europe/Oslo', changed_at), '%Y%m%d') AS INTEGER) AS valid_from_key,
+       card_type, card_status, COALESCE(lower(trim(rider_category)), 'N/D') AS rider_category,
+       COALESCE(home_zone_id, -1) AS home_zone_id, COALESCE(postal_code, 'N/D') AS postal_code
+FROM versions
+"""
+
+LOAD_DIM_DATE_SQL = """
+WITH span AS (
+    SELECT MIN(CAST(timezone('Europe/Oslo', tapped_at) AS DATE)) AS lo,
+           MAX(CAST(timezone('Europe/Oslo', tapped_at) AS DATE)) AS hi FROM taps
+),
+days AS (SELECT CAST(d AS DATE) AS d FROM span, generate_series(lo, hi, INTERVAL 1 DAY) AS g(d))
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS calendar_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(isodow(d) AS INTEGER) AS iso_weekday, CAST(weekofyear(d) AS INTEGER) AS iso_week,
+       CAST(strftime(d, '%Y%m') AS INTEGER) AS month_key, isodow(d) >= 6 AS is_weekend,
+       CAST(date_diff('hour', timezone('Europe/Oslo', CAST(d AS TIMESTAMP)),
+                      timezone('Europe/Oslo', CAST(d + 1 AS TIMESTAMP))) AS INTEGER) AS hours_in_day
+FROM days
+"""

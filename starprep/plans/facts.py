@@ -207,3 +207,75 @@ def run_load_fact_top_up(spark: SparkSession, source_dir: str, warehouse_dir: st
     ex = Extracts(spark, source_dir)
     path = write_fact(fact_top_up(ex.top_ups, ex.card_versions, ex.fare_products), FACT_TOP_UP_SCHEMA, f"{wh}/fact_top_up")
     return read_fact(spark, FACT_TOP_UP_SCHEMA, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_FACT_TAP_SQL = """
+WITH first_taps AS (
+    SELECT * FROM taps
+    QUALIFY row_number() OVER (PARTITION BY tap_id ORDER BY received_at, upload_batch) = 1
+),
+stop_keys AS (
+    SELECT code, row_number() OVER (ORDER BY code) AS k
+    FROM (SELECT DISTINCT upper(trim(stop_code)) AS code FROM stops WHERE stop_code IS NOT NULL)
+),
+line_keys AS (SELECT line_code, row_number() OVER (ORDER BY line_code) AS k FROM lines),
+card_keys AS (
+    SELECT card_no, row_number() OVER (ORDER BY card_no) AS k
+    FROM (SELECT DISTINCT card_no FROM card_versions WHERE card_no IS NOT NULL)
+)
+SELECT t.tap_id, timezone('Europe/Oslo', t.tapped_at) AS local_time,
+       COALESCE(CAST(strftime(timezone('Europe/Oslo', t.tapped_at), '%Y%m%d') AS INTEGER), -1) AS date_key,
+       COALESCE(CAST(strftime(timezone('Europe/Oslo', t.tapped_at), '%H%M') AS INTEGER), -1) AS time_key,
+       CAST(CASE WHEN t.stop_code IS NULL THEN -1 ELSE COALESCE(s.k, -2) END AS BIGINT) AS stop_key,
+       CAST(CASE WHEN t.line_code IS NULL THEN -1 ELSE COALESCE(l.k, -2) END AS BIGINT) AS line_key,
+       CAST(CASE WHEN t.card_no IS NULL THEN -1 ELSE COALESCE(c.k, -2) END AS BIGINT) AS card_key,
+       COALESCE(t.trip_id, -1) AS trip_id, t.tap_kind, COALESCE(t.product_code, 'N/A') AS product_code,
+       COALESCE(t.fare_nok, 0) AS fare_nok,
+       CAST(strftime(timezone('Europe/Oslo', t.received_at), '%Y%m%d') AS INTEGER) AS received_key
+FROM first_taps t
+LEFT JOIN stop_keys s ON upper(trim(t.stop_code)) = s.code
+LEFT JOIN line_keys l ON trim(t.line_code) = l.line_code
+LEFT JOIN card_keys c ON t.card_no = c.card_no
+"""
+
+LOAD_FACT_TRIP_SQL = """
+WITH line_keys AS (SELECT line_code, row_number() OVER (ORDER BY line_code) AS k FROM lines),
+t AS (SELECT *, timezone('Europe/Oslo', timezone('UTC', planned_departure)) AS planned_local FROM trips)
+SELECT t.trip_id, t.planned_local, CAST(strftime(t.planned_local, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(strftime(t.planned_local, '%H%M') AS INTEGER) AS time_key,
+       CAST(COALESCE(l.k, -2) AS BIGINT) AS line_key,
+       CAST(trunc((epoch_us(t.actual_departure) - epoch_us(t.planned_departure)) / 1000000) AS BIGINT) AS departure_delay_s,
+       lower(trim(t.trip_status)) AS trip_status, lower(trim(t.trip_status)) = 'cancelled' AS is_cancelled,
+       COALESCE(t.passengers_counted, 0) AS passengers_counted, COALESCE(t.vehicle_id, -1) AS vehicle_id,
+       COALESCE(t.operator_code, 'N/D') AS operator_code
+FROM t LEFT JOIN line_keys l ON trim(t.line_code) = l.line_code
+"""
+
+LOAD_FACT_TOP_UP_SQL = """
+WITH card_keys AS (
+    SELECT card_no, row_number() OVER (ORDER BY card_no) AS k
+    FROM (SELECT DISTINCT card_no FROM card_versions WHERE card_no IS NOT NULL)
+),
+price_keys AS (
+    SELECT *, row_number() OVER (ORDER BY product_code, valid_from) AS k FROM (SELECT DISTINCT * FROM fare_products)
+),
+priced AS (
+    SELECT t.purchase_id, p.k,
+           row_number() OVER (PARTITION BY t.purchase_id ORDER BY p.valid_from DESC NULLS LAST) AS rn
+    FROM top_ups t LEFT JOIN price_keys p
+      ON p.product_code = t.product_code
+     AND p.valid_from <= CAST(timezone('Europe/Oslo', t.purchased_at) AS DATE)
+     AND (p.valid_to IS NULL OR CAST(timezone('Europe/Oslo', t.purchased_at) AS DATE) <= p.valid_to)
+)
+SELECT t.purchase_id, CAST(strftime(timezone('Europe/Oslo', t.purchased_at), '%Y%m%d') AS INTEGER) AS date_key,
+       COALESCE(CAST(strftime(timezone('Europe/Oslo', t.settled_at), '%Y%m%d') AS INTEGER), -1) AS settled_key,
+       CAST(CASE WHEN t.card_no IS NULL THEN -1 ELSE COALESCE(c.k, -2) END AS BIGINT) AS card_key,
+       CAST(COALESCE(p.k, -2) AS BIGINT) AS product_price_key, t.quantity,
+       COALESCE(t.amount_nok, 0) AS amount_nok, COALESCE(upper(trim(t.currency)), 'N/D') AS currency,
+       COALESCE(t.channel, 'N/D') AS channel, lower(trim(t.purchase_status)) AS purchase_status
+FROM top_ups t
+LEFT JOIN card_keys c ON t.card_no = c.card_no
+LEFT JOIN priced p ON p.purchase_id = t.purchase_id AND p.rn = 1
+"""

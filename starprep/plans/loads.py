@@ -324,3 +324,29 @@ def run_upsert_dim_card(spark: SparkSession, source_dir: str, warehouse_dir: str
     upsert_dim_card(spark, path, after)
     return upsert_dim_card(spark, path, after)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REWRITE_FACT_TAP_DAY_SQL = "SELECT * FROM (" + facts.LOAD_FACT_TAP_SQL + ") WHERE date_key = 20240331"
+
+UPSERT_DIM_CARD_SQL = """
+WITH before AS (
+    SELECT DISTINCT card_no FROM card_versions
+    WHERE card_no IS NOT NULL AND changed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+),
+old_keys AS (SELECT card_no, row_number() OVER (ORDER BY card_no) AS card_key FROM before),
+new_keys AS (
+    SELECT card_no, (SELECT COUNT(*) FROM before) + row_number() OVER (ORDER BY card_no) AS card_key
+    FROM (SELECT DISTINCT card_no FROM card_versions WHERE card_no IS NOT NULL
+          EXCEPT SELECT card_no FROM before)
+),
+keys AS (SELECT * FROM old_keys UNION ALL SELECT * FROM new_keys),
+latest AS (
+    SELECT * FROM card_versions WHERE card_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY card_no ORDER BY changed_at DESC) = 1
+)
+SELECT CAST(k.card_key AS BIGINT) AS card_key, l.card_no, l.card_status,
+       COALESCE(lower(trim(l.rider_category)), 'N/D') AS rider_category, COALESCE(l.home_zone_id, -1) AS home_zone_id
+FROM latest l JOIN keys k ON k.card_no = l.card_no
+"""

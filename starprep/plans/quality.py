@@ -17,7 +17,7 @@ from starprep.functions import text
 from starprep.operators.contracts import parse_schema, schema_differences
 from starprep.operators.lookup import broadcast_if_small
 from starprep.plans.extracts import DECLARED_SCHEMAS, TRANSIT_EXTRACTS, Extracts
-from starprep.plans.facts import fact_tap
+from starprep.plans.facts import LOAD_FACT_TAP_SQL, fact_tap
 from starprep.session import cut_lineage, scratch_path
 from starprep.sources.storage import write_folder
 
@@ -221,3 +221,96 @@ def run_validate_landing_schemas(spark: SparkSession, source_dir: str) -> DataFr
 def run_unknown_member_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = Extracts(spark, source_dir)
     return unknown_member_counts(fact_tap(ex.taps, ex.stops, ex.lines, ex.card_versions))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT tap_id, COUNT(*) AS n_rows, COUNT(DISTINCT upload_batch) AS n_batches,
+       MIN(received_at) AS first_received, MAX(received_at) AS last_received,
+       CAST(trunc((epoch_us(MAX(received_at)) - epoch_us(MIN(received_at))) / 1000000) AS BIGINT) AS spread_s
+FROM taps GROUP BY tap_id HAVING COUNT(*) > 1
+"""
+
+STOP_REGISTER_CONFLICTS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM stops),
+named AS (
+    SELECT upper(trim(stop_code)) AS code, trim(nfc_normalize(stop_name)) AS name, updated_at FROM rows
+    WHERE stop_code IS NOT NULL
+)
+SELECT code AS stop_code, COUNT(*) AS n_versions, COUNT(DISTINCT lower(name)) AS n_names,
+       arg_max(name, (updated_at, name)) AS latest_name, MIN(updated_at) AS first_updated,
+       MAX(updated_at) AS last_updated
+FROM named GROUP BY code HAVING COUNT(*) > 1
+"""
+
+QUARANTINE_INVALID_TAPS_SQL = """
+WITH rows AS (
+    SELECT * FROM taps QUALIFY row_number() OVER (PARTITION BY tap_id, upload_batch ORDER BY received_at) = 1
+),
+codes AS (SELECT DISTINCT upper(trim(stop_code)) AS code FROM stops WHERE stop_code IS NOT NULL),
+c AS (
+    SELECT r.tap_id, r.upload_batch,
+           CASE WHEN r.tapped_at IS NULL THEN 'missing_time'
+                WHEN r.tapped_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' OR r.tapped_at > r.received_at
+                    THEN 'time_out_of_range'
+                WHEN r.stop_code IS NULL THEN 'missing_stop'
+                WHEN k.code IS NULL THEN 'unknown_stop' END AS reason,
+           r.tapped_at, r.received_at
+    FROM rows r LEFT JOIN codes k ON upper(trim(r.stop_code)) = k.code
+)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH checks AS (
+    SELECT 'taps.trip_id' AS "check", trip_id::VARCHAR AS v FROM taps
+        WHERE trip_id IS NOT NULL AND trip_id NOT IN (SELECT trip_id FROM trips WHERE trip_id IS NOT NULL)
+    UNION ALL SELECT 'taps.stop_code', upper(trim(stop_code)) FROM taps
+        WHERE stop_code IS NOT NULL AND upper(trim(stop_code)) NOT IN
+              (SELECT upper(trim(stop_code)) FROM stops WHERE stop_code IS NOT NULL)
+    UNION ALL SELECT 'taps.card_no', card_no FROM taps
+        WHERE card_no IS NOT NULL AND card_no NOT IN (SELECT card_no FROM card_versions WHERE card_no IS NOT NULL)
+    UNION ALL SELECT 'taps.line_code', trim(line_code) FROM taps
+        WHERE line_code IS NOT NULL AND trim(line_code) NOT IN (SELECT line_code FROM lines WHERE line_code IS NOT NULL)
+    UNION ALL SELECT 'trips.line_code', trim(line_code) FROM trips
+        WHERE line_code IS NOT NULL AND trim(line_code) NOT IN (SELECT line_code FROM lines WHERE line_code IS NOT NULL)
+    UNION ALL SELECT 'top_ups.product_code', product_code FROM top_ups
+        WHERE product_code IS NOT NULL
+          AND product_code NOT IN (SELECT product_code FROM fare_products WHERE product_code IS NOT NULL)
+    UNION ALL SELECT 'stops.zone_id', zone_id::VARCHAR FROM stops
+        WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL)
+    UNION ALL SELECT 'card_versions.home_zone_id', home_zone_id::VARCHAR FROM card_versions
+        WHERE home_zone_id IS NOT NULL AND home_zone_id NOT IN (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL)
+),
+names("check") AS (VALUES ('taps.trip_id'), ('taps.stop_code'), ('taps.card_no'), ('taps.line_code'),
+                        ('trips.line_code'), ('top_ups.product_code'), ('stops.zone_id'), ('card_versions.home_zone_id'))
+SELECT n."check" AS "check", COUNT(c.v) AS n_orphan_rows, COUNT(DISTINCT c.v) AS n_orphan_values
+FROM names n LEFT JOIN checks c ON c."check" = n."check" GROUP BY n."check"
+"""
+
+UNKNOWN_MEMBER_COUNTS_SQL = """
+WITH fact AS ({fact_tap_sql}),
+k AS (
+    SELECT 'stop' AS dimension, stop_key AS key_value FROM fact
+    UNION ALL SELECT 'line', line_key FROM fact
+    UNION ALL SELECT 'card', card_key FROM fact
+)
+SELECT dimension, CAST(key_value AS BIGINT) AS key_value, COUNT(*) AS n_rows FROM k
+WHERE key_value IN (-1, -2) GROUP BY 1, 2
+""".replace("{fact_tap_sql}", LOAD_FACT_TAP_SQL)
+
+
+def _null_profile_sql(tables: dict[str, str]) -> str:
+    parts = []
+    for table, ddl in tables.items():
+        for column in [c.split()[0] for c in ddl.split(", ")]:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS n_rows, "
+                f"CAST(COUNT(*) - COUNT({column}) AS BIGINT) AS n_nulls, "
+                f"CAST(COUNT(*) - COUNT({column}) AS DOUBLE) / COUNT(*) AS null_share FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql({t: DECLARED_SCHEMAS[t] for t in TRANSIT_EXTRACTS})

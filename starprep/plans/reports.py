@@ -403,3 +403,211 @@ def run_resolve_card_replacements(spark: SparkSession, source_dir: str) -> DataF
 
 def run_oslo_daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return oslo_daily_event_counts(Extracts(spark, source_dir).events)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over the
+# extracts registered as views under their own names.
+
+_FIRST_TAPS_SQL = """first_taps AS (
+    SELECT * FROM taps
+    QUALIFY row_number() OVER (PARTITION BY tap_id ORDER BY received_at, upload_batch) = 1
+)"""
+
+_OSLO_DAY = "CAST(strftime(timezone('Europe/Oslo', {c}), '%Y%m%d') AS INTEGER)"
+
+OSLO_DAILY_EVENT_COUNTS_SQL = """
+SELECT COALESCE(CAST(strftime(timezone('Europe/Oslo', timezone('UTC', ts)), '%Y%m%d') AS INTEGER), -1) AS date_id,
+       event_type, COUNT(*) AS n_events
+FROM events GROUP BY 1, 2
+"""
+
+DAILY_TAPS_BY_STOP_SQL = f"""
+WITH {_FIRST_TAPS_SQL}
+SELECT COALESCE({_OSLO_DAY.format(c='tapped_at')}, -1) AS date_key,
+       COALESCE(upper(trim(stop_code)), 'N/D') AS stop_code,
+       COUNT(*) AS n_taps,
+       CAST(COUNT(*) FILTER (WHERE tap_kind = 'check_in') AS BIGINT) AS n_check_ins,
+       CAST(SUM(COALESCE(fare_nok, 0)) AS DECIMAL(19,2)) AS fare_total_nok
+FROM first_taps GROUP BY 1, 2
+"""
+
+HOURLY_CHECK_INS_BY_LINE_SQL = f"""
+WITH {_FIRST_TAPS_SQL}
+SELECT CAST(strftime(timezone('Europe/Oslo', tapped_at), '%Y%m%d%H') AS INTEGER) AS hour_key,
+       trim(line_code) AS line_code, COUNT(*) AS n_check_ins
+FROM first_taps WHERE tap_kind = 'check_in' AND tapped_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DST_CHANGE_HOUR_PROFILE_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+local AS (
+    SELECT timezone('Europe/Oslo', tapped_at) AS lt, timezone('UTC', tapped_at) AS ut FROM first_taps
+    WHERE tapped_at IS NOT NULL
+)
+SELECT CAST(strftime(lt, '%Y%m%d') AS INTEGER) AS date_key, CAST(hour(lt) AS INTEGER) AS local_hour,
+       CAST(date_diff('hour', ut, lt) AS INTEGER) AS utc_offset_h, COUNT(*) AS n_taps
+FROM local WHERE CAST(lt AS DATE) IN (DATE '2024-03-31', DATE '2024-10-27') GROUP BY 1, 2, 3
+"""
+
+TOP_STOPS_BY_MONTH_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+counts AS (
+    SELECT CAST(strftime(timezone('Europe/Oslo', tapped_at), '%Y%m') AS INTEGER) AS month_key,
+           upper(trim(stop_code)) AS stop_code, COUNT(*) AS n_check_ins
+    FROM first_taps
+    WHERE tap_kind = 'check_in' AND tapped_at IS NOT NULL AND stop_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT month_key, CAST(rank AS INTEGER) AS rank, stop_code, n_check_ins FROM (
+    SELECT *, row_number() OVER (PARTITION BY month_key ORDER BY n_check_ins DESC, stop_code ASC) AS rank FROM counts
+) WHERE rank <= 10
+"""
+
+TAPS_BY_ZONE_AND_CATEGORY_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+stop_latest AS (
+    SELECT upper(trim(stop_code)) AS code, zone_id FROM stops
+    QUALIFY row_number() OVER (PARTITION BY upper(trim(stop_code)) ORDER BY updated_at DESC) = 1
+),
+zone_names AS (SELECT zone_id, zone_name FROM zones),
+card_latest AS (
+    SELECT card_no, lower(trim(rider_category)) AS cat FROM card_versions WHERE card_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY card_no ORDER BY changed_at DESC) = 1
+)
+SELECT COALESCE(z.zone_name, 'N/D') AS zone_name, COALESCE(c.cat, 'N/D') AS rider_category, COUNT(*) AS n_check_ins
+FROM first_taps t
+LEFT JOIN stop_latest s ON upper(trim(t.stop_code)) = s.code
+LEFT JOIN zone_names z ON s.zone_id = z.zone_id
+LEFT JOIN card_latest c ON t.card_no = c.card_no
+WHERE t.tap_kind = 'check_in'
+GROUP BY 1, 2
+"""
+
+LATE_TAP_ARRIVALS_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+d AS (
+    SELECT {_OSLO_DAY.format(c='tapped_at')} AS date_key,
+           CAST(trunc(epoch_us(received_at) - epoch_us(tapped_at)) // 1000000 AS BIGINT) AS delay_s,
+           epoch_us(received_at) - epoch_us(tapped_at) AS delay_us
+    FROM first_taps WHERE tapped_at IS NOT NULL
+)
+SELECT date_key, COUNT(*) AS n_taps, CAST(COUNT(*) FILTER (WHERE delay_us > 3600000000) AS BIGINT) AS n_late,
+       MAX(CAST(trunc(delay_us / 1000000) AS BIGINT)) AS max_delay_s
+FROM d GROUP BY 1
+"""
+
+CARD_FIRST_LAST_USE_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+d AS (
+    SELECT card_no, {_OSLO_DAY.format(c='tapped_at')} AS day, upper(trim(stop_code)) AS stop
+    FROM first_taps WHERE card_no IS NOT NULL AND tapped_at IS NOT NULL
+)
+SELECT card_no, MIN(day) AS first_date_key, MAX(day) AS last_date_key, COUNT(*) AS n_taps,
+       COUNT(DISTINCT stop) AS n_stops, COUNT(DISTINCT day) AS active_days
+FROM d GROUP BY 1
+"""
+
+CARD_JOURNEYS_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+seq AS (
+    SELECT tap_id, card_no, tapped_at, stop_code, tap_kind,
+           lead(tap_id) OVER w AS n_id, lead(tapped_at) OVER w AS n_at,
+           lead(stop_code) OVER w AS n_stop, lead(tap_kind) OVER w AS n_kind
+    FROM first_taps WHERE card_no IS NOT NULL AND tapped_at IS NOT NULL
+    WINDOW w AS (PARTITION BY card_no ORDER BY tapped_at, tap_id)
+),
+j AS (
+    SELECT *, (n_kind = 'check_out' AND epoch_us(n_at) - epoch_us(tapped_at) <= 10800000000) AS ok FROM seq
+    WHERE tap_kind = 'check_in'
+)
+SELECT tap_id, card_no, {_OSLO_DAY.format(c='tapped_at')} AS date_key, upper(trim(stop_code)) AS origin_stop,
+       CASE WHEN ok THEN n_id END AS exit_tap_id,
+       CASE WHEN ok THEN upper(trim(n_stop)) END AS destination_stop,
+       CASE WHEN ok THEN CAST(trunc((epoch_us(n_at) - epoch_us(tapped_at)) / 1000000) AS BIGINT) END AS duration_s
+FROM j
+"""
+
+DAILY_TRIP_PUNCTUALITY_SQL = """
+WITH t AS (
+    SELECT CAST(strftime(timezone('Europe/Oslo', timezone('UTC', planned_departure)), '%Y%m%d') AS INTEGER) AS date_key,
+           lower(trim(trip_status)) = 'cancelled' AS cancelled,
+           actual_departure IS NOT NULL AS departed,
+           trunc((epoch_us(actual_departure) - epoch_us(planned_departure)) / 1000000) AS delay
+    FROM trips
+)
+SELECT date_key, COUNT(*) AS n_trips,
+       CAST(COUNT(*) FILTER (WHERE cancelled) AS BIGINT) AS n_cancelled,
+       CAST(COUNT(*) FILTER (WHERE departed) AS BIGINT) AS n_departed,
+       CAST(COUNT(*) FILTER (WHERE departed AND delay BETWEEN -60 AND 180) AS BIGINT) AS n_on_time,
+       CASE WHEN COUNT(*) FILTER (WHERE departed) > 0
+            THEN CAST(COUNT(*) FILTER (WHERE departed AND delay BETWEEN -60 AND 180) AS DOUBLE)
+                 / COUNT(*) FILTER (WHERE departed) END AS on_time_share
+FROM t GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_PRODUCT_SQL = """
+SELECT CAST(strftime(timezone('Europe/Oslo', purchased_at), '%Y%m') AS INTEGER) AS month_key, product_code,
+       COUNT(*) AS n_purchases, CAST(SUM(quantity) AS BIGINT) AS quantity_total,
+       CAST(SUM(COALESCE(amount_nok, 0)) AS DECIMAL(20,2)) AS revenue_nok
+FROM top_ups WHERE lower(trim(purchase_status)) IN ('settled', 'refunded') GROUP BY 1, 2
+"""
+
+TOP_UP_PRICE_CHECK_SQL = """
+WITH p AS (
+    SELECT t.purchase_id, t.amount_nok, t.quantity, f.price_nok, f.valid_from,
+           row_number() OVER (PARTITION BY t.purchase_id ORDER BY f.valid_from DESC NULLS LAST) AS rn
+    FROM top_ups t
+    LEFT JOIN fare_products f
+      ON f.product_code = t.product_code
+     AND f.valid_from <= CAST(timezone('Europe/Oslo', t.purchased_at) AS DATE)
+     AND (f.valid_to IS NULL OR CAST(timezone('Europe/Oslo', t.purchased_at) AS DATE) <= f.valid_to)
+    WHERE lower(trim(t.purchase_status)) = 'settled'
+),
+c AS (
+    SELECT purchase_id, amount_nok, CAST(quantity * price_nok AS DECIMAL(20,2)) AS expected_nok, price_nok
+    FROM p WHERE rn = 1
+)
+SELECT purchase_id, amount_nok, expected_nok,
+       CASE WHEN price_nok IS NULL THEN 'no_price' WHEN amount_nok IS NULL THEN 'missing_amount'
+            ELSE 'mismatch' END AS issue
+FROM c WHERE price_nok IS NULL OR amount_nok IS NULL OR amount_nok <> expected_nok
+"""
+
+FACT_TAP_CARD_VERSION_ASOF_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+versions AS (SELECT DISTINCT card_no, changed_at, rider_category FROM card_versions WHERE card_no IS NOT NULL),
+keyed AS (
+    SELECT *, row_number() OVER (ORDER BY card_no, changed_at) AS card_version_key,
+           lead(changed_at) OVER (PARTITION BY card_no ORDER BY changed_at) AS valid_to
+    FROM versions
+)
+SELECT t.tap_id,
+       CAST(CASE WHEN t.card_no IS NULL OR t.tapped_at IS NULL THEN -1
+                 WHEN k.card_version_key IS NULL THEN -2 ELSE k.card_version_key END AS BIGINT) AS card_version_key,
+       CASE WHEN k.card_version_key IS NULL OR t.card_no IS NULL OR t.tapped_at IS NULL THEN 'N/D'
+            ELSE COALESCE(lower(trim(k.rider_category)), 'N/D') END AS rider_category
+FROM first_taps t
+LEFT JOIN keyed k ON k.card_no = t.card_no AND k.changed_at <= t.tapped_at
+                 AND (k.valid_to IS NULL OR t.tapped_at < k.valid_to)
+"""
+
+RESOLVE_CARD_REPLACEMENTS_SQL = """
+WITH RECURSIVE
+edges AS (
+    SELECT trim(replaces_card_no) AS src, MIN(card_no) AS dst FROM card_versions
+    WHERE replaces_card_no IS NOT NULL AND card_no IS NOT NULL GROUP BY 1
+),
+cards AS (SELECT DISTINCT card_no FROM card_versions WHERE card_no IS NOT NULL),
+walk(start, cur, hops, path) AS (
+    SELECT card_no, card_no, 0, [card_no] FROM cards
+    UNION ALL
+    SELECT w.start, e.dst, w.hops + 1, list_append(w.path, e.dst)
+    FROM walk w JOIN edges e ON e.src = w.cur
+    WHERE NOT list_contains(w.path, e.dst)
+),
+last AS (SELECT start, cur, hops FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY hops DESC) = 1)
+SELECT l.start AS card_no,
+       CASE WHEN e.src IS NULL THEN l.cur END AS final_card_no,
+       CAST(CASE WHEN e.src IS NULL THEN l.hops END AS INTEGER) AS hops
+FROM last l LEFT JOIN edges e ON e.src = l.cur
+"""

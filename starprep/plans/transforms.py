@@ -129,3 +129,85 @@ def run_schema_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass the zone extract through its contract (file columns read as nullable)."""
     zones = Extracts(spark, source_dir).raw("zones")
     return schema_gate(zones, ZONE_CONTRACT, ignore_nullability=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each transform job returns, over the extracts registered as views.
+
+SELECT_RENAME_MAP_SQL = "SELECT tap_id AS tap_source_id, tapped_at AS tap_time_utc, stop_code AS stop_nk FROM taps"
+
+SELECT_RENAME_ORDERED_SQL = """
+SELECT line_code AS trip_id, trip_id AS line_code, planned_departure AS planned_utc,
+       planned_departure AS planned_copy FROM trips
+"""
+
+FILL_NULLS_SQL = """
+SELECT * REPLACE (COALESCE(quantity, 0) AS quantity, CAST(COALESCE(amount_nok, 0) AS DECIMAL(12,2)) AS amount_nok)
+FROM top_ups
+"""
+
+FILL_NULLS_PREFIXED_SQL = """
+SELECT *, COALESCE(passengers_counted, 0) AS f_passengers_counted, COALESCE(vehicle_id, 0) AS f_vehicle_id FROM trips
+"""
+
+FILL_ZERO_SQL = "SELECT * REPLACE (COALESCE(passengers_counted, 0) AS passengers_counted) FROM trips"
+
+FILL_MINUS_ONE_SQL = "SELECT * REPLACE (COALESCE(trip_id, -1) AS trip_id, COALESCE(device_id, -1) AS device_id) FROM taps"
+
+FILL_MINUS_TWO_SQL = """
+SELECT * REPLACE (COALESCE(home_zone_id, -2) AS home_zone_id, COALESCE(holder_birth_year, -2) AS holder_birth_year)
+FROM card_versions
+"""
+
+FILL_ND_SQL = """
+SELECT * REPLACE (COALESCE(CAST(zone_id AS VARCHAR), 'N/D') AS zone_id, COALESCE(municipality, 'N/D') AS municipality)
+FROM stops
+"""
+
+FILL_NA_SQL = """
+SELECT * REPLACE (COALESCE(operator_code, 'N/A') AS operator_code,
+                  COALESCE(strftime(retired_on, '%Y-%m-%d'), 'N/A') AS retired_on)
+FROM lines
+"""
+
+DATE_KEY_SQL = """
+SELECT * REPLACE (COALESCE(CAST(strftime(timezone('UTC', tapped_at), '%Y%m%d') AS INTEGER), -1) AS tapped_at,
+                  COALESCE(CAST(strftime(timezone('UTC', received_at), '%Y%m%d') AS INTEGER), -1) AS received_at)
+FROM taps
+"""
+
+DATE_KEY_MONTH_SQL = """
+SELECT * REPLACE (COALESCE(CAST(strftime(timezone('UTC', purchased_at), '%Y%m') AS INTEGER), -1) AS purchased_at,
+                  COALESCE(CAST(strftime(timezone('UTC', settled_at), '%Y%m') AS INTEGER), -1) AS settled_at)
+FROM top_ups
+"""
+
+DATE_KEY_HOUR_SQL = """
+SELECT * REPLACE (COALESCE(CAST(strftime(planned_departure, '%Y%m%d%H') AS INTEGER), -1) AS planned_departure,
+                  COALESCE(CAST(strftime(actual_departure, '%Y%m%d%H') AS INTEGER), -1) AS actual_departure)
+FROM trips
+"""
+
+TIME_KEY_HHMM_SQL = """
+SELECT * REPLACE (COALESCE(CAST(strftime(actual_departure, '%H%M') AS INTEGER), -1) AS actual_departure) FROM trips
+"""
+
+DATE_KEY_OVERFLOW_SQL = """
+SELECT tap_id, CAST(CASE WHEN tapped_at IS NULL THEN -1 END AS INTEGER) AS tap_key FROM taps
+"""
+
+UTC_TO_ZONE_SQL = """
+SELECT * REPLACE (timezone('America/New_York', timezone('UTC', planned_departure)) AS planned_departure,
+                  timezone('America/New_York', timezone('UTC', actual_departure)) AS actual_departure)
+FROM trips
+"""
+
+UTC_TO_OSLO_SQL = """
+SELECT * REPLACE (timezone('UTC', timezone('Europe/Oslo', tapped_at)) AS tapped_at,
+                  timezone('UTC', timezone('Europe/Oslo', received_at)) AS received_at)
+FROM taps
+"""
+
+SURROGATE_KEY_DENSE_SQL = "SELECT *, row_number() OVER (ORDER BY trip_id) AS trip_key FROM trips"
+
+SCHEMA_GATE_SQL = "SELECT * FROM zones"
