@@ -201,5 +201,16 @@ def or_missing(key: Column, source: Column | None = None) -> Column:
 
 
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in whole seconds (truncated toward zero) as bigint."""
+    """Whole seconds (truncated toward zero) between two ``timestamp_ntz`` wall-clock values.
+
+    For ``timestamp`` instants use :func:`seconds_between_instants`:
+    ``timestamp_diff`` on instants counts in the session's wall-clock time and is
+    an hour off across a daylight-saving change.
+    """
     return F.timestamp_diff("SECOND", earlier, later)
+
+
+def seconds_between_instants(later: Column, earlier: Column) -> Column:
+    """Whole seconds (truncated toward zero) between two ``timestamp`` instants, session-independent."""
+    micros = F.unix_micros(later) - F.unix_micros(earlier)
+    return ((micros - micros % F.lit(1_000_000)) / F.lit(1_000_000)).cast(T.LongType())

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.functions import text
+from starprep.functions import temporal, text
 from starprep.operators.contracts import parse_schema, schema_differences
 from starprep.operators.lookup import broadcast_if_small
 from starprep.plans.extracts import DECLARED_SCHEMAS, TRANSIT_EXTRACTS, Extracts
@@ -91,7 +91,7 @@ def duplicate_delivery_report(taps: DataFrame) -> DataFrame:
         "n_batches",
         "first_received",
         "last_received",
-        F.timestamp_diff("SECOND", F.col("first_received"), F.col("last_received")).alias("spread_s"),
+        temporal.seconds_between_instants(F.col("last_received"), F.col("first_received")).alias("spread_s"),
     )
 
 

@@ -134,7 +134,7 @@ def taps_by_zone_and_category(taps: DataFrame, stops: DataFrame, zones: DataFram
 def late_tap_arrivals(taps: DataFrame) -> DataFrame:
     """Per Oslo day: taps, taps received over an hour late, and the largest delay."""
     first = first_delivery(taps, ["tapped_at", "received_at"]).where(F.col("tapped_at").isNotNull())
-    delay = temporal.whole_seconds_between(F.col("received_at"), F.col("tapped_at"))
+    delay = temporal.seconds_between_instants(F.col("received_at"), F.col("tapped_at"))
     return (
         first.select(oslo_date_key().alias("date_key"), delay.alias("__delay"))
         .groupBy("date_key")
@@ -181,7 +181,7 @@ def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFram
         F.lead("stop_code").over(w).alias("__n_stop"),
         F.lead("tap_kind").over(w).alias("__n_kind"),
     ).where(F.col("tap_kind") == "check_in")
-    gap = temporal.whole_seconds_between(F.col("__n_at"), F.col("tapped_at"))
+    gap = temporal.seconds_between_instants(F.col("__n_at"), F.col("tapped_at"))
     exit_ok = (F.col("__n_kind") == "check_out") & (
         F.unix_micros(F.col("__n_at")) - F.unix_micros(F.col("tapped_at")) <= F.lit(max_seconds * 1_000_000)
     )
