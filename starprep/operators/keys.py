@@ -7,6 +7,9 @@ rows are materialised, the per-partition row counts (one small row per
 partition) are turned into running offsets, and those offsets are broadcast back.
 Its size is bounded by the number of partitions, not by the data.
 
+An ordered table proven small by a bounded count (a register) is numbered with
+a plain ``row_number()`` over the order instead: one small sort, no checkpoint.
+
 ``sparse_key`` adds a unique positive key with no shuffle at all; values jump
 between partitions.
 
@@ -22,6 +25,9 @@ from pyspark.sql import functions as F
 
 from starprep.session import cut_lineage
 
+# Largest ordered table numbered by a single-partition row_number().
+SMALL_TABLE_ROWS = 100_000
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and
 # the position within the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -33,7 +39,9 @@ def sparse_key(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id() + F.lit(1))
 
 
-def dense_key(df: DataFrame, name: str, order_by: Sequence[str] | str | None = None) -> DataFrame:
+def dense_key(
+    df: DataFrame, name: str, order_by: Sequence[str] | str | None = None, small_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
     """Append a gap-free ``bigint`` key 1..N as the last column.
 
     With ``order_by`` the key is the row's position in that ascending order, so on
@@ -43,6 +51,9 @@ def dense_key(df: DataFrame, name: str, order_by: Sequence[str] | str | None = N
     if isinstance(order_by, str):
         order_by = [order_by]
     columns = df.columns
+    if order_by and df.limit(small_rows + 1).count() <= small_rows:
+        position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
+        return df.select(*[F.col(c) for c in columns], position.alias(name))
     staged = df.orderBy(*order_by) if order_by else df
     tagged = staged.withColumn("__rid", F.monotonically_increasing_id())
     # The tagged rows are read twice (for the counts and for the numbering); a
