@@ -18,6 +18,12 @@ def test_dense_key_follows_order_whatever_the_partitioning(spark):
         assert sorted((r.v, r.k) for r in got) == [(v, i + 1) for i, v in enumerate(sorted(r.v for r in got))]
 
 
+def test_parallel_path_follows_order(spark):
+    base = spark.range(0, 3000, 1, 7).select((F.col("id") * 7919 % 3001).alias("v"))
+    got = dense_key(base, "k", "v", small_rows=0).collect()
+    assert sorted((r.v, r.k) for r in got) == [(v, i + 1) for i, v in enumerate(sorted(r.v for r in got))]
+
+
 def test_empty_table_and_empty_partitions(spark):
     empty = spark.range(0, 0)
     assert dense_key(empty, "k").count() == 0
