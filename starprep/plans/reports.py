@@ -165,34 +165,50 @@ def card_first_last_use(taps: DataFrame) -> DataFrame:
 
 
 def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFrame:
-    """Pair each check-in with the same card's next tap when that is a check-out within the limit."""
+    """Pair each check-in with the same card's next tap when that is a check-out within the limit.
+
+    Taps are cut into buckets of ``max_seconds`` per card, so the ordered window
+    holds at most one bucket of one card (a heavily used card is spread over many
+    tasks).  A tap's next tap within the limit lies in its own bucket or the next
+    one; for the last tap of a bucket the next tap is the first of the following
+    bucket, found by a map-side aggregated join.  Anything further away is beyond
+    the limit, so it can never form a journey.
+    """
     first = first_delivery(taps, ["card_no", "tapped_at", "stop_code", "tap_kind"]).where(
         F.col("card_no").isNotNull() & F.col("tapped_at").isNotNull()
     )
-    w = Window.partitionBy("card_no").orderBy("tapped_at", "tap_id")
-    nxt = first.select(
-        "tap_id",
-        "card_no",
-        "tapped_at",
-        "stop_code",
-        "tap_kind",
-        F.lead("tap_id").over(w).alias("__n_id"),
-        F.lead("tapped_at").over(w).alias("__n_at"),
-        F.lead("stop_code").over(w).alias("__n_stop"),
-        F.lead("tap_kind").over(w).alias("__n_kind"),
-    ).where(F.col("tap_kind") == "check_in")
-    gap = temporal.seconds_between_instants(F.col("__n_at"), F.col("tapped_at"))
-    exit_ok = (F.col("__n_kind") == "check_out") & (
-        F.unix_micros(F.col("__n_at")) - F.unix_micros(F.col("tapped_at")) <= F.lit(max_seconds * 1_000_000)
+    width = max_seconds * 1_000_000
+    bucketed = first.withColumn("__b", F.floor(F.unix_micros(F.col("tapped_at")) / F.lit(width)).cast("long"))
+    w = Window.partitionBy("card_no", "__b").orderBy("tapped_at", "tap_id")
+    nxt = F.struct(
+        F.lead("tapped_at").over(w).alias("at"),
+        F.lead("tap_id").over(w).alias("id"),
+        F.lead("stop_code").over(w).alias("stop"),
+        F.lead("tap_kind").over(w).alias("kind"),
+    )
+    within = bucketed.select("tap_id", "card_no", "tapped_at", "stop_code", "tap_kind", "__b", nxt.alias("__n"))
+    heads = bucketed.groupBy("card_no", "__b").agg(
+        F.min(F.struct(
+            F.col("tapped_at").alias("at"), F.col("tap_id").alias("id"),
+            F.col("stop_code").alias("stop"), F.col("tap_kind").alias("kind"),
+        )).alias("__h")
+    ).select(F.col("card_no").alias("__hc"), (F.col("__b") - 1).alias("__hb"), "__h")
+    check_ins = within.where(F.col("tap_kind") == "check_in")
+    joined = check_ins.join(
+        heads, (F.col("__n.at").isNull()) & (F.col("card_no") == F.col("__hc")) & (F.col("__b") == F.col("__hb")), "left"
     )
-    return nxt.select(
+    n = F.when(F.col("__n.at").isNotNull(), F.col("__n")).otherwise(F.col("__h"))
+    staged = joined.select("tap_id", "card_no", "tapped_at", "stop_code", n.alias("__x"))
+    gap_us = F.unix_micros(F.col("__x.at")) - F.unix_micros(F.col("tapped_at"))
+    exit_ok = (F.col("__x.kind") == "check_out") & (gap_us <= F.lit(width))
+    return staged.select(
         "tap_id",
         "card_no",
         temporal.day_key(_oslo()).alias("date_key"),
         text.code(F.col("stop_code")).alias("origin_stop"),
-        F.when(exit_ok, F.col("__n_id")).alias("exit_tap_id"),
-        F.when(exit_ok, text.code(F.col("__n_stop"))).alias("destination_stop"),
-        F.when(exit_ok, gap).alias("duration_s"),
+        F.when(exit_ok, F.col("__x.id")).alias("exit_tap_id"),
+        F.when(exit_ok, text.code(F.col("__x.stop"))).alias("destination_stop"),
+        F.when(exit_ok, temporal.seconds_between_instants(F.col("__x.at"), F.col("tapped_at"))).alias("duration_s"),
     )
 
 
