@@ -32,7 +32,11 @@ from starprep.sources.storage import write_folder
 
 
 def tap_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the tap upload files of ``landing_dir`` (oldest first) with the declared schema."""
+    """Stream the tap upload files at ``landing_dir`` (oldest first) with the declared schema.
+
+    ``landing_dir`` is a folder of files or a glob such as ``landing/upload_*``
+    when each upload arrives as its own folder.
+    """
     reader = spark.readStream.schema(DECLARED_SCHEMAS["taps"]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
