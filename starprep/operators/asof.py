@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprep.operators.lookup import broadcast_if_small
+from starprep.operators.lookup import BROADCAST_MAX_ROWS, spread_nulls
 
 
 def asof_version(
@@ -35,12 +35,15 @@ def asof_version(
     """
     hist = history.select([F.col(c).alias(prefix + c) for c in history.columns])
     if broadcast is None:
-        hist = broadcast_if_small(hist)
-    elif broadcast:
+        broadcast = hist.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    member_key = F.col(fact_member)
+    if broadcast:
         hist = F.broadcast(hist)
+    elif dict(fact.dtypes)[fact_member] == "string":
+        member_key = spread_nulls(F.col(fact_member), fact.columns)
     t = F.col(fact_time)
     cond = (
-        (F.col(fact_member) == F.col(prefix + member))
+        (member_key == F.col(prefix + member))
         & (F.col(prefix + valid_from) <= t)
         & (F.col(prefix + valid_to).isNull() | (t < F.col(prefix + valid_to)))
     )

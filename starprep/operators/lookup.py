@@ -36,6 +36,16 @@ def member_key(natural: Column, key: Column) -> Column:
     )
 
 
+def spread_nulls(natural: Column, row_columns: list[str]) -> Column:
+    """A join key equal to ``natural``, or for NULL a never-matching value spread by a row hash.
+
+    In a shuffle join every NULL key would land in one partition; spreading them
+    keeps that partition from becoming the straggler.  Only for text keys: the
+    spread values start with a NUL character, which no code carries.
+    """
+    return F.coalesce(natural, F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in row_columns]).cast("string")))
+
+
 def attach_key(
     fact: DataFrame,
     natural: Column,
@@ -53,12 +63,16 @@ def attach_key(
     code_col, key_col = f"__{out}_code", f"__{out}_key"
     dim = dimension.select(F.col(dim_code).alias(code_col), F.col(dim_key).alias(key_col))
     if broadcast is None:
-        dim = broadcast_if_small(dim)
-    elif broadcast:
-        dim = F.broadcast(dim)
-    joined = fact.withColumn("__natural_" + out, natural).join(
-        dim, F.col("__natural_" + out) == F.col(code_col), "left"
-    )
+        n = dim.limit(BROADCAST_MAX_ROWS + 1).count()
+        broadcast = n <= BROADCAST_MAX_ROWS
+    staged = fact.withColumn("__natural_" + out, natural)
+    if broadcast:
+        joined = staged.join(F.broadcast(dim), F.col("__natural_" + out) == F.col(code_col), "left")
+    else:
+        text_key = dict(staged.dtypes)["__natural_" + out] == "string"
+        join_key = spread_nulls(F.col("__natural_" + out), fact.columns) if text_key else F.col("__natural_" + out)
+        joined = staged.withColumn("__join_" + out, join_key).join(dim, F.col("__join_" + out) == F.col(code_col), "left")
+        joined = joined.drop("__join_" + out)
     return joined.withColumn(out, member_key(F.col("__natural_" + out), F.col(key_col))).drop(
         code_col, key_col, "__natural_" + out
     )

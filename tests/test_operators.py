@@ -78,3 +78,20 @@ def test_long_chain_needs_several_rounds(spark):
     e = spark.createDataFrame(list(zip(chain, chain[1:])), "src STRING, dst STRING")
     got = {r.node: (r.final, r.hops) for r in resolve_chains(n, e).collect()}
     assert got == {v: ("n069", 69 - i) for i, v in enumerate(chain)}
+
+
+def test_shuffle_join_lookup_spreads_null_keys_and_keeps_sentinels(spark):
+    from starprep.operators.lookup import attach_key
+
+    fact = spark.createDataFrame([(1, "a"), (2, None), (3, "zz"), (4, None)], "id INT, code STRING")
+    dim = spark.createDataFrame([("a", 10), ("b", 20)], "code STRING, k BIGINT")
+    for forced in (True, False):
+        got = {r.id: r.key for r in attach_key(fact, fact["code"], dim, "code", "k", "key", broadcast=forced).collect()}
+        assert got == {1: 10, 2: -1, 3: -2, 4: -1}
+
+
+def test_asof_without_broadcast(spark):
+    hist = spark.createDataFrame([("c1", T0, None, 1)], "card STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, key BIGINT")
+    fact = spark.createDataFrame([(1, "c1", T0), (2, None, T0)], "id INT, card STRING, t TIMESTAMP")
+    got = {r.id: r.v_key for r in asof_version(fact, "card", "t", hist, "card", broadcast=False).collect()}
+    assert got == {1: 1, 2: None}
