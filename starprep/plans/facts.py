@@ -55,12 +55,28 @@ def local_day_key(instant: Column) -> Column:
 
 
 class TapDimensions:
-    """The key tables a tap fact row is resolved against."""
+    """The key tables a tap fact row is resolved against.
 
-    def __init__(self, stops: DataFrame, lines: DataFrame, card_versions: DataFrame):
-        self.stops = stop_keys(stops)
-        self.lines = line_keys(lines)
-        self.cards = card_keys(card_versions)
+    ``stops`` (stop_code, stop_key), ``lines`` (line_code, line_key) and ``cards``
+    (card_no, card_key) come either from the registers or from the stored
+    dimensions of a warehouse; both give the same keys.
+    """
+
+    def __init__(self, stops: DataFrame, lines: DataFrame, cards: DataFrame):
+        self.stops, self.lines, self.cards = stops, lines, cards
+
+    @classmethod
+    def from_registers(cls, stops: DataFrame, lines: DataFrame, card_versions: DataFrame) -> "TapDimensions":
+        return cls(stop_keys(stops), line_keys(lines), card_keys(card_versions))
+
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse_dir: str) -> "TapDimensions":
+        read = spark.read.parquet
+        return cls(
+            read(f"{warehouse_dir}/dim_stop").select("stop_code", "stop_key"),
+            read(f"{warehouse_dir}/dim_line").select("line_code", "line_key"),
+            read(f"{warehouse_dir}/dim_card").select("card_no", "card_key"),
+        )
 
 
 def tap_fact_rows(first_taps: DataFrame, dims: TapDimensions) -> DataFrame:
@@ -88,7 +104,7 @@ def tap_fact_rows(first_taps: DataFrame, dims: TapDimensions) -> DataFrame:
 
 def fact_tap(taps: DataFrame, stops: DataFrame, lines: DataFrame, card_versions: DataFrame) -> DataFrame:
     """The tap fact: one row per ``tap_id`` from its earliest-received delivery."""
-    return tap_fact_rows(first_delivery(taps), TapDimensions(stops, lines, card_versions))
+    return tap_fact_rows(first_delivery(taps), TapDimensions.from_registers(stops, lines, card_versions))
 
 
 def write_fact(df: DataFrame, schema: str, path: str, mode: str = "overwrite", **options) -> str:
@@ -106,11 +122,15 @@ def read_fact(spark: SparkSession, schema: str, path: str) -> DataFrame:
 # ---------------------------------------------------------------- trip fact
 
 
-def fact_trip(trips: DataFrame, lines: DataFrame) -> DataFrame:
-    """The trip fact: Oslo keys, departure delay, tidy status, line keys and sentinels."""
+def fact_trip(trips: DataFrame, lines: DataFrame, line_key_table: DataFrame | None = None) -> DataFrame:
+    """The trip fact: Oslo keys, departure delay, tidy status, line keys and sentinels.
+
+    ``line_key_table`` (line_code, line_key) defaults to the keys ranked from ``lines``.
+    """
     planned_local = temporal.local_ntz(F.col("planned_departure"))
     staged = trips.withColumn("planned_local", planned_local)
-    staged = attach_key(staged, F.trim(F.col("line_code")), line_keys(lines), "line_code", "line_key", "line_key")
+    keys = line_key_table if line_key_table is not None else line_keys(lines)
+    staged = attach_key(staged, F.trim(F.col("line_code")), keys, "line_code", "line_key", "line_key")
     status = text.label(F.col("trip_status"))
     return staged.select(
         "trip_id",
@@ -159,11 +179,17 @@ def with_price_period(df: DataFrame, fare_products: DataFrame, day: Column) -> D
     return joined.withColumn("__period", period_on(F.col("__periods"), day)).drop("__periods")
 
 
-def fact_top_up(top_ups: DataFrame, card_versions: DataFrame, fare_products: DataFrame) -> DataFrame:
-    """The purchase fact: Oslo date keys, card and price-period keys, tidy codes, filled amounts."""
+def fact_top_up(
+    top_ups: DataFrame, card_versions: DataFrame, fare_products: DataFrame, card_key_table: DataFrame | None = None
+) -> DataFrame:
+    """The purchase fact: Oslo date keys, card and price-period keys, tidy codes, filled amounts.
+
+    ``card_key_table`` (card_no, card_key) defaults to the keys ranked from ``card_versions``.
+    """
     oslo_day = temporal.local_time(F.col("purchased_at")).cast("date")
     staged = with_price_period(top_ups, fare_products, oslo_day)
-    staged = attach_key(staged, F.col("card_no"), card_keys(card_versions), "card_no", "card_key", "card_key")
+    keys = card_key_table if card_key_table is not None else card_keys(card_versions)
+    staged = attach_key(staged, F.col("card_no"), keys, "card_no", "card_key", "card_key")
     return staged.select(
         "purchase_id",
         local_day_key(F.col("purchased_at")).alias("date_key"),
@@ -185,27 +211,45 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
     return warehouse_dir or scratch_path(spark, "warehouse")
 
 
-def run_load_fact_tap(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load ``fact_tap`` from the raw tap uploads and registers; return the stored rows."""
+def run_load_fact_tap(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, stored_dimensions: bool = False
+) -> DataFrame:
+    """Load ``fact_tap`` from the raw tap uploads; return the stored rows.
+
+    Keys come from the registers, or with ``stored_dimensions`` from the
+    dimensions already loaded into ``warehouse_dir``.
+    """
     wh = _warehouse(spark, warehouse_dir)
     ex = Extracts(spark, source_dir)
-    path = write_fact(fact_tap(ex.taps, ex.stops, ex.lines, ex.card_versions), FACT_TAP_SCHEMA, f"{wh}/fact_tap")
+    dims = (
+        TapDimensions.from_warehouse(spark, wh)
+        if stored_dimensions
+        else TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions)
+    )
+    path = write_fact(tap_fact_rows(first_delivery(ex.taps), dims), FACT_TAP_SCHEMA, f"{wh}/fact_tap")
     return read_fact(spark, FACT_TAP_SCHEMA, path)
 
 
-def run_load_fact_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_load_fact_trip(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, stored_dimensions: bool = False
+) -> DataFrame:
     """Load ``fact_trip`` from the operations extract; return the stored rows."""
     wh = _warehouse(spark, warehouse_dir)
     ex = Extracts(spark, source_dir)
-    path = write_fact(fact_trip(ex.trips, ex.lines), FACT_TRIP_SCHEMA, f"{wh}/fact_trip")
+    keys = spark.read.parquet(f"{wh}/dim_line").select("line_code", "line_key") if stored_dimensions else None
+    path = write_fact(fact_trip(ex.trips, ex.lines, keys), FACT_TRIP_SCHEMA, f"{wh}/fact_trip")
     return read_fact(spark, FACT_TRIP_SCHEMA, path)
 
 
-def run_load_fact_top_up(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_load_fact_top_up(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, stored_dimensions: bool = False
+) -> DataFrame:
     """Load ``fact_top_up`` from the payment extract; return the stored rows."""
     wh = _warehouse(spark, warehouse_dir)
     ex = Extracts(spark, source_dir)
-    path = write_fact(fact_top_up(ex.top_ups, ex.card_versions, ex.fare_products), FACT_TOP_UP_SCHEMA, f"{wh}/fact_top_up")
+    keys = spark.read.parquet(f"{wh}/dim_card").select("card_no", "card_key") if stored_dimensions else None
+    rows = fact_top_up(ex.top_ups, ex.card_versions, ex.fare_products, keys)
+    path = write_fact(rows, FACT_TOP_UP_SCHEMA, f"{wh}/fact_top_up")
     return read_fact(spark, FACT_TOP_UP_SCHEMA, path)
 
 

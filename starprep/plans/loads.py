@@ -64,8 +64,9 @@ NIGHTLY_TARGETS = (
 def nightly_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Validate the extracts, load dimensions then facts into ``warehouse_dir``; report row counts.
 
-    Stops before loading anything when an extract fails its schema check.  Every
-    target is overwritten, so a rerun over the same input gives the same tables.
+    Stops before loading anything when an extract fails its schema check.  Facts
+    take their keys from the dimensions just stored.  Every target is
+    overwritten, so a rerun over the same input gives the same tables.
     """
     require_valid_landing(validate_landing_schemas(spark, source_dir))
     loaders = {
@@ -83,7 +84,10 @@ def nightly_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir:
     }
     counts = []
     for target in NIGHTLY_TARGETS:
-        stored = loaders[target](spark, source_dir, warehouse_dir)
+        if target.startswith("load_fact"):
+            stored = loaders[target](spark, source_dir, warehouse_dir, stored_dimensions=True)
+        else:
+            stored = loaders[target](spark, source_dir, warehouse_dir)
         counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(target).alias("target"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
@@ -130,7 +134,7 @@ def load_tap_increment(
     loaded = _read_or_none(spark, fact_dir, facts.FACT_TAP_SCHEMA)
     if loaded is not None:
         batch = batch.join(loaded.select("tap_id"), "tap_id", "left_anti")
-    rows = facts.tap_fact_rows(batch, facts.TapDimensions(stops, lines, card_versions))
+    rows = facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions))
     rows = cut_lineage(rows)
     appended = rows.count()
     if appended:
@@ -228,7 +232,7 @@ def rewrite_fact_tap_day(spark: SparkSession, source_dir: str, fact_dir: str, da
     taps = ex.taps
     candidates = taps.where((F.col("tapped_at") >= F.lit(lo_utc)) & (F.col("tapped_at") < F.lit(hi_utc))).select("tap_id").distinct()
     deliveries = taps.join(candidates, "tap_id", "left_semi")
-    rows = facts.tap_fact_rows(first_delivery(deliveries), facts.TapDimensions(ex.stops, ex.lines, ex.card_versions))
+    rows = facts.tap_fact_rows(first_delivery(deliveries), facts.TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions))
     day_rows = rows.where(F.col("date_key") == date_key)
     facts.write_fact(day_rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="overwrite", partitionOverwriteMode="dynamic")
     return facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact_dir).where(F.col("date_key") == date_key)

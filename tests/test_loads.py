@@ -82,3 +82,15 @@ def test_quarantine_and_staging_account_for_every_row(spark, small_dir, tmp_dir)
     distinct = ex.taps.select("tap_id", "upload_batch").distinct().count()
     assert bad.count() + staged.count() == distinct
     assert bad.join(staged, ["tap_id", "upload_batch"]).count() == 0
+
+
+def test_nightly_load_facts_use_stored_dimensions_and_match_sql(spark, small_dir, tmp_dir):
+    from tests.oracle import assert_same
+
+    wh = os.path.join(tmp_dir, "wh")
+    report = {r.target: r.n_rows for r in loads.nightly_warehouse_load(spark, small_dir, wh).collect()}
+    assert list(report) == list(loads.NIGHTLY_TARGETS)
+    assert_same(facts.read_fact(spark, facts.FACT_TAP_SCHEMA, f"{wh}/fact_tap"), facts.LOAD_FACT_TAP_SQL, small_dir)
+    assert_same(facts.read_fact(spark, facts.FACT_TOP_UP_SCHEMA, f"{wh}/fact_top_up"), facts.LOAD_FACT_TOP_UP_SQL, small_dir)
+    assert_same(facts.read_fact(spark, facts.FACT_TRIP_SCHEMA, f"{wh}/fact_trip"), facts.LOAD_FACT_TRIP_SQL, small_dir)
+    assert report["load_fact_tap"] == spark.read.parquet(f"{wh}/fact_tap").count()

@@ -26,7 +26,7 @@ def _dims(spark):
     cards = spark.createDataFrame(
         [("C1", "mobile", "adult", None, None, None, None, "active", T0 - dt.timedelta(days=9))], DECLARED_SCHEMAS["card_versions"]
     )
-    return facts.TapDimensions(stops, lines, cards)
+    return facts.TapDimensions.from_registers(stops, lines, cards)
 
 
 def test_fact_stream_restarts_without_loss_or_repeats(spark, tmp_dir):
