@@ -314,3 +314,39 @@ def _null_profile_sql(tables: dict[str, str]) -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql({t: DECLARED_SCHEMAS[t] for t in TRANSIT_EXTRACTS})
+
+
+def _duck_type(spark_type: str) -> str:
+    t = spark_type.upper()
+    return {
+        "STRING": "VARCHAR",
+        "INT": "INTEGER",
+        "TIMESTAMP": "TIMESTAMP WITH TIME ZONE",
+        "TIMESTAMP_NTZ": "TIMESTAMP",
+    }.get(t, t)
+
+
+def _landing_schema_sql(tables: dict[str, str]) -> str:
+    declared = ", ".join(
+        f"('{table}', '{col.split()[0]}', '{_duck_type(col.split()[1])}')"
+        for table, ddl in tables.items()
+        for col in ddl.split(", ")
+    )
+    names = ", ".join(f"'{t}'" for t in tables)
+    return f"""
+WITH declared(table_name, column_name, data_type) AS (VALUES {declared}),
+actual AS (
+    SELECT table_name, column_name, data_type FROM information_schema.columns WHERE table_name IN ({names})
+),
+diff AS (
+    SELECT table_name, column_name FROM (SELECT * FROM declared EXCEPT SELECT * FROM actual)
+    UNION SELECT table_name, column_name FROM (SELECT * FROM actual EXCEPT SELECT * FROM declared)
+),
+tables AS (SELECT table_name, CAST(COUNT(*) AS INTEGER) AS n_columns FROM actual GROUP BY 1)
+SELECT t.table_name, COUNT(d.column_name) = 0 AS passed,
+       COALESCE(string_agg(DISTINCT d.column_name, ',' ORDER BY d.column_name), '') AS differences, t.n_columns
+FROM tables t LEFT JOIN diff d ON d.table_name = t.table_name GROUP BY t.table_name, t.n_columns
+"""
+
+
+VALIDATE_LANDING_SCHEMAS_SQL = _landing_schema_sql({t: DECLARED_SCHEMAS[t] for t in TRANSIT_EXTRACTS})

@@ -42,6 +42,7 @@ JOBS = {
     "orphan_references": (quality.run_orphan_references, quality.ORPHAN_REFERENCES_SQL),
     "unknown_member_counts": (quality.run_unknown_member_counts, quality.UNKNOWN_MEMBER_COUNTS_SQL),
     "null_profile": (quality.run_null_profile, quality.NULL_PROFILE_SQL),
+    "validate_landing_schemas": (quality.run_validate_landing_schemas, quality.VALIDATE_LANDING_SCHEMAS_SQL),
     "select_rename_map": (transforms.run_select_rename_map, transforms.SELECT_RENAME_MAP_SQL),
     "select_rename_ordered": (transforms.run_select_rename_ordered, transforms.SELECT_RENAME_ORDERED_SQL),
     "fill_nulls": (transforms.run_fill_nulls, transforms.FILL_NULLS_SQL),

@@ -94,3 +94,23 @@ def test_nightly_load_facts_use_stored_dimensions_and_match_sql(spark, small_dir
     assert_same(facts.read_fact(spark, facts.FACT_TOP_UP_SCHEMA, f"{wh}/fact_top_up"), facts.LOAD_FACT_TOP_UP_SQL, small_dir)
     assert_same(facts.read_fact(spark, facts.FACT_TRIP_SCHEMA, f"{wh}/fact_trip"), facts.LOAD_FACT_TRIP_SQL, small_dir)
     assert report["load_fact_tap"] == spark.read.parquet(f"{wh}/fact_tap").count()
+
+
+def test_a_failing_extract_stops_the_nightly_load(spark, small_dir, tmp_dir):
+    import pytest
+
+    from starprep.plans.extracts import TRANSIT_EXTRACTS
+
+    landing = os.path.join(tmp_dir, "landing")
+    for name in TRANSIT_EXTRACTS:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "zones":
+            df = df.withColumnRenamed("zone_code", "Zone_Code").withColumn("fare_band", F.col("fare_band").cast("bigint"))
+        df.write.parquet(os.path.join(landing, f"{name}.parquet"))
+    report = {r.table_name: r for r in quality.validate_landing_schemas(spark, landing).collect()}
+    assert not report["zones"].passed and report["zones"].differences == "Zone_Code,fare_band,zone_code"
+    assert all(r.passed for n, r in report.items() if n != "zones")
+    wh = os.path.join(tmp_dir, "wh")
+    with pytest.raises(quality.LandingSchemaError):
+        loads.nightly_warehouse_load(spark, landing, wh)
+    assert not os.path.exists(wh)
