@@ -306,6 +306,46 @@ def top_up_price_check(top_ups: DataFrame, fare_products: DataFrame) -> DataFram
     )
 
 
+def trip_occupancy(trips: DataFrame, taps: DataFrame) -> DataFrame:
+    """Counted passengers against card check-ins on each trip.
+
+    Check-ins are aggregated per trip before the join (map-side), so a busy trip
+    becomes one row before it meets the trip table.  ``unaccounted`` is counted
+    passengers minus check-ins (NULL when the trip was not counted).
+    """
+    check_ins = (
+        first_delivery(taps, ["trip_id", "tap_kind"])
+        .where((F.col("tap_kind") == "check_in") & F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("n_check_ins"))
+    )
+    joined = trips.join(check_ins, "trip_id", "left")
+    n = F.coalesce(F.col("n_check_ins"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "trip_id",
+        temporal.day_key(temporal.local_ntz(F.col("planned_departure"))).alias("date_key"),
+        F.trim(F.col("line_code")).alias("line_code"),
+        "passengers_counted",
+        n.alias("n_check_ins"),
+        (F.col("passengers_counted").cast("bigint") - n).alias("unaccounted"),
+    )
+
+
+def stop_pair_flows(taps: DataFrame) -> DataFrame:
+    """Completed journeys per Oslo month and origin-destination stop pair, with mean duration."""
+    journeys = card_journeys(taps).where(F.col("exit_tap_id").isNotNull())
+    return (
+        journeys.select(
+            (F.col("date_key") / 100).cast("int").alias("month_key"),
+            "origin_stop",
+            "destination_stop",
+            "duration_s",
+        )
+        .groupBy("month_key", "origin_stop", "destination_stop")
+        .agg(F.count(F.lit(1)).alias("n_journeys"), F.avg("duration_s").alias("avg_duration_s"))
+    )
+
+
 # ---------------------------------------------------------------- cards
 
 
@@ -408,6 +448,15 @@ def run_top_up_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_up_price_check(ex.top_ups, ex.fare_products)
 
 
+def run_trip_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = Extracts(spark, source_dir)
+    return trip_occupancy(ex.trips, ex.taps)
+
+
+def run_stop_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stop_pair_flows(Extracts(spark, source_dir).taps)
+
+
 def run_fact_tap_card_version_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = Extracts(spark, source_dir)
     return fact_tap_card_version_asof(ex.taps, ex.card_versions)
@@ -627,3 +676,20 @@ SELECT l.start AS card_no,
        CAST(CASE WHEN e.src IS NULL THEN l.hops END AS INTEGER) AS hops
 FROM last l LEFT JOIN edges e ON e.src = l.cur
 """
+
+TRIP_OCCUPANCY_SQL = f"""
+WITH {_FIRST_TAPS_SQL},
+c AS (SELECT trip_id, COUNT(*) AS n FROM first_taps WHERE tap_kind = 'check_in' AND trip_id IS NOT NULL GROUP BY 1)
+SELECT t.trip_id,
+       CAST(strftime(timezone('Europe/Oslo', timezone('UTC', t.planned_departure)), '%Y%m%d') AS INTEGER) AS date_key,
+       trim(t.line_code) AS line_code, t.passengers_counted, COALESCE(c.n, 0) AS n_check_ins,
+       t.passengers_counted - COALESCE(c.n, 0) AS unaccounted
+FROM trips t LEFT JOIN c ON c.trip_id = t.trip_id
+"""
+
+STOP_PAIR_FLOWS_SQL = f"""
+WITH journeys AS ({CARD_JOURNEYS_SQL})
+SELECT CAST(date_key // 100 AS INTEGER) AS month_key, origin_stop, destination_stop, COUNT(*) AS n_journeys,
+       AVG(duration_s) AS avg_duration_s
+FROM journeys WHERE exit_tap_id IS NOT NULL GROUP BY 1, 2, 3
+"""

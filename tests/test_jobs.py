@@ -22,6 +22,8 @@ JOBS = {
     "top_up_price_check": (reports.run_top_up_price_check, reports.TOP_UP_PRICE_CHECK_SQL),
     "fact_tap_card_version_asof": (reports.run_fact_tap_card_version_asof, reports.FACT_TAP_CARD_VERSION_ASOF_SQL),
     "resolve_card_replacements": (reports.run_resolve_card_replacements, reports.RESOLVE_CARD_REPLACEMENTS_SQL),
+    "trip_occupancy": (reports.run_trip_occupancy, reports.TRIP_OCCUPANCY_SQL),
+    "stop_pair_flows": (reports.run_stop_pair_flows, reports.STOP_PAIR_FLOWS_SQL),
     "load_dim_zone": (dimensions.run_load_dim_zone, dimensions.LOAD_DIM_ZONE_SQL),
     "load_dim_line": (dimensions.run_load_dim_line, dimensions.LOAD_DIM_LINE_SQL),
     "load_dim_stop": (dimensions.run_load_dim_stop, dimensions.LOAD_DIM_STOP_SQL),
