@@ -46,6 +46,37 @@ def spread_nulls(natural: Column, row_columns: list[str]) -> Column:
     return F.coalesce(natural, F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in row_columns]).cast("string")))
 
 
+def lookup(
+    fact: DataFrame,
+    natural: Column,
+    dimension: DataFrame,
+    dim_code: str,
+    values: dict[str, str],
+    broadcast: bool | None = None,
+) -> DataFrame:
+    """Left-join ``dimension`` on ``natural == dim_code`` and add its columns as ``{out: dim_column}``.
+
+    ``dimension`` must be unique on ``dim_code``.  ``broadcast=None`` broadcasts it
+    only when a bounded count proves it small; otherwise the shuffle join spreads
+    NULL text keys so they do not pile up in one partition.  The added columns are
+    NULL for NULL or unmatched keys.
+    """
+    code_col = "__lookup_code"
+    dim = dimension.select(F.col(dim_code).alias(code_col), *[F.col(src).alias(out) for out, src in values.items()])
+    if broadcast is None:
+        broadcast = dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    staged = fact.withColumn("__lookup_natural", natural)
+    if broadcast:
+        joined = staged.join(F.broadcast(dim), F.col("__lookup_natural") == F.col(code_col), "left")
+    else:
+        key = F.col("__lookup_natural")
+        if dict(staged.dtypes)["__lookup_natural"] == "string":
+            key = spread_nulls(key, fact.columns)
+        joined = staged.withColumn("__lookup_join", key).join(dim, F.col("__lookup_join") == F.col(code_col), "left")
+        joined = joined.drop("__lookup_join")
+    return joined.drop(code_col, "__lookup_natural")
+
+
 def attach_key(
     fact: DataFrame,
     natural: Column,
@@ -60,19 +91,8 @@ def attach_key(
     ``dimension`` must be unique on ``dim_code``.  ``broadcast=None`` checks the
     dimension's size; ``True``/``False`` force the choice.
     """
-    code_col, key_col = f"__{out}_code", f"__{out}_key"
-    dim = dimension.select(F.col(dim_code).alias(code_col), F.col(dim_key).alias(key_col))
-    if broadcast is None:
-        n = dim.limit(BROADCAST_MAX_ROWS + 1).count()
-        broadcast = n <= BROADCAST_MAX_ROWS
     staged = fact.withColumn("__natural_" + out, natural)
-    if broadcast:
-        joined = staged.join(F.broadcast(dim), F.col("__natural_" + out) == F.col(code_col), "left")
-    else:
-        text_key = dict(staged.dtypes)["__natural_" + out] == "string"
-        join_key = spread_nulls(F.col("__natural_" + out), fact.columns) if text_key else F.col("__natural_" + out)
-        joined = staged.withColumn("__join_" + out, join_key).join(dim, F.col("__join_" + out) == F.col(code_col), "left")
-        joined = joined.drop("__join_" + out)
-    return joined.withColumn(out, member_key(F.col("__natural_" + out), F.col(key_col))).drop(
-        code_col, key_col, "__natural_" + out
+    looked = lookup(staged, F.col("__natural_" + out), dimension, dim_code, {"__key_" + out: dim_key}, broadcast)
+    return looked.withColumn(out, member_key(F.col("__natural_" + out), F.col("__key_" + out))).drop(
+        "__natural_" + out, "__key_" + out
     )

@@ -16,7 +16,7 @@ from starprep.functions.nulls import NOT_DEFINED
 from starprep.operators.asof import asof_version
 from starprep.operators.chains import resolve_chains
 from starprep.operators.dedup import first_delivery
-from starprep.operators.lookup import broadcast_if_small
+from starprep.operators.lookup import lookup
 from starprep.plans.dimensions import card_history, latest_card_versions, latest_stop_versions
 from starprep.plans.extracts import Extracts
 from starprep.plans.facts import with_price_period
@@ -116,11 +116,10 @@ def taps_by_zone_and_category(taps: DataFrame, stops: DataFrame, zones: DataFram
         F.col("stop_code").alias("__code"), F.col("zone_name").alias("__zone")
     )
     cards = latest_card_versions(card_versions.where("card_no IS NOT NULL")).select(
-        F.col("card_no").alias("__card"), text.label(F.col("rider_category")).alias("__cat")
-    )
-    joined = first.join(broadcast_if_small(stop_zone), text.code(F.col("stop_code")) == F.col("__code"), "left").join(
-        broadcast_if_small(cards), F.col("card_no") == F.col("__card"), "left"
+        "card_no", text.label(F.col("rider_category")).alias("__cat")
     )
+    joined = lookup(first, text.code(F.col("stop_code")), stop_zone, "__code", {"__zone": "__zone"})
+    joined = lookup(joined, F.col("card_no"), cards, "card_no", {"__cat": "__cat"})
     return (
         joined.select(
             F.coalesce(F.col("__zone"), F.lit(NOT_DEFINED)).alias("zone_name"),
