@@ -150,7 +150,7 @@ def dim_fare_product(fare_products: DataFrame) -> DataFrame:
     )
 
 
-def _card_attributes(df: DataFrame) -> dict:
+def _card_attributes() -> dict:
     return {
         "rider_category": F.coalesce(text.label(F.col("rider_category")), F.lit(NOT_DEFINED)),
         "home_zone_id": F.coalesce(F.col("home_zone_id"), F.lit(MISSING)),
@@ -171,7 +171,7 @@ def dim_card_current(card_versions: DataFrame) -> DataFrame:
     """Type 1 card dimension: latest register version per card."""
     latest = latest_card_versions(card_versions.where("card_no IS NOT NULL"))
     keyed = dense_key(latest, "card_key", "card_no")
-    attrs = _card_attributes(keyed)
+    attrs = _card_attributes()
     return keyed.select(
         "card_key",
         "card_no",
@@ -198,7 +198,7 @@ def card_history(card_versions: DataFrame) -> DataFrame:
 def dim_card_history(card_versions: DataFrame) -> DataFrame:
     """Type 2 card dimension: one row per version with validity interval and current flag."""
     keyed = card_history(card_versions)
-    attrs = _card_attributes(keyed)
+    attrs = _card_attributes()
     return keyed.select(
         "card_version_key",
         "card_no",

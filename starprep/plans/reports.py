@@ -551,7 +551,6 @@ LATE_TAP_ARRIVALS_SQL = f"""
 WITH {_FIRST_TAPS_SQL},
 d AS (
     SELECT {_OSLO_DAY.format(c='tapped_at')} AS date_key,
-           CAST(trunc(epoch_us(received_at) - epoch_us(tapped_at)) // 1000000 AS BIGINT) AS delay_s,
            epoch_us(received_at) - epoch_us(tapped_at) AS delay_us
     FROM first_taps WHERE tapped_at IS NOT NULL
 )
