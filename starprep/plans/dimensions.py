@@ -8,7 +8,7 @@ checked before writing, and the dimension folder is overwritten as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions import text, temporal
@@ -16,6 +16,7 @@ from starprep.functions.nulls import MISSING, NOT_APPLICABLE, NOT_DEFINED, fill_
 from starprep.operators.contracts import schema_gate
 from starprep.operators.dedup import keep_last
 from starprep.operators.keys import dense_key
+from starprep.operators.sequence import next_in_group
 from starprep.plans.extracts import Extracts
 from starprep.session import scratch_path
 from starprep.sources.storage import write_folder
@@ -190,8 +191,8 @@ def dim_card_current(card_versions: DataFrame) -> DataFrame:
 def card_history(card_versions: DataFrame) -> DataFrame:
     """Distinct card versions with their validity interval and key (no cleaning)."""
     versions = keep_last(card_versions.where("card_no IS NOT NULL AND changed_at IS NOT NULL"), ["card_no", "changed_at"], [])
-    w = Window.partitionBy("card_no").orderBy("changed_at")
-    ranged = versions.withColumn("valid_to", F.lead("changed_at").over(w))
+    ranged = next_in_group(versions, ["card_no"], ["changed_at"], ["changed_at"], prefix="__next_")
+    ranged = ranged.withColumnRenamed("__next_changed_at", "valid_to")
     return dense_key(ranged, "card_version_key", ["card_no", "changed_at"])
 
 

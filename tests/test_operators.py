@@ -95,3 +95,21 @@ def test_asof_without_broadcast(spark):
     fact = spark.createDataFrame([(1, "c1", T0), (2, None, T0)], "id INT, card STRING, t TIMESTAMP")
     got = {r.id: r.v_key for r in asof_version(fact, "card", "t", hist, "card", broadcast=False).collect()}
     assert got == {1: 1, 2: None}
+
+
+def test_next_in_group_parallel_path_matches_brute_force(spark):
+    from starprep.operators.sequence import next_in_group
+
+    rng = random.Random(11)
+    # One group holds most rows, so the range partitions cut through it.
+    rows = [("hot", i, rng.randint(0, 9)) for i in range(0, 3000, 3)]
+    rows += [(f"g{g}", t, rng.randint(0, 9)) for g in range(40) for t in rng.sample(range(100), rng.randint(1, 5))]
+    df = spark.createDataFrame(rows, "g STRING, t INT, v INT").repartition(7)
+    for small in (0, 10**6):
+        got = {(r.g, r.t): (r.next_t, r.next_v) for r in next_in_group(df, ["g"], ["t"], ["t", "v"], small_rows=small).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            seq = sorted((t, v) for gg, t, v in rows if gg == g)
+            for (t, _), nxt in zip(seq, seq[1:] + [None]):
+                want[(g, t)] = (nxt[0], nxt[1]) if nxt else (None, None)
+        assert got == want
