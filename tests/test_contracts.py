@@ -55,3 +55,18 @@ def test_ddl_contract_and_no_rows_read(spark):
     df = spark.range(3).selectExpr("cast(id as int) as zone_id", "'x' as zone_code")
     gated = schema_gate(df, "zone_code STRING NOT NULL, zone_id INT", ignore_nullability=True)
     assert gated.columns == ["zone_id", "zone_code"]
+
+
+def test_any_permutation_passes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    fields = [T.StructField(f"c{i}", t) for i, t in enumerate([T.IntegerType(), T.StringType(), T.DateType(), T.DoubleType()])]
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.permutations(fields))
+    def check(order):
+        df = spark.createDataFrame([], _schema(list(order)))
+        assert schema_gate(df, _schema(fields)) is df
+
+    check()

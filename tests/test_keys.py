@@ -49,3 +49,15 @@ def test_dense_keys_are_exactly_one_to_n(spark, n, parts):
 def test_key_is_last_column_and_bigint(spark):
     out = dense_key(spark.createDataFrame([(1, "a")], "a INT, b STRING"), "k", "a")
     assert out.columns == ["a", "b", "k"] and out.schema["k"].dataType.simpleString() == "bigint"
+
+
+def test_parallel_numbering_keeps_several_partitions(spark):
+    import contextlib
+    import io
+
+    df = dense_key(spark.range(0, 1000, 1, 6), "k", "id", small_rows=0)
+    assert df.rdd.getNumPartitions() > 1
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert "SinglePartition" not in buf.getvalue().split("BroadcastExchange")[0]
