@@ -17,7 +17,7 @@ from starprep.functions import temporal, text
 from starprep.functions.nulls import MISSING, NOT_APPLICABLE, NOT_DEFINED, fill_column
 from starprep.operators.contracts import schema_gate
 from starprep.operators.dedup import first_delivery
-from starprep.operators.lookup import attach_key, broadcast_if_small
+from starprep.operators.lookup import BROADCAST_MAX_ROWS, attach_key
 from starprep.plans.dimensions import card_keys, fare_product_rows, line_keys, stop_keys
 from starprep.plans.extracts import Extracts
 from starprep.session import scratch_path
@@ -172,11 +172,35 @@ def fare_periods_table(fare_products: DataFrame) -> DataFrame:
     return price_periods(fare_product_rows(fare_products))
 
 
-def with_price_period(df: DataFrame, fare_products: DataFrame, day: Column) -> DataFrame:
-    """Add ``__period`` (struct valid_from, valid_to, key, price) valid on ``day`` for ``product_code``."""
-    periods = broadcast_if_small(fare_periods_table(fare_products))
-    joined = df.join(periods, "product_code", "left")
-    return joined.withColumn("__period", period_on(F.col("__periods"), day)).drop("__periods")
+def with_price_period(df: DataFrame, fare_products: DataFrame, day: Column, row_key: str) -> DataFrame:
+    """Add ``__period`` (struct valid_from, valid_to, key, price) valid on ``day`` for ``product_code``.
+
+    A price list proven small by a bounded count is broadcast as per-product
+    arrays of periods and matched with a higher-order filter (no shuffle of
+    ``df``).  A larger one is range-joined on the product and the day, keeping
+    the latest starting period per ``row_key`` (unique in ``df``).
+    """
+    rows = fare_product_rows(fare_products)
+    if rows.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        joined = df.join(F.broadcast(price_periods(rows)), "product_code", "left")
+        return joined.withColumn("__period", period_on(F.col("__periods"), day)).drop("__periods")
+    period = F.struct(
+        F.col("valid_from").alias("valid_from"),
+        F.col("valid_to").alias("valid_to"),
+        F.col("product_price_key").alias("key"),
+        F.col("price_nok").alias("price"),
+    )
+    periods = rows.select(F.col("product_code").alias("__pc"), period.alias("__p"))
+    staged = df.withColumn("__day", day)
+    cond = (
+        (F.col("product_code") == F.col("__pc"))
+        & (F.col("__p.valid_from") <= F.col("__day"))
+        & (F.col("__p.valid_to").isNull() | (F.col("__day") <= F.col("__p.valid_to")))
+    )
+    hits = staged.select(row_key, "product_code", "__day").join(periods, cond).groupBy(row_key).agg(
+        F.max("__p").alias("__period")
+    )
+    return staged.join(hits, row_key, "left").drop("__day")
 
 
 def fact_top_up(
@@ -187,7 +211,7 @@ def fact_top_up(
     ``card_key_table`` (card_no, card_key) defaults to the keys ranked from ``card_versions``.
     """
     oslo_day = temporal.local_time(F.col("purchased_at")).cast("date")
-    staged = with_price_period(top_ups, fare_products, oslo_day)
+    staged = with_price_period(top_ups, fare_products, oslo_day, "purchase_id")
     keys = card_key_table if card_key_table is not None else card_keys(card_versions)
     staged = attach_key(staged, F.col("card_no"), keys, "card_no", "card_key", "card_key")
     return staged.select(

@@ -292,7 +292,7 @@ def top_up_price_check(top_ups: DataFrame, fare_products: DataFrame) -> DataFram
         "purchase_id", "product_code", "quantity", "amount_nok", "purchased_at"
     )
     oslo_day = temporal.local_time(F.col("purchased_at")).cast("date")
-    priced = with_price_period(settled, fare_products, oslo_day)
+    priced = with_price_period(settled, fare_products, oslo_day, "purchase_id")
     price = F.col("__period.price")
     expected = (F.col("quantity").cast("decimal(10,0)") * price).cast("decimal(20,2)")
     issue = (

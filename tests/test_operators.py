@@ -1,6 +1,8 @@
 """Dedup, as-of lookup and chain resolution against brute-force Python versions."""
 
 import datetime as dt
+
+from pyspark.sql import functions as F
 import itertools
 import random
 
@@ -113,3 +115,34 @@ def test_next_in_group_parallel_path_matches_brute_force(spark):
             for (t, _), nxt in zip(seq, seq[1:] + [None]):
                 want[(g, t)] = (nxt[0], nxt[1]) if nxt else (None, None)
         assert got == want
+
+
+def test_price_period_paths_agree(spark, monkeypatch):
+    from starprep.plans import facts
+    from starprep.plans.extracts import DECLARED_SCHEMAS
+
+    from decimal import Decimal
+
+    d = dt.date
+    # Made-up price list with an open period and an overlap.
+    fares = spark.createDataFrame(
+        [("P1", "a", None, None, Decimal("10"), d(2024, 1, 1), d(2024, 3, 31)), ("P1", "a", None, None, Decimal("12"), d(2024, 4, 1), None),
+         ("P2", "b", None, None, None, d(2024, 1, 1), None), ("P3", "c", None, None, Decimal("5"), d(2024, 1, 1), d(2024, 12, 31)),
+         ("P3", "c", None, None, Decimal("6"), d(2024, 6, 1), d(2024, 6, 30))],
+        DECLARED_SCHEMAS["fare_products"],
+    )
+    buys = spark.createDataFrame(
+        [(1, "P1", d(2024, 3, 31)), (2, "P1", d(2024, 4, 1)), (3, "P2", d(2024, 2, 2)), (4, "P3", d(2024, 6, 15)),
+         (5, "P9", d(2024, 6, 15)), (6, "P1", d(2023, 12, 31))],
+        "purchase_id BIGINT, product_code STRING, day DATE",
+    )
+
+    def run():
+        out = facts.with_price_period(buys, fares, F.col("day"), "purchase_id")
+        return {r.purchase_id: (r["__period"]["key"], r["__period"]["price"]) if r["__period"] else None for r in out.collect()}
+
+    small = run()
+    monkeypatch.setattr(facts, "BROADCAST_MAX_ROWS", 0)
+    assert run() == small
+    assert small[1][1] == 10 and small[2][1] == 12 and small[3][1] is None and small[4][1] == 6
+    assert small[5] is None and small[6] is None
