@@ -7,8 +7,8 @@ distance, so a chain of length L finishes in about log2(L) rounds of one
 distributed join each.  A node still unfinished after the walk is longer than
 the number of nodes lies on or leads into a cycle and gets NULL.
 
-Each round's state is checkpointed into the shared checkpoint folder, which
-keeps the plan short and makes the loop survive lost executors.
+Each round's state is written to the shared checkpoint folder, which keeps the
+plan short and makes the loop survive lost executors.
 """
 
 from __future__ import annotations

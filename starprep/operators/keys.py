@@ -56,9 +56,9 @@ def dense_key(
         return df.select(*[F.col(c) for c in columns], position.alias(name))
     staged = df.orderBy(*order_by) if order_by else df
     tagged = staged.withColumn("__rid", F.monotonically_increasing_id())
-    # The tagged rows are read twice (for the counts and for the numbering); a
-    # reliable checkpoint makes both reads see the same tags, whatever sampling
-    # or adaptive re-planning would do on a recomputation.
+    # The tagged rows are read twice (for the counts and for the numbering);
+    # materialising them makes both reads see the same stored tags, whatever
+    # sampling or adaptive re-planning would do on a recomputation.
     tagged = cut_lineage(tagged).withColumn("__part", F.shiftright("__rid", _POSITION_BITS))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -51,8 +51,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame reading the materialised rows.
 
-    Uses ``DataFrame.checkpoint`` into the shared checkpoint folder, which survives
-    the loss of the executors that computed it.
+    The rows are written as Parquet to a new folder below the shared checkpoint
+    folder: compressed and columnar (smaller than a serialized-row checkpoint),
+    and it survives the loss of the executors that computed it.  Callers keep
+    any partition or position tags they rely on as columns, so a re-read may
+    split the files differently.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
