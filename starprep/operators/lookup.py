@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in rows, that is broadcast to every executor (key tables are
+# a code and a bigint, so this stays in the tens of megabytes).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
