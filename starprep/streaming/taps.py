@@ -57,11 +57,16 @@ def start_fact_tap_stream(
     dims: facts.TapDimensions,
     fact_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream appending new taps to the tap fact at ``fact_dir``."""
+    """Start the stream appending new taps to the tap fact at ``fact_dir``.
+
+    The result does not depend on how many files a micro-batch takes
+    (``max_files_per_trigger`` only bounds the work per batch): within a batch the
+    earliest delivery wins, and later batches skip taps already loaded.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = first_delivery(batch)
@@ -97,7 +102,7 @@ def start_daily_tap_counts(
     landing_dir: str,
     output_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

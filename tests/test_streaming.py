@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from starprep.plans import facts
 from starprep.plans.extracts import DECLARED_SCHEMAS
 from starprep.streaming import taps as streams
@@ -29,15 +31,16 @@ def _dims(spark):
     return facts.TapDimensions.from_registers(stops, lines, cards)
 
 
-def test_fact_stream_restarts_without_loss_or_repeats(spark, tmp_dir):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_fact_stream_restarts_without_loss_or_repeats(spark, tmp_dir, files_per_batch):
     landing, fact, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "fact", "ckpt"))
     dims = _dims(spark)
     _land(spark, landing, "u1", [_tap(1, 1, 0), _tap(2, 1, 5), _tap(2, 1, 5)])
-    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt).awaitTermination()
+    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt, files_per_batch).awaitTermination()
     # After the restart: a late resend of tap 1 and a new tap 3.
     _land(spark, landing, "u2", [_tap(1, 2, 0, received_minutes=600), _tap(3, 2, 30)])
-    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt).awaitTermination()
-    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt).awaitTermination()
+    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt, files_per_batch).awaitTermination()
+    streams.start_fact_tap_stream(spark, landing + "/*", dims, fact, ckpt, files_per_batch).awaitTermination()
     rows = facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact).collect()
     assert sorted(r.tap_id for r in rows) == [1, 2, 3]
     assert {r.tap_id: r.received_key for r in rows}[1] == 20240501
