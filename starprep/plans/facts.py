@@ -107,6 +107,20 @@ def fact_tap(taps: DataFrame, stops: DataFrame, lines: DataFrame, card_versions:
     return tap_fact_rows(first_delivery(taps), TapDimensions.from_registers(stops, lines, card_versions))
 
 
+def not_yet_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``tap_id`` the stored ``fact`` does not hold yet.
+
+    The fact side is first limited to the batch's ``tap_id`` range -- exact, and
+    pushed into the Parquet scan, where row-group statistics skip old ids when
+    ids grow over time -- then anti-joined.
+    """
+    lo, hi = batch.agg(F.min("tap_id"), F.max("tap_id")).first()
+    if lo is None:
+        return batch
+    loaded = fact.select("tap_id").where(F.col("tap_id").between(lo, hi))
+    return batch.join(loaded, "tap_id", "left_anti")
+
+
 def write_fact(df: DataFrame, schema: str, path: str, mode: str = "overwrite", **options) -> str:
     """Check ``df`` against ``schema`` and write it to ``path`` partitioned by ``date_key``."""
     checked = schema_gate(df, schema, ignore_nullability=True)

@@ -133,7 +133,7 @@ def load_tap_increment(
     batch = cut_lineage(first_delivery(window))
     loaded = _read_or_none(spark, fact_dir, facts.FACT_TAP_SCHEMA)
     if loaded is not None:
-        batch = batch.join(loaded.select("tap_id"), "tap_id", "left_anti")
+        batch = facts.not_yet_loaded(batch, loaded)
     rows = facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions))
     rows = cut_lineage(rows)
     appended = rows.count()

@@ -71,8 +71,8 @@ def start_fact_tap_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = first_delivery(batch)
         try:
-            loaded = batch.sparkSession.read.schema(facts.FACT_TAP_SCHEMA).parquet(fact_dir).select("tap_id")
-            first = first.join(loaded, "tap_id", "left_anti")
+            loaded = batch.sparkSession.read.schema(facts.FACT_TAP_SCHEMA).parquet(fact_dir)
+            first = facts.not_yet_loaded(first, loaded)
         except AnalysisException:
             pass
         rows = facts.tap_fact_rows(first, dims)
