@@ -1,7 +1,7 @@
 """Load-quality checks on the raw extracts and the loaded facts.
 
 Each check is one distributed pass: NULL profiles aggregate every column of a
-table in a single scan, reference checks are anti-joins against the register
+table in a single scan, referential checks are anti-joins against the register
 (broadcast only after a size check), and delivery audits group by tap.
 """
 
