@@ -211,8 +211,12 @@ def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFram
     )
 
 
-def daily_active_cards_approx(taps: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per Oslo day (HyperLogLog++, relative standard deviation ``rsd``)."""
+def daily_active_cards_approx(taps: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct cards per Oslo day (HyperLogLog++, relative standard deviation ``rsd``).
+
+    ``rsd`` 0.005 keeps a 5% error bound about ten standard deviations away, for
+    about 50 KB of sketch per day and task; the sketches merge map-side.
+    """
     return (
         taps.where(F.col("tapped_at").isNotNull() & F.col("card_no").isNotNull())
         .select(temporal.day_key(_oslo()).alias("date_key"), "card_no")
