@@ -192,33 +192,40 @@ def unknown_member_counts(fact: DataFrame) -> DataFrame:
 
 
 def run_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`null_profile` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return null_profile({name: getattr(ex, name) for name in TRANSIT_EXTRACTS})
 
 
 def run_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`orphan_references` on the extracts in ``source_dir``."""
     return orphan_references(Extracts(spark, source_dir))
 
 
 def run_duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`duplicate_delivery_report` on the extracts in ``source_dir``."""
     return duplicate_delivery_report(Extracts(spark, source_dir).taps)
 
 
 def run_stop_register_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`stop_register_conflicts` on the extracts in ``source_dir``."""
     return stop_register_conflicts(Extracts(spark, source_dir).stops)
 
 
 def run_quarantine_invalid_taps(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run :func:`quarantine_invalid_taps` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     base = work_dir or scratch_path(spark, "landing")
     return quarantine_invalid_taps(ex.taps, ex.stops, f"{base}/quarantine/taps", f"{base}/staging/taps")
 
 
 def run_validate_landing_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`validate_landing_schemas` on the extracts in ``source_dir``."""
     return validate_landing_schemas(spark, source_dir)
 
 
 def run_unknown_member_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`unknown_member_counts` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return unknown_member_counts(fact_tap(ex.taps, ex.stops, ex.lines, ex.card_versions))
 

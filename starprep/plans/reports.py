@@ -398,78 +398,96 @@ def oslo_daily_event_counts(events: DataFrame) -> DataFrame:
 
 
 def run_daily_taps_by_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`daily_taps_by_stop` on the extracts in ``source_dir``."""
     return daily_taps_by_stop(Extracts(spark, source_dir).taps)
 
 
 def run_hourly_check_ins_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`hourly_check_ins_by_line` on the extracts in ``source_dir``."""
     return hourly_check_ins_by_line(Extracts(spark, source_dir).taps)
 
 
 def run_dst_change_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`dst_change_hour_profile` on the extracts in ``source_dir``."""
     return dst_change_hour_profile(Extracts(spark, source_dir).taps)
 
 
 def run_top_stops_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`top_stops_by_month` on the extracts in ``source_dir``."""
     return top_stops_by_month(Extracts(spark, source_dir).taps)
 
 
 def run_taps_by_zone_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`taps_by_zone_and_category` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return taps_by_zone_and_category(ex.taps, ex.stops, ex.zones, ex.card_versions)
 
 
 def run_late_tap_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`late_tap_arrivals` on the extracts in ``source_dir``."""
     return late_tap_arrivals(Extracts(spark, source_dir).taps)
 
 
 def run_card_first_last_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`card_first_last_use` on the extracts in ``source_dir``."""
     return card_first_last_use(Extracts(spark, source_dir).taps)
 
 
 def run_card_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`card_journeys` on the extracts in ``source_dir``."""
     return card_journeys(Extracts(spark, source_dir).taps)
 
 
 def run_daily_active_cards_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`daily_active_cards_approx` on the extracts in ``source_dir``."""
     return daily_active_cards_approx(Extracts(spark, source_dir).taps)
 
 
 def run_daily_trip_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`daily_trip_punctuality` on the extracts in ``source_dir``."""
     return daily_trip_punctuality(Extracts(spark, source_dir).trips)
 
 
 def run_trip_delay_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`trip_delay_percentiles_approx` on the extracts in ``source_dir``."""
     return trip_delay_percentiles_approx(Extracts(spark, source_dir).trips)
 
 
 def run_monthly_revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`monthly_revenue_by_product` on the extracts in ``source_dir``."""
     return monthly_revenue_by_product(Extracts(spark, source_dir).top_ups)
 
 
 def run_top_up_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`top_up_price_check` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return top_up_price_check(ex.top_ups, ex.fare_products)
 
 
 def run_trip_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`trip_occupancy` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return trip_occupancy(ex.trips, ex.taps)
 
 
 def run_stop_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`stop_pair_flows` on the extracts in ``source_dir``."""
     return stop_pair_flows(Extracts(spark, source_dir).taps)
 
 
 def run_fact_tap_card_version_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`fact_tap_card_version_asof` on the extracts in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return fact_tap_card_version_asof(ex.taps, ex.card_versions)
 
 
 def run_resolve_card_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`resolve_card_replacements` on the extracts in ``source_dir``."""
     return resolve_card_replacements(Extracts(spark, source_dir).card_versions)
 
 
 def run_oslo_daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run :func:`oslo_daily_event_counts` on the extracts in ``source_dir``."""
     return oslo_daily_event_counts(Extracts(spark, source_dir).events)
 
 
