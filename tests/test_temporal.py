@@ -73,10 +73,15 @@ def test_patterns(spark, session_zone, pattern, key):
     assert got == [key, -1]
 
 
-def test_ansi_mode_never_fails_on_overflow(spark):
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-    df = spark.createDataFrame([(_p("2020-01-02 03:04:05"),)], "ts TIMESTAMP_NTZ")
-    assert date_key(df, ["ts"], "yyyyMMddHHmm").collect()[0].ts is None
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflow_is_null_in_either_mode(spark, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(_p("2020-01-02 03:04:05"),), (None,)], "ts TIMESTAMP_NTZ")
+        assert [r.ts for r in date_key(df, ["ts"], "yyyyMMddHHmm").collect()] == [None, -1]
+        assert [r.ts for r in date_key(df, ["ts"], "yyyy.MM").collect()] == [None, -1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_date_columns_key_directly(spark):
