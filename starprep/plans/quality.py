@@ -48,11 +48,17 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans(check: str, values: DataFrame, reference: DataFrame) -> DataFrame:
-    """One row: source rows and distinct values of ``values.v`` absent from ``reference.v``."""
+    """One row: source rows and distinct values of ``values.v`` absent from ``reference.v``.
+
+    Source rows are counted per value first (map-side), so the anti-join sees
+    each value once however many rows carry it.
+    """
     ref = broadcast_if_small(reference.where(F.col("v").isNotNull()).distinct())
-    missing = values.where(F.col("v").isNotNull()).join(ref, "v", "left_anti")
+    counted = values.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("__n"))
+    missing = counted.join(ref, "v", "left_anti")
     return missing.agg(
-        F.count(F.lit(1)).alias("n_orphan_rows"), F.countDistinct("v").alias("n_orphan_values")
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_orphan_rows"),
+        F.count(F.lit(1)).alias("n_orphan_values"),
     ).select(F.lit(check).alias("check"), "n_orphan_rows", "n_orphan_values")
 
 
