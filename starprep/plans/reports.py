@@ -108,7 +108,11 @@ def top_stops_by_month(taps: DataFrame, top: int = TOP_STOPS) -> DataFrame:
 
 
 def taps_by_zone_and_category(taps: DataFrame, stops: DataFrame, zones: DataFrame, card_versions: DataFrame) -> DataFrame:
-    """Check-ins per fare zone and rider category of the current stop and card versions."""
+    """Check-ins per fare zone and rider category of the current stop and card versions.
+
+    Check-ins are first counted per (stop code, card), so the lookups join one
+    row per pair rather than one per tap.
+    """
     first = first_delivery(taps, ["stop_code", "card_no", "tap_kind"]).where(F.col("tap_kind") == "check_in")
     stop_zone = latest_stop_versions(stops).select("stop_code", "zone_id")
     zone_names = zones.select(F.col("zone_id").alias("__zid"), "zone_name").dropDuplicates(["__zid"])
@@ -118,15 +122,17 @@ def taps_by_zone_and_category(taps: DataFrame, stops: DataFrame, zones: DataFram
     cards = latest_card_versions(card_versions.where("card_no IS NOT NULL")).select(
         "card_no", text.label(F.col("rider_category")).alias("__cat")
     )
-    joined = lookup(first, text.code(F.col("stop_code")), stop_zone, "__code", {"__zone": "__zone"})
+    pairs = first.groupBy(text.code(F.col("stop_code")).alias("__stop"), "card_no").agg(F.count(F.lit(1)).alias("__n"))
+    joined = lookup(pairs, F.col("__stop"), stop_zone, "__code", {"__zone": "__zone"})
     joined = lookup(joined, F.col("card_no"), cards, "card_no", {"__cat": "__cat"})
     return (
         joined.select(
             F.coalesce(F.col("__zone"), F.lit(NOT_DEFINED)).alias("zone_name"),
             F.coalesce(F.col("__cat"), F.lit(NOT_DEFINED)).alias("rider_category"),
+            "__n",
         )
         .groupBy("zone_name", "rider_category")
-        .agg(F.count(F.lit(1)).alias("n_check_ins"))
+        .agg(F.sum("__n").cast("bigint").alias("n_check_ins"))
     )
 
 
