@@ -8,6 +8,7 @@ failed stage never repeats the earlier ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starprep.llm.decontamination import drop_leaked
 from starprep.llm.line_rules import keep_good_documents
@@ -17,9 +18,14 @@ from starprep.llm.shingle_join import keep_one_of_each_group
 from starprep.session import cut_lineage
 
 
+def _recount(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date with changed texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, and boilerplate lines from the rest."""
-    return keep_good_documents(docs)
+    return _recount(keep_good_documents(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
-    return redact_secrets(docs)
+    return _recount(redact_secrets(docs))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
