@@ -85,10 +85,11 @@ def count_shingles(texts: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
 def _may_link(size_a, size_b, place_a, place_b, percent: int, least=np.minimum):
     """Length and positional filters, for numpy arrays and columns alike.
 
-    ``place`` is where the shared n-gram stands in each ordered set.  At most the n-grams before it on
-    one side, itself, and those after it on one side can be shared.
+    ``place`` is where an n-gram stands in each ordered set.  It is taken for the first one that both
+    sets have: then at most itself and what follows it on one side can be shared.  Sets that link pass
+    at their first common n-gram, so pairs may be refused at all others.
     """
-    most = least(place_a, place_b) + 1 + least(size_a - place_a - 1, size_b - place_b - 1)
+    most = 1 + least(size_a - place_a - 1, size_b - place_b - 1)
     return (100 * least(size_a, size_b) >= percent * (size_a + size_b - least(size_a, size_b))) & ((100 + percent) * most >= percent * (size_a + size_b))
 
 
@@ -189,15 +190,19 @@ def _verify(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
 
 
-def _next_pairs(crowds: DataFrame, groups: DataFrame | None, low: int, high: int, percent: int) -> DataFrame:
+def _divided(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """The crowds whose members are in several groups, with each member's ``component``."""
+    members = (crowds.drop("component").join(groups.withColumnRenamed("node", "a"), "a", "left")
+               .withColumn("component", F.coalesce("component", "a")))
+    open_grams = members.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("gram")
+    return cut_lineage(members.join(open_grams, "gram", "left_semi"))
+
+
+def _next_pairs(crowds: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     """Pairs of the crowds' members ``low`` to ``high`` (exclusive) with all later ones that are in another group."""
-    if groups is None:
-        members = crowds.withColumn("component", F.col("a"))
-    else:
-        members = crowds.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    first = members.where(F.col("rank").between(low, high - 1)).select("gram", *[F.col(c).alias(f"{c}_1") for c in ("rank", "a", "size", "place", "component")])
+    first = crowds.where(F.col("rank").between(low, high - 1)).select("gram", *[F.col(c).alias(f"{c}_1") for c in ("rank", "a", "size", "place", "component")])
     may = _may_link(F.col("size_1"), F.col("size"), F.col("place_1"), F.col("place"), percent, F.least)
-    return (members.join(first, "gram").where((F.col("rank") > F.col("rank_1")) & (F.col("component") != F.col("component_1")) & may)
+    return (crowds.join(first, "gram").where((F.col("rank") > F.col("rank_1")) & (F.col("component") != F.col("component_1")) & may)
             .select(F.least("a", "a_1").alias("a"), F.greatest("a", "a_1").alias("b")).distinct())
 
 
@@ -216,20 +221,21 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     sizes, frequency = count_shingles(texts, n)
     met = cut_lineage(_meetings(texts, frequency, n, percent))
-    crowds = met.where("kind = 'crowd'").select("gram", "rank", "a", "size", "place")
+    crowds = met.where("kind = 'crowd'").select("gram", "rank", "a", "size", "place", F.col("a").alias("component"))
     involved = met.where("kind != 'copy'").select(F.explode(F.array("a", "b")).alias("doc_id")).where("doc_id IS NOT NULL").distinct()
     stored = cut_lineage(texts.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
 
-    pairs = met.where("kind = 'pair'").select("a", "b").distinct().unionByName(_next_pairs(crowds, None, 0, 1, percent)).distinct()
+    pairs = met.where("kind = 'pair'").select("a", "b").unionByName(_next_pairs(crowds, 0, 1, percent)).distinct()
     links = met.where("kind = 'copy'").select("a", "b").unionByName(cut_lineage(_verify(pairs, stored, n, percent)))
-    groups, low, high = components(links), 1, 4
-    largest = crowds.agg(F.max("rank")).first()[0] or 0
-    while low < largest:
-        pairs = cut_lineage(_next_pairs(crowds, groups, low, high, percent))
-        if not pairs.isEmpty():
-            links = links.unionByName(cut_lineage(_verify(pairs, stored, n, percent)))
-            groups = components(links)
-        low, high = high, 4 * high
+    groups, low, high = components(links), 1, 16
+    crowds = _divided(crowds, groups)
+    while low < (crowds.agg(F.max("rank")).first()[0] or 0):
+        pairs = cut_lineage(_next_pairs(crowds, low, high, percent))
+        found = cut_lineage(_verify(pairs, stored, n, percent))
+        if not found.isEmpty():
+            groups = components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+            crowds = _divided(crowds, groups)
+        low, high = high, 16 * high
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
