@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def resolve_names(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """The columns of ``df`` that ``names`` stand for, each once; case counts only if the session says so."""
+    sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    found = []
+    for name in names:
+        same = [c for c in df.columns if c == name] or [c for c in df.columns if not sensitive and c.lower() == name.lower()]
+        if not same:
+            raise ValueError(f"column {name!r} not found among {df.columns}")
+        found.append(same[0])
+    return list(dict.fromkeys(found))
+
+
 def select_renamed(df: DataFrame, pairs: Mapping[str, str] | Iterable[tuple[str, str]]) -> DataFrame:
     """Keep only the listed columns, renamed, in the order given.
 

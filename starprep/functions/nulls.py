@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starprep.functions.columns import resolve_names
+
 # Sentinel values of the warehouse: numeric "missing" and "unmatched" members
 # and the two text markers for "not defined" and "not applicable".
 ZERO = 0
@@ -93,9 +95,9 @@ def _wider_numeric(a: T.DataType, b: T.DataType) -> T.DataType:
     return _wider_decimal(_as_decimal(a), _as_decimal(b))
 
 
-def filled_type(column_type: T.DataType, value) -> T.DataType:
-    """Result type of filling a column of ``column_type`` with the Python ``value``."""
-    value_type = _literal_type(value)
+def filled_type(column_type: T.DataType, value, value_type: T.DataType | None = None) -> T.DataType:
+    """Result type of filling a column of ``column_type`` with ``value``; ``value_type`` is that of a ``Column``."""
+    value_type = value_type or _literal_type(value)
     if column_type == value_type:
         return column_type
     if _is_numeric(column_type) and _is_numeric(value_type):
@@ -118,13 +120,14 @@ def filled_type(column_type: T.DataType, value) -> T.DataType:
     )
 
 
-def fill_column(column: Column, column_type: T.DataType, value) -> Column:
-    """``column`` with NULL replaced by ``value``, typed by :func:`filled_type`."""
-    if value is None:
+def fill_column(column: Column, column_type: T.DataType, value, value_type: T.DataType | None = None) -> Column:
+    """``column`` with NULL replaced by ``value``, typed by :func:`filled_type`.
+
+    A ``Column`` as value needs its ``value_type``.
+    """
+    if value is None or isinstance(value_type, T.NullType):
         return column
-    if isinstance(value, Column):
-        return F.coalesce(column, value)
-    target = filled_type(column_type, value)
+    target = filled_type(column_type, value, value_type)
     return F.coalesce(column.cast(target), F.lit(value).cast(target))
 
 
@@ -134,18 +137,15 @@ def fill_nulls(df: DataFrame, cols: Iterable[str], value, prefix: str = "") -> D
     With an empty ``prefix`` the columns are replaced in place.  Otherwise the
     filled values go to ``prefix + name`` (appended, or overwritten in place when
     that name exists) and the originals are kept.  Each distinct column is filled
-    once from its original value.
+    once from its original value.  ``value`` may also be a ``Column`` of ``df``; its type then
+    decides as a plain value's does.
     """
-    names = list(dict.fromkeys(cols))
+    names = resolve_names(df, cols)
     if not names:
         return df
     types = {f.name: f.dataType for f in df.schema.fields}
-    out = {}
-    for name in names:
-        if name not in types:
-            raise ValueError(f"column {name!r} not found among {df.columns}")
-        out[prefix + name] = fill_column(F.col(name), types[name], value)
-    return df.withColumns(out)
+    value_type = df.select(value).schema[0].dataType if isinstance(value, Column) else None
+    return df.withColumns({prefix + name: fill_column(F.col(name), types[name], value, value_type) for name in names})
 
 
 def fill_zero(df: DataFrame, *cols: str) -> DataFrame:

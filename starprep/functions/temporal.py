@@ -26,14 +26,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starprep.functions.columns import resolve_names
+
 OSLO = "Europe/Oslo"
 UTC = "UTC"
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
-# Pattern letters computed arithmetically, with the widest value each can take.
+# Pattern letters computed arithmetically: the widest value each can take, and the longest run
+# that prints digits (``MMM`` is the month's name).
 _NUMERIC_FIELDS = {"y": 4, "M": 2, "d": 2, "H": 2, "m": 2, "s": 2, "D": 3}
+_LONGEST_RUN = {"y": 18, "M": 2, "d": 2, "H": 2, "m": 2, "s": 2, "D": 3}
 
 
 def instant_wall_clock(instant: Column, zone: str = UTC) -> Column:
@@ -76,7 +80,7 @@ def _tokens(pattern: str) -> list[tuple[str, int]] | None:
     for match in re.finditer(r"(.)\1*", pattern):
         run = match.group(0)
         letter = run[0]
-        if letter not in _NUMERIC_FIELDS:
+        if letter not in _NUMERIC_FIELDS or len(run) > _LONGEST_RUN[letter]:
             return None
         out.append((letter, len(run)))
     return out or None
@@ -105,7 +109,7 @@ def key_from_wall_clock(ntz: Column, pattern: str = "yyyyMMdd") -> Column:
     acc = None
     for letter, count in tokens:
         value = _field(ntz, letter, count).cast(T.LongType())
-        if count == 1 or (letter == "y" and count != 2):
+        if count == 1 or letter == "D" or (letter == "y" and count != 2):  # may print more digits than letters
             width = F.greatest(F.lit(count), F.length(value.cast(T.StringType())))
             scale = F.pow(F.lit(10), width).cast(T.LongType())
         else:
@@ -128,10 +132,7 @@ def date_key(df: DataFrame, cols: Iterable[str], pattern: str = "yyyyMMdd", zone
     by a local calendar.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    names = list(dict.fromkeys(cols))
-    for name in names:
-        if name not in types:
-            raise ValueError(f"column {name!r} not found among {df.columns}")
+    names = resolve_names(df, cols)
     return df.withColumns({n: date_key_column(F.col(n), types[n], pattern, zone) for n in names})
 
 
@@ -152,10 +153,7 @@ def utc_to_zone(df: DataFrame, zone: str, cols: Iterable[str]) -> DataFrame:
     column is shifted once.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    names = list(dict.fromkeys(cols))
-    for name in names:
-        if name not in types:
-            raise ValueError(f"column {name!r} not found among {df.columns}")
+    names = resolve_names(df, cols)
     return df.withColumns({n: utc_to_zone_column(F.col(n), types[n], zone) for n in names})
 
 

@@ -32,7 +32,7 @@ def next_in_group(
     """Add ``prefix + v`` for each ``v`` in ``values``: the value on the following row of
     the same ``group`` in ascending ``order`` (NULL on a group's last row).
 
-    The ``group`` + ``order`` columns should identify a row and hold no NULLs.
+    The ``group`` + ``order`` columns should identify a row.  A NULL group is a group like any other.
     """
     group, order, values = list(group), list(order), list(values)
     columns = df.columns
@@ -56,6 +56,6 @@ def next_in_group(
     staged = joined.withColumn("__c", candidate)
     same = None
     for g in group:
-        cond = F.col(f"__c.{g}") == F.col(g)
+        cond = F.col(f"__c.{g}").eqNullSafe(F.col(g))
         same = cond if same is None else same & cond
     return staged.select(*columns, *[F.when(same, F.col(f"__c.{v}")).alias(prefix + v) for v in values])

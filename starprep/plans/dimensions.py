@@ -16,6 +16,7 @@ from starprep.functions.nulls import MISSING, NOT_APPLICABLE, NOT_DEFINED, fill_
 from starprep.operators.contracts import schema_gate
 from starprep.operators.dedup import keep_last
 from starprep.operators.keys import dense_key
+from starprep.operators.lookup import broadcast_if_small
 from starprep.operators.sequence import next_in_group
 from starprep.plans.extracts import Extracts
 from starprep.session import scratch_path
@@ -113,7 +114,7 @@ def latest_stop_versions(stops: DataFrame) -> DataFrame:
 def dim_stop(stops: DataFrame, zones: DataFrame) -> DataFrame:
     """The stop dimension: latest version per stop, NFC names, zone names, sentinels, keys."""
     latest = latest_stop_versions(stops)
-    zone_names = F.broadcast(zones.select(F.col("zone_id").alias("__zid"), F.col("zone_name")).dropDuplicates(["__zid"]))
+    zone_names = broadcast_if_small(zones.select(F.col("zone_id").alias("__zid"), F.col("zone_name")).dropDuplicates(["__zid"]))
     with_zone = latest.join(zone_names, latest["zone_id"] == F.col("__zid"), "left")
     keyed = dense_key(with_zone, "stop_key", "stop_code")
     return keyed.select(

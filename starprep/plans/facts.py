@@ -102,9 +102,13 @@ def tap_fact_rows(first_taps: DataFrame, dims: TapDimensions) -> DataFrame:
     )
 
 
+#: What the tap fact takes from an upload row, besides its id; long device messages stay unread.
+TAP_COLUMNS = ["tapped_at", "stop_code", "line_code", "card_no", "trip_id", "tap_kind", "product_code", "fare_nok", "received_at"]
+
+
 def fact_tap(taps: DataFrame, stops: DataFrame, lines: DataFrame, card_versions: DataFrame) -> DataFrame:
     """The tap fact: one row per ``tap_id`` from its earliest-received delivery."""
-    return tap_fact_rows(first_delivery(taps), TapDimensions.from_registers(stops, lines, card_versions))
+    return tap_fact_rows(first_delivery(taps, TAP_COLUMNS), TapDimensions.from_registers(stops, lines, card_versions))
 
 
 def not_yet_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
@@ -264,7 +268,7 @@ def run_load_fact_tap(
         if stored_dimensions
         else TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions)
     )
-    path = write_fact(tap_fact_rows(first_delivery(ex.taps), dims), FACT_TAP_SCHEMA, f"{wh}/fact_tap")
+    path = write_fact(tap_fact_rows(first_delivery(ex.taps, TAP_COLUMNS), dims), FACT_TAP_SCHEMA, f"{wh}/fact_tap")
     return read_fact(spark, FACT_TAP_SCHEMA, path)
 
 

@@ -2,9 +2,9 @@
 
 * ``nightly_warehouse_load`` validates every extract, loads the dimensions and
   then the facts, replacing each target, and reports what each target holds.
-* ``incremental_fact_tap_load`` appends taps by arrival time after a stored
-  high-water mark, skipping tap ids already in the fact, so a rerun after a stop
-  neither loses nor doubles rows.
+* ``incremental_fact_tap_load`` appends taps by arrival time.  It looks at every
+  upload batch that holds more rows than at the last increment, and skips tap ids
+  already in the fact, so neither late rows nor a rerun after a stop lose or double any.
 * ``backfill_fact_tap_by_month`` rebuilds the tap fact one Oslo month at a time
   and records each finished month, so a stopped backfill resumes where it was.
 * ``rewrite_fact_tap_day`` recomputes one date partition and replaces only it.
@@ -21,10 +21,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from starprep.functions import text
 from starprep.functions.nulls import MISSING, NOT_DEFINED
+from starprep.operators.contracts import schema_gate
 from starprep.operators.dedup import first_delivery
 from starprep.operators.keys import dense_key
 from starprep.plans import dimensions as dims
@@ -32,17 +32,7 @@ from starprep.plans import facts
 from starprep.plans.extracts import Extracts
 from starprep.plans.quality import require_valid_landing, validate_landing_schemas
 from starprep.session import cut_lineage, scratch_path
-from starprep.sources.storage import write_folder
-
-# ---------------------------------------------------------------- progress records
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
+from starprep.sources.storage import read_folder_if_present, write_folder
 
 # ---------------------------------------------------------------- nightly load
 
@@ -98,11 +88,12 @@ def nightly_warehouse_load(spark: SparkSession, source_dir: str, warehouse_dir:
 # ---------------------------------------------------------------- incremental tap load
 
 HWM_SCHEMA = "run_at TIMESTAMP, high_water_mark TIMESTAMP"
+BATCHES_SCHEMA = "upload_batch BIGINT, n_rows BIGINT"
 
 
 def high_water_mark(spark: SparkSession, state_dir: str):
     """The stored ``received_at`` high-water mark, or None before the first increment."""
-    marks = _read_or_none(spark, f"{state_dir}/high_water_mark", HWM_SCHEMA)
+    marks = read_folder_if_present(spark, f"{state_dir}/high_water_mark", HWM_SCHEMA)
     if marks is None:
         return None
     row = marks.agg(F.max("high_water_mark").alias("m")).collect()[0]
@@ -119,26 +110,29 @@ def load_tap_increment(
     state_dir: str,
     until: _dt.datetime | None = None,
 ) -> int:
-    """Append to the tap fact every tap received after the stored mark (up to ``until``).
+    """Append to the tap fact every tap received so far (up to ``until``) that it lacks.
 
-    A tap id already in the fact is skipped, so a rerun after a stop between the
-    append and the mark update changes nothing.  Returns the rows appended.
+    Only upload batches with more rows than recorded are read in full, whatever their arrival
+    times.  A tap id already in the fact is skipped, so a rerun after a stop between the append
+    and the records changes nothing.  Returns the rows appended.
     """
-    mark = high_water_mark(spark, state_dir)
-    window = taps
-    if mark is not None:
-        window = window.where(F.col("received_at") > F.lit(mark))
-    if until is not None:
-        window = window.where(F.col("received_at") < F.lit(until))
-    batch = cut_lineage(first_delivery(window))
-    loaded = _read_or_none(spark, fact_dir, facts.FACT_TAP_SCHEMA)
+    received = taps if until is None else taps.where(F.col("received_at") < F.lit(until))
+    counted = received.groupBy("upload_batch").agg(F.count(F.lit(1)).alias("n_rows"))
+    known = read_folder_if_present(spark, f"{state_dir}/loaded_batches", BATCHES_SCHEMA)
+    if known is not None:
+        before = known.groupBy("upload_batch").agg(F.max("n_rows").alias("n_before"))
+        counted = counted.join(before, "upload_batch", "left").where("n_rows > coalesce(n_before, 0)").drop("n_before")
+    grown = cut_lineage(counted)
+    window = received.join(grown, "upload_batch", "left_semi")
+    batch = cut_lineage(first_delivery(window, facts.TAP_COLUMNS))
+    loaded = read_folder_if_present(spark, fact_dir, facts.FACT_TAP_SCHEMA)
     if loaded is not None:
         batch = facts.not_yet_loaded(batch, loaded)
-    rows = facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions))
-    rows = cut_lineage(rows)
+    rows = cut_lineage(facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions)))
     appended = rows.count()
     if appended:
         facts.write_fact(rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="append")
+    write_folder(grown, f"{state_dir}/loaded_batches", "append")
     new_mark = window.agg(F.max("received_at").alias("m")).collect()[0]["m"]
     if new_mark is not None:
         record = spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc), new_mark)], HWM_SCHEMA)
@@ -166,7 +160,7 @@ STAGED_MONTH = -99
 
 def finished_months(spark: SparkSession, state_dir: str) -> set[int]:
     """Months recorded as finished (``STAGED_MONTH`` marks the finished staging write)."""
-    done = _read_or_none(spark, f"{state_dir}/finished_months", DONE_SCHEMA)
+    done = read_folder_if_present(spark, f"{state_dir}/finished_months", DONE_SCHEMA)
     return set() if done is None else {r.month_key for r in done.select("month_key").distinct().collect()}
 
 
@@ -175,6 +169,12 @@ def _record_month(spark: SparkSession, state_dir: str, month_key: int) -> None:
     write_folder(record, f"{state_dir}/finished_months", "append")
 
 
+def replace_day(rows: DataFrame, fact_dir: str, date_key: int) -> None:
+    """Make ``rows`` the whole content of one date partition of the tap fact, also if there are none."""
+    checked = schema_gate(rows.select(*facts.FACT_TAP_COLUMNS), facts.FACT_TAP_SCHEMA, ignore_nullability=True)
+    write_folder(checked.drop("date_key"), f"{fact_dir}/date_key={date_key}", "overwrite")
+
+
 def backfill_fact_tap_by_month(
     spark: SparkSession,
     source_dir: str,
@@ -187,7 +187,8 @@ def backfill_fact_tap_by_month(
     Each month is written with dynamic partition overwrite (so a month retried
     after a failure replaces its own partitions only) and then recorded as
     finished.  ``max_months`` stops the run after that many months, as an
-    operator would to spread a backfill; a later run skips recorded months.
+    operator would to spread a backfill; a later run skips recorded months.  Once all
+    months are written, dates that the fact held before and that no longer occur are emptied.
     """
     ex = Extracts(spark, source_dir)
     fact = facts.fact_tap(ex.taps, ex.stops, ex.lines, ex.card_versions)
@@ -210,6 +211,10 @@ def backfill_fact_tap_by_month(
         facts.write_fact(rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="overwrite", partitionOverwriteMode="dynamic")
         _record_month(spark, state_dir, m)
         ran += 1
+    if set(ordered) <= finished_months(spark, state_dir):
+        stored = facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact_dir).select("date_key").distinct()
+        for row in stored.join(staged.select("date_key").distinct(), "date_key", "left_anti").collect():
+            replace_day(staged.limit(0), fact_dir, row.date_key)
     return facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact_dir)
 
 
@@ -220,8 +225,8 @@ def rewrite_fact_tap_day(spark: SparkSession, source_dir: str, fact_dir: str, da
     """Recompute the tap fact rows of one Oslo date and replace only that partition.
 
     Only taps with a delivery read on that Oslo day (a pushed-down time range)
-    are de-duplicated, then the day's rows are written with dynamic partition
-    overwrite; all other date partitions are untouched.
+    are de-duplicated, then the day's rows replace the folder of its date, also when no
+    row is left; all other date partitions are untouched.
     """
     ex = Extracts(spark, source_dir)
     day = _dt.datetime.strptime(str(date_key), "%Y%m%d")
@@ -232,15 +237,17 @@ def rewrite_fact_tap_day(spark: SparkSession, source_dir: str, fact_dir: str, da
     taps = ex.taps
     candidates = taps.where((F.col("tapped_at") >= F.lit(lo_utc)) & (F.col("tapped_at") < F.lit(hi_utc))).select("tap_id").distinct()
     deliveries = taps.join(candidates, "tap_id", "left_semi")
-    rows = facts.tap_fact_rows(first_delivery(deliveries), facts.TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions))
-    day_rows = rows.where(F.col("date_key") == date_key)
-    facts.write_fact(day_rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="overwrite", partitionOverwriteMode="dynamic")
+    rows = facts.tap_fact_rows(first_delivery(deliveries, facts.TAP_COLUMNS), facts.TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions))
+    replace_day(rows.where(F.col("date_key") == date_key), fact_dir, date_key)
     return facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact_dir).where(F.col("date_key") == date_key)
 
 
 # ---------------------------------------------------------------- card upsert
 
 DIM_CARD_MERGE_SCHEMA = "card_key BIGINT, card_no STRING, card_status STRING, rider_category STRING, home_zone_id INT"
+DIM_CARD_COLUMNS = [c.split()[0] for c in DIM_CARD_MERGE_SCHEMA.split(", ")]
+#: The stored table also holds when each card's version took effect, so that a later merge can tell which is newer.
+STORED_CARD_SCHEMA = DIM_CARD_MERGE_SCHEMA + ", changed_at TIMESTAMP"
 
 
 def card_merge_rows(card_versions: DataFrame) -> DataFrame:
@@ -251,36 +258,36 @@ def card_merge_rows(card_versions: DataFrame) -> DataFrame:
         "card_status",
         F.coalesce(text.label(F.col("rider_category")), F.lit(NOT_DEFINED)).alias("rider_category"),
         F.coalesce(F.col("home_zone_id"), F.lit(MISSING)).alias("home_zone_id"),
+        "changed_at",
     )
 
 
 def upsert_dim_card(spark: SparkSession, dim_dir: str, increment: DataFrame) -> DataFrame:
     """Merge an extract of new card versions into the card dimension stored at ``dim_dir``.
 
-    Existing cards keep their ``card_key`` and take the attributes of their newest
-    version in the increment, if any; new cards get keys after the current
-    maximum in ascending ``card_no``.  Merging the same increment twice changes
-    nothing.  The merged table is materialised before it replaces the folder.
+    Existing cards keep their ``card_key`` and have the attributes of their latest version
+    overall, whichever extract brought it; new cards get keys after the current maximum in
+    ascending ``card_no``.  Merging the same increment twice changes nothing.  The merged
+    table is materialised before it replaces the folder.
     """
-    current = spark.read.schema(DIM_CARD_MERGE_SCHEMA).parquet(dim_dir)
-    updates = card_merge_rows(increment)
-    kept = current.join(updates.select("card_no"), "card_no", "left_anti").select(*[c.split()[0] for c in DIM_CARD_MERGE_SCHEMA.split(", ")])
-    changed = updates.join(current.select("card_no", "card_key"), "card_no", "inner")
-    new_cards = updates.join(current.select("card_no"), "card_no", "left_anti")
+    current = spark.read.schema(STORED_CARD_SCHEMA).parquet(dim_dir)
+    newer = card_merge_rows(increment).withColumnRenamed("changed_at", "__new_at")
+    known = current.select("card_no", "card_key", F.col("changed_at").alias("__old_at"))
+    updates = newer.join(known, "card_no", "left").where("__old_at IS NULL OR __new_at >= __old_at").withColumnRenamed("__new_at", "changed_at")
+    columns = [*DIM_CARD_COLUMNS, "changed_at"]
+    updates = cut_lineage(updates.select(*columns))
+    kept = current.join(updates.select("card_no"), "card_no", "left_anti").select(*columns)
     top = current.agg(F.coalesce(F.max("card_key"), F.lit(0)).alias("m")).collect()[0]["m"]
-    numbered = dense_key(new_cards, "__n", "card_no").withColumn("card_key", F.col("__n") + F.lit(top)).drop("__n")
-    columns = [c.split()[0] for c in DIM_CARD_MERGE_SCHEMA.split(", ")]
-    merged = kept.unionByName(changed.select(*columns)).unionByName(numbered.select(*columns))
-    merged = cut_lineage(merged)
-    write_folder(merged, dim_dir, "overwrite")
-    return spark.read.schema(DIM_CARD_MERGE_SCHEMA).parquet(dim_dir)
+    new_cards = updates.where("card_key IS NULL").drop("card_key")
+    numbered = dense_key(new_cards, "__n", "card_no").withColumn("card_key", F.col("__n") + F.lit(top))
+    merged = kept.unionByName(updates.where("card_key IS NOT NULL")).unionByName(numbered.select(*columns))
+    write_folder(cut_lineage(merged), dim_dir, "overwrite")
+    return spark.read.schema(STORED_CARD_SCHEMA).parquet(dim_dir).select(*DIM_CARD_COLUMNS)
 
 
 def build_card_merge_dim(card_versions: DataFrame) -> DataFrame:
-    """The merge dimension built from scratch: keys 1..M by ``card_no``."""
-    return dense_key(card_merge_rows(card_versions), "card_key", "card_no").select(
-        *[c.split()[0] for c in DIM_CARD_MERGE_SCHEMA.split(", ")]
-    )
+    """The merge dimension built from scratch, as it is stored: keys 1..M by ``card_no``."""
+    return dense_key(card_merge_rows(card_versions), "card_key", "card_no").select(*DIM_CARD_COLUMNS, "changed_at")
 
 
 # ---------------------------------------------------------------- jobs

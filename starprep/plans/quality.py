@@ -43,7 +43,7 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("__c.column_name").alias("column_name"),
         "n_rows",
         F.coalesce(F.col("__c.n_nulls"), F.lit(0)).cast("bigint").alias("n_nulls"),
-        (F.coalesce(F.col("__c.n_nulls"), F.lit(0)) / F.col("n_rows")).cast("double").alias("null_share"),
+        F.try_divide(F.coalesce(F.col("__c.n_nulls"), F.lit(0)), F.col("n_rows")).cast("double").alias("null_share"),
     )
 
 

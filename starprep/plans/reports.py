@@ -16,7 +16,7 @@ from starprep.functions.nulls import NOT_DEFINED
 from starprep.operators.asof import asof_version
 from starprep.operators.chains import resolve_chains
 from starprep.operators.dedup import first_delivery
-from starprep.operators.lookup import lookup
+from starprep.operators.lookup import broadcast_if_small, lookup
 from starprep.plans.dimensions import card_history, latest_card_versions, latest_stop_versions
 from starprep.plans.extracts import Extracts
 from starprep.plans.facts import with_price_period
@@ -116,7 +116,7 @@ def taps_by_zone_and_category(taps: DataFrame, stops: DataFrame, zones: DataFram
     first = first_delivery(taps, ["stop_code", "card_no", "tap_kind"]).where(F.col("tap_kind") == "check_in")
     stop_zone = latest_stop_versions(stops).select("stop_code", "zone_id")
     zone_names = zones.select(F.col("zone_id").alias("__zid"), "zone_name").dropDuplicates(["__zid"])
-    stop_zone = stop_zone.join(F.broadcast(zone_names), F.col("zone_id") == F.col("__zid"), "left").select(
+    stop_zone = stop_zone.join(broadcast_if_small(zone_names), F.col("zone_id") == F.col("__zid"), "left").select(
         F.col("stop_code").alias("__code"), F.col("zone_name").alias("__zone")
     )
     cards = latest_card_versions(card_versions.where("card_no IS NOT NULL")).select(

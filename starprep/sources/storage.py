@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -110,6 +111,16 @@ def read_table(
     return reader.load(root.path(name))
 
 
+def read_folder_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet folder ``path``, or None if it doesn't exist yet; any other fault is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(
     df: DataFrame,
     root: StorageRoot,

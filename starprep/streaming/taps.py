@@ -18,7 +18,6 @@ query resumes without losing or repeating input.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +27,7 @@ from starprep.functions.nulls import NOT_DEFINED
 from starprep.operators.dedup import first_delivery
 from starprep.plans import facts
 from starprep.plans.extracts import DECLARED_SCHEMAS
-from starprep.sources.storage import write_folder
+from starprep.sources.storage import read_folder_if_present, write_folder
 
 
 def tap_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,12 +68,10 @@ def start_fact_tap_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = first_delivery(batch)
-        try:
-            loaded = batch.sparkSession.read.schema(facts.FACT_TAP_SCHEMA).parquet(fact_dir)
+        first = first_delivery(batch, facts.TAP_COLUMNS)
+        loaded = read_folder_if_present(batch.sparkSession, fact_dir, facts.FACT_TAP_SCHEMA)
+        if loaded is not None:
             first = facts.not_yet_loaded(first, loaded)
-        except AnalysisException:
-            pass
         rows = facts.tap_fact_rows(first, dims)
         facts.write_fact(rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="append")
 

@@ -114,3 +114,75 @@ def test_a_failing_extract_stops_the_nightly_load(spark, small_dir, tmp_dir):
     with pytest.raises(quality.LandingSchemaError):
         loads.nightly_warehouse_load(spark, landing, wh)
     assert not os.path.exists(wh)
+
+
+TAP = ("tap_id BIGINT, upload_batch BIGINT, card_no STRING, stop_code STRING, line_code STRING, trip_id BIGINT, tap_kind STRING, "
+       "product_code STRING, fare_nok DECIMAL(9,2), tapped_at TIMESTAMP, received_at TIMESTAMP, device_id BIGINT, device_message STRING")
+
+
+def _tap(tap_id, batch, day, received):
+    at = lambda d: dt.datetime(2024, 5, d, 10, tzinfo=dt.timezone.utc)
+    return (tap_id, batch, None, "ST00001", "1", None, "check_in", None, None, at(day), at(received), None, None)
+
+
+def _land(spark, source, small_dir, rows):
+    """A folder of extracts with only ``rows`` as taps; the registers are those of the smallest table set."""
+    os.makedirs(source)
+    for name in os.listdir(small_dir):
+        if name != "taps.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(source, name))
+    spark.createDataFrame(rows, TAP).write.parquet(os.path.join(source, "taps.parquet"))
+    return source
+
+
+def test_increment_takes_rows_that_arrive_behind_the_mark(spark, small_dir, tmp_dir):
+    fact, state = os.path.join(tmp_dir, "fact"), os.path.join(tmp_dir, "state")
+    first = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10)])
+    later = _land(spark, f"{tmp_dir}/b", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 3, 10), _tap(3, 8, 3, 4)])
+    loads.incremental_fact_tap_load(spark, first, fact, state, [None])
+    out = loads.incremental_fact_tap_load(spark, later, fact, state, [None, None])
+    assert sorted(r.tap_id for r in out.collect()) == [1, 2, 3]
+
+
+def test_increment_stopped_before_its_records_is_repeated_without_doubles(spark, small_dir, tmp_dir, monkeypatch):
+    import pytest
+
+    fact, state = os.path.join(tmp_dir, "fact"), os.path.join(tmp_dir, "state")
+    source = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 4, 10)])
+
+    def stopped(df, path, *args, **kwargs):
+        raise KeyboardInterrupt(path)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(loads, "write_folder", stopped)
+        loads.incremental_fact_tap_load(spark, source, fact, state, [None])
+    assert facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact).count() == 2
+    assert loads.incremental_fact_tap_load(spark, source, fact, state, [None]).count() == 2
+
+
+def test_days_without_taps_are_emptied(spark, small_dir, tmp_dir):
+    old = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 4, 10)])
+    new = _land(spark, f"{tmp_dir}/b", small_dir, [_tap(1, 7, 3, 10)])
+    for name, rebuild in {
+        "day": lambda fact: loads.rewrite_fact_tap_day(spark, new, fact, 20240504),
+        "months": lambda fact: loads.backfill_fact_tap_by_month(spark, new, fact, f"{tmp_dir}/state2"),
+    }.items():
+        fact = f"{tmp_dir}/{name}"
+        loads.backfill_fact_tap_by_month(spark, old, fact, f"{tmp_dir}/state_{name}")
+        rebuild(fact)
+        assert [r.tap_id for r in facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact).collect()] == [1], name
+
+
+def test_an_older_version_does_not_replace_a_newer_one(spark, small_dir, tmp_dir):
+    versions = Extracts(spark, small_dir).card_versions
+    one = versions.where("card_no IS NOT NULL").limit(1)
+    at = lambda year, status: one.withColumn("changed_at", F.lit(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc))).withColumn("card_status", F.lit(status))
+    path = os.path.join(tmp_dir, "dim")
+    loads.write_folder(loads.build_card_merge_dim(loads.cut_lineage(at(2023, "active"))), path, "overwrite")
+    assert [r.card_status for r in loads.upsert_dim_card(spark, path, at(2021, "blocked")).collect()] == ["active"]
+    assert [r.card_status for r in loads.upsert_dim_card(spark, path, at(2024, "expired")).collect()] == ["expired"]
+
+
+def test_profile_of_an_empty_extract_has_no_shares(spark):
+    rows = quality.null_profile({"taps": spark.createDataFrame([], "a INT, b STRING")}).collect()
+    assert [(r.column_name, r.n_rows, r.n_nulls, r.null_share) for r in rows] == [("a", 0, 0, None), ("b", 0, 0, None)]

@@ -3,6 +3,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,8 +57,23 @@ def test_prefixed_copy_is_appended(table):
 
 
 def test_prefixed_name_that_exists_is_overwritten_in_place(table):
-    out = fill_nulls(table, ["i"], 5, prefix="")
-    assert out.columns == table.columns
+    out = fill_nulls(table.withColumn("f_i", F.lit("old")), ["i"], 5, prefix="f_")
+    assert out.columns == table.columns + ["f_i"]
+    assert [r.f_i for r in out.collect()] == [1, 5]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_column_values_follow_the_types_of_plain_ones(spark, table, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        out = fill_nulls(table, ["S", "i"], F.lit(0))
+        assert out.schema == fill_nulls(table, ["s", "i"], 0).schema
+        assert [(r.s, r.i) for r in out.collect()] == [(r.s, r.i) for r in fill_nulls(table, ["s", "i"], 0).collect()]
+        with pytest.raises(TypeError):
+            fill_nulls(table, ["day"], F.lit(0))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_shortcuts(table):

@@ -11,6 +11,7 @@ from starprep.functions.nulls import fill_minus_one, fill_na, fill_nulls
 from starprep.functions.temporal import date_key, utc_to_oslo, utc_to_zone
 from starprep.operators.keys import sparse_key
 from starprep.plans.extracts import Extracts
+from starprep.plans.facts import fact_tap
 
 
 def plan(df) -> str:
@@ -64,3 +65,9 @@ def test_daily_report_aggregates_map_side(ex):
 
     text = plan(daily_taps_by_stop(ex.taps))
     assert "partial_min" in text and "partial_count" in text
+
+
+def test_tap_fact_leaves_device_columns_unread(ex):
+    scans = [line for line in plan(fact_tap(ex.taps, ex.stops, ex.lines, ex.card_versions)).splitlines() if line.startswith("ReadSchema")]
+    assert any("tapped_at" in line for line in scans)
+    assert not any("device_message" in line or "device_id" in line for line in scans)

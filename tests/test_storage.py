@@ -1,32 +1,33 @@
 import os
 
 import pytest
+from pyspark.errors import ParseException
 
 from starprep.sources.storage import (
-    StorageRoot, adls2_root, blob_root, check_save_mode, dbfs_root, join_path, local_root, read_table, write_table,
+    StorageRoot, adls2_root, blob_root, check_save_mode, dbfs_root, join_path, local_root, read_folder_if_present, read_table, write_table,
 )
 
-B = "abfss://container@blob.dfs.core.windows.net"
 
+@pytest.mark.parametrize("prefix", ["landing/2024", "/landing/2024"])
+def test_container_uri_takes_a_prefix_with_or_without_slash(prefix):
+    root = adls2_root("transit", "raw", prefix)
+    assert root.root == "abfss://raw@transit.dfs.core.windows.net/landing/2024"
+    assert root.path("/taps/") == root.root + "/taps/"
+    assert root.path("taps/") == root.root + "/taps/"
 
-def test_root_with_prefix():
-    assert adls2_root("blob", "container", "pathto").root == f"{B}/pathto"
-    assert adls2_root("blob", "container", "/pathto").root == f"{B}/pathto"
 
-
-def test_file_paths_keep_trailing_slash():
-    root = adls2_root("blob", "container", "pathto")
-    assert root.path("/abc/") == f"{B}/pathto/abc/"
-    assert root.path("abc/") == f"{B}/pathto/abc/"
+def test_roots_of_other_stores():
+    assert {local_root().root, local_root("./").root} == {"./"}
+    assert local_root("extracts/oslo").root == "extracts/oslo"
+    assert dbfs_root().root == "dbfs:/FileStore"
+    assert blob_root("transit", "raw").root == "wasbs://raw@transit.blob.core.windows.net"
+    assert blob_root("transit", "raw", via_mount=True).root == "dbfs:///mnt/transit-raw"
 
 
-def test_local_and_other_roots():
-    assert local_root().root == "./"
-    assert local_root("./").root == "./"
-    assert local_root("data/x").root == "data/x"
-    assert dbfs_root().root == "dbfs:/FileStore"
-    assert blob_root("acc", "cont").root == "wasbs://cont@acc.blob.core.windows.net"
-    assert blob_root("acc", "cont", via_mount=True).root == "dbfs:///mnt/acc-cont"
+def test_only_a_missing_folder_counts_as_absent(spark, tmp_dir):
+    assert read_folder_if_present(spark, f"{tmp_dir}/nothing", "a INT") is None
+    with pytest.raises(ParseException):
+        read_folder_if_present(spark, tmp_dir, "a NOT_A_TYPE")
 
 
 def test_join_rule_drops_one_slash_each_side():
