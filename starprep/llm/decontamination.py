@@ -23,6 +23,8 @@ from starprep.llm.batches import map_batches, plain_words
 from starprep.llm.native import text_key
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Items of fewer words are aligned wherever one seed stands; longer ones need two.
+SHORT_ITEM = 10
 
 
 def _grams(words: list[bytes], n: int) -> Iterator[tuple[bytes, ...]]:
@@ -64,15 +66,15 @@ class Items:
         return set().union(*(self.places.keys() & set(_grams(words, n)) if n < self.n else
                              {g for g in _grams(words, n) if g in self.places} for n in self.sizes))
 
-    def keep_rare(self, n_documents: Counter) -> None:
-        """Drop each item's commoner half of seeds; ties with the median stay."""
+    def keep_rare(self, n_documents: Counter, common: int) -> None:
+        """Drop seeds that over ``common`` documents hold, unless they are of the rarer half of their item."""
         rare: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         own: dict[int, list[tuple]] = defaultdict(list)
         for gram, places in self.places.items():
             for i, place in places:
                 own[i].append((n_documents[gram], gram, place))
         for i, seeds in own.items():
-            limit = sorted(s[0] for s in seeds)[len(seeds) // 2]
+            limit = max(common, sorted(s[0] for s in seeds)[len(seeds) // 2])
             for count, gram, place in seeds:
                 if count <= limit:
                     rare[gram].append((i, place))
@@ -83,19 +85,21 @@ class Items:
         seeds = self.grams_in(words)
         if not seeds:
             return
-        starts: dict[int, set[int]] = defaultdict(set)
+        starts: dict[int, Counter] = defaultdict(Counter)
         for n in {len(g) for g in seeds}:
             for at, gram in enumerate(_grams(words, n)):
                 if gram in seeds:
                     for i, place in self.places[gram]:
-                        starts[i].add(at - place)
+                        starts[i][at - place] += 1
         number = {w: k for k, w in enumerate({w for i in starts for w in self.words[i]})}
         coded = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
         for i, places in sorted(starts.items()):
             item = np.fromiter((number[w] for w in self.words[i]), np.int64, len(self.words[i]))
-            best, covered = (0.0, 0), -1
-            for start in sorted(places):
-                if start <= covered:
+            best, covered, ordered = (0.0, 0), -1, sorted(places)
+            for k, start in enumerate(ordered):
+                # In a copy, several seeds put the item at about the same place; one alone is a common turn of phrase.
+                if start <= covered or not (
+                        len(item) < SHORT_ITEM or places[start] > 1 or k + 1 < len(ordered) and ordered[k + 1] - start <= len(item) // 2):
                     continue
                 lo, hi = max(0, start - len(item)), min(len(words), start + 3 * len(item))
                 covered = start + len(item) // 2
@@ -120,12 +124,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    n: int = 3, min_score: float = 0.5, block_chars: int = 20_000_000,
+    n: int = 3, min_score: float = 0.5, common: int = 1000, block_chars: int = 20_000_000,
 ) -> DataFrame:
     """Pairs of a document and a test item that it holds a copy of: ``doc_id, text_key, item_id, score, end_word``.
 
     ``score`` is 1 for an exact copy; ``min_score`` is the least reported.  Items with fewer than
-    ``n`` words are one seed as a whole.  ``end_word`` is the word behind the best aligned passage.
+    ``n`` words are one seed as a whole.  Seeds that over ``common`` documents hold are used only if
+    they are of the rarer half of their item.  ``end_word`` is the word behind the best aligned passage.
 
     NULL and empty texts and items match nothing.  Repeated rows and items give repeated pairs, empty
     tables an empty result, and other columns are ignored.
@@ -144,7 +149,7 @@ def find_leaks(
             return [(numbers[gram], c) for gram, c in seen.items()]
 
         in_corpus = {r.gram: r.n for r in map_batches(texts.select("text"), count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-        items.keep_rare(Counter({gram: in_corpus.get(k, 0) for gram, k in numbers.items()}))
+        items.keep_rare(Counter({gram: in_corpus.get(k, 0) for gram, k in numbers.items()}), common)
 
         def scan(batch):
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):

@@ -70,7 +70,7 @@ class NoticeIndex:
         self.key_words = [frozenset(w for key in keys for w in key) for keys in self.keys]
 
     def place(self, words: list[bytes], idf: dict[bytes, float], n_rare: int, slack: int) -> dict[str, float]:
-        """Label -> share of its template's words found in their places, for templates with their key phrases."""
+        """Label -> share of its template's words found near their places, for templates with their key phrases."""
         present = self.vocabulary.intersection(words)
         possible = {t for t, key in enumerate(self.key_words) if key <= present}
         if not possible:
@@ -82,7 +82,7 @@ class NoticeIndex:
             text = self.texts[t]
             lo, hi = max(0, start - slack), min(len(words), start + len(text) + slack)
             if all(_starts(words, key, lo, hi) for key in self.keys[t]):
-                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(text)) / len(text)
+                share = sum(w in words[max(0, start + i - slack):max(0, start + i + slack + 1)] for i, w in enumerate(text)) / len(text)
                 found[self.labels[t]] = max(found.get(self.labels[t], 0.0), share)
         return found
 
@@ -109,7 +109,7 @@ def scan_licenses(
 
     ``phrase_places`` lists (start word, label) of every licence phrase, ``notices`` (label, score) of
     the templates placed with at least ``min_score`` of their words.  A file is looked up by its
-    ``n_rare`` rarest licence words; key phrases may be ``slack`` words off.
+    ``n_rare`` rarest licence words; words and key phrases may be ``slack`` words off.
 
     NULL and empty texts have no words and no licence.  Repeated rows give repeated results, an
     empty table an empty one, and other columns of ``docs`` are ignored.

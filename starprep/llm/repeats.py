@@ -55,6 +55,8 @@ def sliding_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def keep_smallest(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For entries with equal ``keys``: an order, whether each is of the smallest document, and whether there are several documents."""
+    if not len(doc):
+        return np.zeros(0, "i8"), np.zeros(0, bool), np.zeros(0, bool)
     order = np.lexsort((doc, *keys))
     changed = np.zeros(len(doc), bool)
     changed[:1] = True
