@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -43,15 +45,27 @@ class WordTokens:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        chunks = text.replace("\n", " ").split(" ")
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; words new to all texts are encoded in one call."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.max_chunks:
             self.known.clear()
-        if new := list(set(chunks).difference(self.known)):
-            for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+        parts = {chunk: self._parts(chunk) for chunk in set().union(*split).difference(self.known)}
+        unseen = list({part for pair in parts.values() for part in pair}.difference(self.known))
+        for part, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            self.known[part] = array("I", encoded.ids).tobytes()
+        for chunk, (word, mark) in parts.items():
+            self.known[chunk] = self.known[word] + self.known[mark]
+        for chunks in split:
+            yield b"".join(map(self.known.__getitem__, chunks))
+
+    @staticmethod
+    def _parts(chunk: str) -> tuple[str, str]:
+        """A word in lower case and the marks behind it, which are tokens of their own; so each word is encoded once."""
+        word = chunk.rstrip(".,!")
+        if not word or not word[-1].isalnum():
+            return chunk, ""
+        return word.lower() if word.isascii() and "<|" not in word else word, chunk[len(word):]
 
 
 def best_fit(lengths: list[int], size: int) -> list[list[int]]:
@@ -136,11 +150,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", tex
 
     def cut(batch):
         tokens = WordTokens.of(tokenizer)
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = tokens.ids(text or "") + end
-            for piece, at in enumerate(range(0, len(ids), width)):
-                part = ids[at:at + width]
-                yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
+        for first in range(0, len(batch["text"]), 1000):
+            texts = [text or "" for text in batch["text"][first:first + 1000]]
+            for doc_id, ids in zip(batch["doc_id"][first:first + 1000], tokens.ids(texts)):
+                ids += end
+                for piece, at in enumerate(range(0, len(ids), width)):
+                    part = ids[at:at + width]
+                    yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
 
     return map_batches(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), cut,
                        f"doc_id {dict(docs.dtypes)[id_col]}, piece int, start bigint, length bigint, ids_crc32 bigint")
