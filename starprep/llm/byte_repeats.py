@@ -13,6 +13,7 @@ The sorting is spread over tasks by content: equal strings have the same anchor
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,7 +143,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 if len(own):
                     raw = b"".join(snippets[i][1] for i in own)
                     doc, check, start = (np.array(x, t) for x, t in zip(zip(*(places[i] for i in own)), ("i8", "u4", "u4")))
-                    yield p, TO_BUCKET, pack(key[own], np.array([len(snippets[i][1]) for i in own], "u4"), doc, check, start, np.frombuffer(raw, "u1"))
+                    yield p, TO_BUCKET, pack(key[own], np.array([len(snippets[i][1]) for i in own], "u4"), doc, check, start, np.frombuffer(zstandard.compress(raw, 1), "u1"))
 
     def cut(batches):
         seen, known, size = {}, [], 0
@@ -174,7 +175,8 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             if kind == TO_HOME:
                 yield part, kind, load
             else:
-                loads.append(read(load))
+                *numbers, packed = read(load)
+                loads.append([*numbers, np.frombuffer(zstandard.decompress(packed.tobytes()), "u1")])
         key, size, doc, check, start, text = join_arrays(loads, "u8", "u4", "i8", "u4", "u4", "u1")
         del loads
         offset = np.cumsum(size, dtype="i8") - size
