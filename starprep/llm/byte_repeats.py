@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.llm.exchange import by_document, checksum, deal, home, join_arrays, meet, n_parts, pack, read, send, texts_with
-from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, messages, sha256, shared_anchors, sliding_anchors
+from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, messages, shared_anchors, sliding_anchors
 
 #: Bytes of an anchor.
 GRAM = 20

@@ -12,7 +12,6 @@ know that a smaller document has it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -145,8 +144,3 @@ def apply_runs(docs: DataFrame, runs: DataFrame, finish: Callable[[bytes, np.nda
             yield pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in held], schema=arrow)
 
     return meet(docs, runs, n).mapInArrow(finish_all, fields)
-
-
-def sha256(parts: bytes) -> str:
-    """Lower-case hexadecimal digest."""
-    return hashlib.sha256(parts).hexdigest()

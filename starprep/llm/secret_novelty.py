@@ -10,7 +10,6 @@ long, and is reported as ``novel``.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import zstandard
