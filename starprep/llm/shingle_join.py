@@ -173,18 +173,30 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return len(np.intersect1d(a, b, assume_unique=True)) >= needed
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with each text compressed, as they travel once for every pair they are in."""
+    def compress(batches):
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            bodies = [packer.compress(x or b"") for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bodies, pa.binary())], names=["doc_id", "text"])
+
+    return texts.mapInArrow(compress, "doc_id bigint, text binary")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose texts link."""
+    """The pairs (``a, b``) whose texts, compressed by :func:`_packed`, link."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def check(batches):
         last, own = None, None
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows, found = batch.to_pydict(), []
             for a, b, text_a, text_b in zip(rows["a"], rows["b"], rows["text_a"], rows["text_b"]):
                 if a != last:
-                    last, own = a, shingles(text_a, n)
-                found.append(similar(own, shingles(text_b, n), percent))
+                    last, own = a, shingles(unpack(text_a), n)
+                found.append(similar(own, shingles(unpack(text_b), n), percent))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
@@ -223,7 +235,7 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     met = cut_lineage(_meetings(texts, frequency, n, percent))
     crowds = met.where("kind = 'crowd'").select("gram", "rank", "a", "size", "place", F.col("a").alias("component"))
     involved = met.where("kind != 'copy'").select(F.explode(F.array("a", "b")).alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    stored = cut_lineage(texts.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+    stored = cut_lineage(_packed(texts).join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
 
     pairs = met.where("kind = 'pair'").select("a", "b").unionByName(_next_pairs(crowds, 0, 1, percent)).distinct()
     links = met.where("kind = 'copy'").select("a", "b").unionByName(cut_lineage(_verify(pairs, stored, n, percent)))
