@@ -8,6 +8,8 @@ card is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,9 +171,12 @@ def card_first_last_use(taps: DataFrame) -> DataFrame:
     )
 
 
-def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFrame:
+def paired_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S, carry: Sequence[str] = ()) -> DataFrame:
     """Pair each check-in with the same card's next tap when that is a check-out within the limit.
 
+    Returns the check-in's ``tap_id, card_no, tapped_at, stop_code`` and its ``carry`` columns, and
+    of the check-out ``exit_tap_id, exit_stop_code, exited_at``, NULL where there is none.
+
     Taps are cut into buckets of ``max_seconds`` per card, so the ordered window
     holds at most one bucket of one card (a heavily used card is spread over many
     tasks).  A tap's next tap within the limit lies in its own bucket or the next
@@ -179,7 +184,7 @@ def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFram
     bucket, found by a map-side aggregated join.  Anything further away is beyond
     the limit, so it can never form a journey.
     """
-    first = first_delivery(taps, ["card_no", "tapped_at", "stop_code", "tap_kind"]).where(
+    first = first_delivery(taps, ["card_no", "tapped_at", "stop_code", "tap_kind", *carry]).where(
         F.col("card_no").isNotNull() & F.col("tapped_at").isNotNull()
     )
     width = max_seconds * 1_000_000
@@ -191,7 +196,7 @@ def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFram
         F.lead("stop_code").over(w).alias("stop"),
         F.lead("tap_kind").over(w).alias("kind"),
     )
-    within = bucketed.select("tap_id", "card_no", "tapped_at", "stop_code", "tap_kind", "__b", nxt.alias("__n"))
+    within = bucketed.select("tap_id", "card_no", "tapped_at", "stop_code", "tap_kind", *carry, "__b", nxt.alias("__n"))
     heads = bucketed.groupBy("card_no", "__b").agg(
         F.min(F.struct(
             F.col("tapped_at").alias("at"), F.col("tap_id").alias("id"),
@@ -203,17 +208,31 @@ def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFram
         heads, (F.col("__n.at").isNull()) & (F.col("card_no") == F.col("__hc")) & (F.col("__b") == F.col("__hb")), "left"
     )
     n = F.when(F.col("__n.at").isNotNull(), F.col("__n")).otherwise(F.col("__h"))
-    staged = joined.select("tap_id", "card_no", "tapped_at", "stop_code", n.alias("__x"))
+    staged = joined.select("tap_id", "card_no", "tapped_at", "stop_code", *carry, n.alias("__x"))
     gap_us = F.unix_micros(F.col("__x.at")) - F.unix_micros(F.col("tapped_at"))
     exit_ok = (F.col("__x.kind") == "check_out") & (gap_us <= F.lit(width))
     return staged.select(
+        "tap_id",
+        "card_no",
+        "tapped_at",
+        "stop_code",
+        *carry,
+        F.when(exit_ok, F.col("__x.id")).alias("exit_tap_id"),
+        F.when(exit_ok, F.col("__x.stop")).alias("exit_stop_code"),
+        F.when(exit_ok, F.col("__x.at")).alias("exited_at"),
+    )
+
+
+def card_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S) -> DataFrame:
+    """Journeys with tidy stop codes, the Oslo day they began on and their duration."""
+    return paired_journeys(taps, max_seconds).select(
         "tap_id",
         "card_no",
         temporal.day_key(_oslo()).alias("date_key"),
         text.code(F.col("stop_code")).alias("origin_stop"),
-        F.when(exit_ok, F.col("__x.id")).alias("exit_tap_id"),
-        F.when(exit_ok, text.code(F.col("__x.stop"))).alias("destination_stop"),
-        F.when(exit_ok, temporal.seconds_between_instants(F.col("__x.at"), F.col("tapped_at"))).alias("duration_s"),
+        "exit_tap_id",
+        text.code(F.col("exit_stop_code")).alias("destination_stop"),
+        temporal.seconds_between_instants(F.col("exited_at"), F.col("tapped_at")).alias("duration_s"),
     )
 
 

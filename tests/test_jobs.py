@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from starprep.plans import dimensions, facts, loads, quality, reports, transforms
+from starprep.plans import dimensions, facts, journeys, loads, quality, reports, transforms
 from tests.oracle import assert_same
 
 JOBS = {
@@ -34,6 +34,8 @@ JOBS = {
     "load_fact_tap": (facts.run_load_fact_tap, facts.LOAD_FACT_TAP_SQL),
     "load_fact_trip": (facts.run_load_fact_trip, facts.LOAD_FACT_TRIP_SQL),
     "load_fact_top_up": (facts.run_load_fact_top_up, facts.LOAD_FACT_TOP_UP_SQL),
+    "load_fact_journey": (journeys.run_load_fact_journey, journeys.LOAD_FACT_JOURNEY_SQL),
+    "operator_revenue": (journeys.run_operator_revenue, journeys.OPERATOR_REVENUE_SQL),
     "incremental_fact_tap_load": (loads.run_incremental_fact_tap_load, facts.LOAD_FACT_TAP_SQL),
     "backfill_fact_tap_by_month": (loads.run_backfill_fact_tap_by_month, facts.LOAD_FACT_TAP_SQL),
     "rewrite_fact_tap_day": (loads.run_rewrite_fact_tap_day, loads.REWRITE_FACT_TAP_DAY_SQL),
