@@ -2,8 +2,8 @@
 
 A line that many documents of one host share is furniture (a banner, a footer, a
 licence note), not content.  The operator hashes every normalised line, counts the
-distinct documents per host and line, drops lines above the limit, and rejects
-documents of which too little is left.  Two word-level rules (too short, too
+distinct documents per host and line, drops lines that more than a given share of the
+host's documents carry, and rejects documents of which too little is left.  Two word-level rules (too short, too
 repetitive) come first.
 
 Copies of one document would make all their lines look like furniture.  A document
@@ -83,18 +83,21 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
         "of_words.n_repeat_words", F.coalesce("of_words.fingerprint", "text_key").alias("fingerprint"), "of_lines.lines")
 
 
-def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """(host, h) of the lines that more than ``max_documents`` different documents of a host carry."""
+def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+    """(host, h) of the lines that over ``max_share`` of a host's different documents, and over ``min_documents``, carry."""
     carried = measured.select(
         F.coalesce("host", F.lit("")).alias("host"), "fingerprint", F.explode(F.array_distinct("lines.h")).alias("h"))
+    in_host = (carried.groupBy("host", "fingerprint").agg(F.lit(1).alias("one"))
+               .groupBy("host").agg(F.count("*").alias("n_in_host")))
     return (carried.groupBy("host", "h", "fingerprint").agg(F.lit(1).alias("one"))
             .groupBy("host", "h").agg(F.count("*").alias("n_documents"))
-            .where(F.col("n_documents") > max_documents).select("host", "h"))
+            .join(in_host, "host").where(F.col("n_documents") > F.greatest(F.lit(min_documents), max_share * F.col("n_in_host")))
+            .select("host", "h"))
 
 
 def line_rules(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    max_documents: int = 100, min_left: float = 0.3, min_words: int = 50, max_repeat_pct: int = 50,
+    max_share: float = 0.05, min_documents: int = 5, min_left: float = 0.3, min_words: int = 50, max_repeat_pct: int = 50,
 ) -> DataFrame:
     """One row per input row: its figures, the lines to drop and whether the document is kept.
 
@@ -102,7 +105,9 @@ def line_rules(
     base_failed, n_frequent_chars, frequent_lines, kept``.  ``base_failed`` holds for texts of
     under ``min_words`` words or with over ``max_repeat_pct`` percent of them in repeated
     three-word windows.  ``kept`` needs in addition that at least ``min_left`` of the characters
-    in lines stand outside frequent lines.
+    in lines stand outside frequent lines.  A line is frequent if more than ``max_share`` of the
+    different documents of its host carry it, and more than ``min_documents``, as a few documents
+    of a small host can share a line by chance.
 
     A NULL or empty text has no words and fails.  Documents without a host form a host of
     their own.  Repeated rows are judged alike and count as one document.  An empty table
@@ -111,7 +116,7 @@ def line_rules(
     measured = cut_lineage(measure(docs, id_col, text_col, host_col))
     carried = measured.select(
         "doc_id", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.array_distinct("lines.h")).alias("h"))
-    found = (carried.join(frequent_lines(measured, max_documents), ["host", "h"])
+    found = (carried.join(frequent_lines(measured, max_share, min_documents), ["host", "h"])
              .groupBy("doc_id", "text_key", "host").agg(F.collect_set("h").alias("frequent_lines"))
              .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("host").alias("found_host"), "frequent_lines"))
     joined = measured.join(

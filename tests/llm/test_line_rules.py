@@ -29,15 +29,25 @@ def _body(i, k=60):
 def test_lines_of_many_documents_go_and_depleted_documents_with_them(spark):
     banner = " ".join(f"banner{i}" for i in range(60))
     rows = [(i, f"{_body(i)}\n{_body(1000 + i)}\n {banner.upper()} ") for i in range(16)] + [(50, f"{banner}\nown words"), (51, _body(51))]
-    found = {r.doc_id: r.kept for r in line_rules(table(spark, rows), max_documents=5).collect()}
+    found = {r.doc_id: r.kept for r in line_rules(table(spark, rows), min_documents=5).collect()}
     assert found == {**{i: True for i in range(16)}, 50: False, 51: True}
-    kept = keep_good_documents(table(spark, rows), max_documents=5)
+    kept = keep_good_documents(table(spark, rows), min_documents=5)
     assert kept.columns == table(spark, rows).columns
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert texts[3] == f"{_body(3)}\n{_body(1003)}" and texts[51] == _body(51) and 50 not in texts
 
 
 def test_copies_of_one_document_are_not_boilerplate(spark):
-    found = line_rules(table(spark, [(i, f"{_body(1)}\n{_body(2)}") for i in range(20)] + [(3, None), (None, _body(1))]), max_documents=5).collect()
+    found = line_rules(table(spark, [(i, f"{_body(1)}\n{_body(2)}") for i in range(20)] + [(3, None), (None, _body(1))]), min_documents=5).collect()
     assert [r.kept for r in found if r.n_words] == [True] * 21
     assert line_rules(table(spark, [])).collect() == []
+
+
+def _kept(spark, rows):
+    return {r.doc_id: (r.kept, len(r.frequent_lines)) for r in line_rules(table(spark, rows)).collect()}
+
+
+def test_a_line_is_judged_by_its_share_of_the_documents_at_every_size(spark):
+    for n in (60, 3000):
+        rows = [(i, _body(i) + ("\nfound on a fifth of all pages" if i % 5 == 0 else "") + ("\nan ordinary line of some texts" if i % 25 == 1 else "")) for i in range(n)]
+        assert _kept(spark, rows) == {i: (True, int(i % 5 == 0)) for i in range(n)}
