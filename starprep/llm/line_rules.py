@@ -6,9 +6,11 @@ distinct documents per host and line, drops lines that more than a given share o
 host's documents carry, and rejects documents of which too little is left.  Two word-level rules (too short, too
 repetitive) come first.
 
-Copies of one document would make all their lines look like furniture.  A document
-is therefore counted by its fingerprint, the smallest hash of its three-word windows,
-which exact and near copies share and unrelated documents don't.
+Copies of one document would make all their lines look like furniture.  A document is
+therefore counted by what it says outside the widely shared lines, so that pages with
+one banner stay apart however little else they hold.  A line that begins or ends like a
+shared one is an edited form of it and says nothing new: edited copies of one document
+have only such lines of their own, and count as one.
 
 Only built-in functions are used, so the whole job stays in the JVM.
 """
@@ -55,10 +57,23 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
+def _edges(line: Column) -> Column:
+    """Hashes of the first and the last words of a line; an edit within the line leaves one of them as it was.
+
+    Lines of under four words have none.
+    """
+    def of(found: Column) -> Column:
+        k = F.least(F.lit(3), F.floor(F.size(found) / 2).cast("int"))
+        edge = lambda name, start: F.when(F.size(found) >= 4, F.xxhash64(F.lit(name), F.slice(found, start, k)))
+        return F.struct(edge("first", F.lit(1)).alias("first"), edge("last", F.size(found) - k + 1).alias("last"))
+
+    return let(words(F.lower(line)), of)
+
+
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Word and line figures of each row: the input of both the rules and the line counts.
 
-    ``lines`` lists every line that has a word, as (hash, number of characters).
+    ``lines`` lists every line that has a word, as (hash, number of characters, hashes of its edges).
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -72,7 +87,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
 
     by_line = lambda found: F.struct(
         (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-        F.transform(found, lambda line: F.struct(_line_hash(line).alias("h"), F.length(line).alias("n"))).alias("lines"))
+        F.transform(found, lambda line: F.struct(_line_hash(line).alias("h"), F.length(line).alias("n"), _edges(line).alias("edges"))).alias("lines"))
     full_lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     return docs.select(
         F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), text_key(F.col(text_col)).alias("text_key"),
@@ -85,14 +100,36 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
 
 def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """(host, h) of the lines that over ``max_share`` of a host's different documents, and over ``min_documents``, carry."""
-    carried = measured.select(
-        F.coalesce("host", F.lit("")).alias("host"), "fingerprint", F.explode(F.array_distinct("lines.h")).alias("h"))
-    in_host = (carried.groupBy("host", "fingerprint").agg(F.lit(1).alias("one"))
+    limit = lambda n: F.greatest(F.lit(min_documents), max_share * n)
+    texts = measured.select(F.coalesce("host", F.lit("")).alias("host"), "text_key", "fingerprint", "lines")
+    carried = texts.select("host", "text_key", F.explode("lines").alias("line")).select("host", "text_key", "line.h", "line.edges.*")
+
+    # Different texts are at least as many as different documents.  Half the limit takes in all lines of a
+    # document with many edited copies, also those that fewer copies kept.
+    least = (texts.groupBy("host", "fingerprint").agg(F.lit(1).alias("one"))
+             .groupBy("host").agg(F.count("*").alias("n_least")))
+    shared = cut_lineage(
+        carried.groupBy("host", "h", "text_key").agg(F.max("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("host", "h").agg(F.count("*").alias("n_texts"), F.max("first").alias("first"), F.max("last").alias("last"))
+        .join(least, "host").where(2 * F.col("n_texts") > limit(F.col("n_least"))).drop("n_least"))
+    edge = lambda name: shared.where(F.col(name).isNotNull()).select("host", name, F.lit(True).alias(f"{name}_shared")).distinct()
+
+    # A document is known by a line of its own, or else by the least common of its shared lines.
+    own = F.col("n_texts").isNull() & F.col("first_shared").isNull() & F.col("last_shared").isNull()
+    is_shared = F.col("n_texts").isNotNull()
+    documents = cut_lineage(
+        carried.join(shared.select("host", "h", "n_texts"), ["host", "h"], "left")
+        .join(edge("first"), ["host", "first"], "left").join(edge("last"), ["host", "last"], "left")
+        .groupBy("host", "text_key").agg(
+            F.min(F.when(own, F.col("h"))).alias("own"), F.min(F.when(is_shared, F.struct("n_texts", "h"))).alias("rarest"),
+            F.collect_set(F.when(is_shared, F.col("h"))).alias("shared"))
+        .select("host", F.coalesce("own", "rarest.h", "text_key").alias("document"), "shared"))
+    in_host = (documents.groupBy("host", "document").agg(F.lit(1).alias("one"))
                .groupBy("host").agg(F.count("*").alias("n_in_host")))
-    return (carried.groupBy("host", "h", "fingerprint").agg(F.lit(1).alias("one"))
+    return (documents.select("host", "document", F.explode("shared").alias("h"))
+            .groupBy("host", "h", "document").agg(F.lit(1).alias("one"))
             .groupBy("host", "h").agg(F.count("*").alias("n_documents"))
-            .join(in_host, "host").where(F.col("n_documents") > F.greatest(F.lit(min_documents), max_share * F.col("n_in_host")))
-            .select("host", "h"))
+            .join(in_host, "host").where(F.col("n_documents") > limit(F.col("n_in_host"))).select("host", "h"))
 
 
 def line_rules(
@@ -116,7 +153,7 @@ def line_rules(
     measured = cut_lineage(measure(docs, id_col, text_col, host_col))
     carried = measured.select(
         "doc_id", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.array_distinct("lines.h")).alias("h"))
-    found = (carried.join(frequent_lines(measured, max_share, min_documents), ["host", "h"])
+    found = (carried.join(cut_lineage(frequent_lines(measured, max_share, min_documents)), ["host", "h"])
              .groupBy("doc_id", "text_key", "host").agg(F.collect_set("h").alias("frequent_lines"))
              .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("host").alias("found_host"), "frequent_lines"))
     joined = measured.join(

@@ -51,3 +51,19 @@ def test_a_line_is_judged_by_its_share_of_the_documents_at_every_size(spark):
     for n in (60, 3000):
         rows = [(i, _body(i) + ("\nfound on a fifth of all pages" if i % 5 == 0 else "") + ("\nan ordinary line of some texts" if i % 25 == 1 else "")) for i in range(n)]
         assert _kept(spark, rows) == {i: (True, int(i % 5 == 0)) for i in range(n)}
+
+
+def test_pages_that_are_mostly_one_banner_count_one_by_one(spark):
+    banner = " ".join(f"banner{i}" for i in range(95))
+    rows = [(i, f"{banner}\nown{i} words{i} of{i} page{i} {i}") for i in range(60)] + [(i, _body(i)) for i in range(100, 700)]
+    assert _kept(spark, rows) == {i: (False, 1) if i < 100 else (True, 0) for i, _ in rows}
+
+
+def test_edited_copies_of_one_document_are_not_boilerplate(spark):
+    def edited(i):  # one word in each of two lines differs from copy to copy
+        lines = [[f"l{k}w{j}" for j in range(9)] for k in range(10)]
+        lines[i % 10][i % 9] = lines[(i + 3) % 10][i % 7] = f"edit{i}"
+        return "\n".join(map(" ".join, lines))
+
+    rows = [(i, edited(i)) for i in range(200)] + [(i, _body(i)) for i in range(200, 600)]
+    assert _kept(spark, rows) == {i: (True, 0) for i, _ in rows}
