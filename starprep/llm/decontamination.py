@@ -23,8 +23,6 @@ from starprep.llm.batches import map_batches, plain_words
 from starprep.llm.native import text_key
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Items of fewer words are aligned wherever one seed stands; longer ones need two.
-SHORT_ITEM = 10
 
 
 def _grams(words: list[bytes], n: int) -> Iterator[tuple[bytes, ...]]:
@@ -54,6 +52,7 @@ class Items:
     def __init__(self, rows: list[tuple], n: int):
         self.ids = [r[0] for r in rows]
         self.words = [plain_words(r[1]) for r in rows]
+        self.distinct = [frozenset(w) for w in self.words]
         self.n = n
         self.places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         for i, words in enumerate(self.words):
@@ -85,26 +84,29 @@ class Items:
         seeds = self.grams_in(words)
         if not seeds:
             return
-        starts: dict[int, Counter] = defaultdict(Counter)
+        starts: dict[int, set[int]] = defaultdict(set)
         for n in {len(g) for g in seeds}:
             for at, gram in enumerate(_grams(words, n)):
                 if gram in seeds:
                     for i, place in self.places[gram]:
-                        starts[i][at - place] += 1
-        number = {w: k for k, w in enumerate({w for i in starts for w in self.words[i]})}
-        coded = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
+                        starts[i].add(at - place)
+        # Each word of an item that a passage lacks is one match less, which bounds the score from above.
+        can_match = lambda i, passage: len(self.words[i]) - len(self.distinct[i].difference(passage)) >= min_score * len(self.words[i])
+        held = frozenset(words)
+        starts = {i: places for i, places in starts.items() if can_match(i, held)}
+        number = {w: k for k, w in enumerate({w for i in starts for w in self.distinct[i]})}
+        coded = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words)) if starts else None
         for i, places in sorted(starts.items()):
             item = np.fromiter((number[w] for w in self.words[i]), np.int64, len(self.words[i]))
-            best, covered, ordered = (0.0, 0), -1, sorted(places)
-            for k, start in enumerate(ordered):
-                # In a copy, several seeds put the item at about the same place; one alone is a common turn of phrase.
-                if start <= covered or not (
-                        len(item) < SHORT_ITEM or places[start] > 1 or k + 1 < len(ordered) and ordered[k + 1] - start <= len(item) // 2):
+            best, covered = (0.0, 0), None
+            for start in sorted(places):
+                if covered is not None and start <= covered:
                     continue
                 lo, hi = max(0, start - len(item)), min(len(words), start + 3 * len(item))
                 covered = start + len(item) // 2
-                score, end = align(item, coded[lo:hi])
-                best = max(best, (score, lo + end))
+                if can_match(i, words[lo:hi]):
+                    score, end = align(item, coded[lo:hi])
+                    best = max(best, (score, lo + end))
             if best[0] >= min_score:
                 yield i, *best
 
