@@ -1,8 +1,8 @@
 """Benchmark decontamination: test passages in training texts, also edited or paraphrased.
 
-Word n-grams of the test items that are rare in the corpus are the seeds.  A document
-that holds a seed is aligned with the seed's item by Smith-Waterman over words, around
-the place where the seed puts the item.  The score is the share of the best score that
+The word n-grams of the test items are the seeds.  A document that holds a seed is aligned
+with the seed's item by Smith-Waterman over words, around the place where the seed puts
+the item, unless the passage there lacks too many words of the item to reach the score.  The score is the share of the best score that
 an exact copy would reach, so that words replaced, dropped or added lower it bit by bit.
 
 The test items are a query set.  They are taken in blocks of bounded size, and each block
@@ -65,20 +65,6 @@ class Items:
         return set().union(*(self.places.keys() & set(_grams(words, n)) if n < self.n else
                              {g for g in _grams(words, n) if g in self.places} for n in self.sizes))
 
-    def keep_rare(self, n_documents: Counter, common: int) -> None:
-        """Drop seeds that over ``common`` documents hold, unless they are of the rarer half of their item."""
-        rare: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
-        own: dict[int, list[tuple]] = defaultdict(list)
-        for gram, places in self.places.items():
-            for i, place in places:
-                own[i].append((n_documents[gram], gram, place))
-        for i, seeds in own.items():
-            limit = max(common, sorted(s[0] for s in seeds)[len(seeds) // 2])
-            for count, gram, place in seeds:
-                if count <= limit:
-                    rare[gram].append((i, place))
-        self.places = rare
-
     def matches(self, words: list[bytes], min_score: float) -> Iterator[tuple[int, float, int]]:
         """(item, score, end word) of the items that ``words`` hold a copy of, each at its best place."""
         seeds = self.grams_in(words)
@@ -126,13 +112,12 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    n: int = 3, min_score: float = 0.5, common: int = 1000, block_chars: int = 20_000_000,
+    n: int = 3, min_score: float = 0.5, block_chars: int = 20_000_000,
 ) -> DataFrame:
     """Pairs of a document and a test item that it holds a copy of: ``doc_id, text_key, item_id, score, end_word``.
 
     ``score`` is 1 for an exact copy; ``min_score`` is the least reported.  Items with fewer than
-    ``n`` words are one seed as a whole.  Seeds that over ``common`` documents hold are used only if
-    they are of the rarer half of their item.  ``end_word`` is the word behind the best aligned passage.
+    ``n`` words are one seed as a whole.  ``end_word`` is the word behind the best aligned passage.
 
     NULL and empty texts and items match nothing.  Repeated rows and items give repeated pairs, empty
     tables an empty result, and other columns are ignored.
@@ -142,16 +127,6 @@ def find_leaks(
 
     def against(rows: list[tuple]) -> DataFrame:
         items = Items(rows, n)
-        numbers = {gram: k for k, gram in enumerate(items.places)}
-
-        def count(batch):
-            seen: Counter = Counter()
-            for text in batch["text"]:
-                seen.update(items.grams_in(plain_words(text)))
-            return [(numbers[gram], c) for gram, c in seen.items()]
-
-        in_corpus = {r.gram: r.n for r in map_batches(texts.select("text"), count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-        items.keep_rare(Counter({gram: in_corpus.get(k, 0) for gram, k in numbers.items()}), common)
 
         def scan(batch):
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
