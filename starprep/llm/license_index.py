@@ -1,8 +1,8 @@
 """License scans: a positional index of licence notices, entered by their rarest words.
 
 The index lists, for every word of the notice templates, the templates and positions it
-stands at.  A file is looked up by those of its words that are licence words and rare in
-the whole corpus.  Words that belong to one notice agree on where that notice would start
+stands at.  For each template whose key phrases a file holds, the file is looked up by these
+phrases and by those words of the template that are rarest in the whole corpus.  Words that belong to one notice agree on where that notice would start
 in the file, so postings are intersected by relative position.  A placed template counts
 only if its mandatory key phrases stand there too.
 """
@@ -72,11 +72,13 @@ class NoticeIndex:
     def place(self, words: list[bytes], idf: dict[bytes, float], n_rare: int, slack: int) -> dict[str, float]:
         """Label -> share of its template's words found near their places, for templates with their key phrases."""
         present = self.vocabulary.intersection(words)
-        possible = {t for t, key in enumerate(self.key_words) if key <= present}
-        if not possible:
-            return {}
-        rare = sorted(present, key=lambda w: (-idf.get(w, 0.0), w))[:n_rare]
-        votes = {(t, at - place) for word in rare for at in _starts(words, [word]) for t, place in self.postings[word] if t in possible}
+        votes: set[tuple[int, int]] = set()
+        for t, key_words in enumerate(self.key_words):
+            if not key_words <= present or not all(_starts(words, key) for key in self.keys[t]):
+                continue
+            rare = sorted(present.intersection(self.texts[t]), key=lambda w: (-idf.get(w, 0.0), w))[:n_rare]
+            votes |= {(t, at - place) for word in rare for at in _starts(words, [word]) for o, place in self.postings[word] if o == t}
+            votes |= {(t, at - place) for key in self.keys[t] for at in _starts(words, key) for place in _starts(self.texts[t], key)}
         found: dict[str, float] = {}
         for t, start in votes:
             text = self.texts[t]
@@ -108,8 +110,8 @@ def scan_licenses(
     """One row per input row: ``doc_id, n_words``, the named licences and the placed notices.
 
     ``phrase_places`` lists (start word, label) of every licence phrase, ``notices`` (label, score) of
-    the templates placed with at least ``min_score`` of their words.  A file is looked up by its
-    ``n_rare`` rarest licence words; words and key phrases may be ``slack`` words off.
+    the templates placed with at least ``min_score`` of their words.  Each template is looked up by
+    its key phrases and its ``n_rare`` rarest words in the file; words and key phrases may be ``slack`` words off.
 
     NULL and empty texts have no words and no licence.  Repeated rows give repeated results, an
     empty table an empty one, and other columns of ``docs`` are ignored.
