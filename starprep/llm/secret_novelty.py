@@ -4,13 +4,17 @@ Three patterns find the plain cases: assignments to a password-like name, cloud
 keys and long hexadecimal runs.  What they miss is found by compression.  Each token-like
 string that follows a sensitive word is compressed with a zstandard dictionary made of
 the text around it and common identifiers.  A name, a path or a repeated constant is
-explained by that dictionary and adds few bytes; a key adds about as many bytes as it is
-long, and is reported as ``novel``.
+explained by that dictionary and adds few bytes; a key adds about as many bytes as random
+text of its length and alphabet, and is reported as ``novel``.  Keys that go on over several
+lines are followed to their end.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,11 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api key", "credential", "authorization",
              "bearer", "private", "access_key", "access key", "auth_key", "pwd", "signature", "client_id")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]+")
+#: A further line of a key: nothing else stands on it.  Line ends may be escaped, as in JSON.
+_LINE_END = r"""(?:\r|\n|\\r|\\n)"""
+NEXT_LINE = re.compile(rf"""["']?[,+]?[\x20\t]*{_LINE_END}+[\x20\t]*["']?([A-Za-z0-9+/_=-]+?)(?=["']?[,+;]?[\x20\t]*(?:{_LINE_END}|-----|\Z))""")
+#: What stands behind the last line of a key in a text envelope.
+KEY_END = re.compile(rf"""["']?[,+]?[\x20\t]*(?:{_LINE_END}|[\x20\t"'])*-----END""")
 #: Identifiers that are common in code, besides those around a candidate.
 IDENTIFIERS = (b"password username secret_key access_token client_secret api_key private_key public_key authorization "
                b"bearer credentials config settings environment example placeholder localhost database connection "
@@ -37,12 +46,25 @@ IDENTIFIERS = (b"password username secret_key access_token client_secret api_key
 _HEX_MAP = bytes(49 if c in b"0123456789abcdef" else 48 for c in range(256))
 
 
+#: Character classes that make up the alphabets of keys.
+ALPHABETS = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], "+/")
+
+
+@lru_cache(maxsize=10_000)
+def _random_cost(alphabet: str, length: int) -> int:
+    """Compressed bytes of random text, the most that a key of this alphabet and length can add."""
+    packer = zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False)
+    drawn = "".join(random.Random(length).choices(alphabet, k=length)).encode()
+    return len(packer.compress(drawn)) - len(packer.compress(b""))
+
+
 def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that ``candidate`` adds to what ``around`` and the identifiers explain, for each of its bytes."""
+    """Compressed bytes that ``candidate`` adds to what ``around`` and the identifiers explain, as a share of what random text adds."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + utf8(around), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
     raw = utf8(candidate)
-    return max(0, len(packer.compress(raw)) - len(packer.compress(b""))) / len(raw)
+    alphabet = "".join(a for a in ALPHABETS if not set(a).isdisjoint(candidate)) or candidate
+    return max(0, len(packer.compress(raw)) - len(packer.compress(b""))) / min(len(raw), _random_cost(alphabet, len(raw)))
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -59,7 +81,10 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def novel_spans(text: str, taken: list[tuple[int, int, str]], min_length: int, min_novelty: float, reach: int, window: int) -> list[tuple[int, int, str]]:
-    """Incompressible strings at most ``reach`` characters behind a sensitive word and outside ``taken``."""
+    """Incompressible strings at most ``reach`` characters behind a sensitive word and not within ``taken``, and lines that continue either."""
+    def is_novel(start: int, stop: int) -> bool:
+        return novelty(text[start:stop], text[max(0, start - window):start] + text[stop:stop + window]) >= min_novelty
+
     lower = text.lower()
     if len(lower) != len(text):  # a few letters grow in lower case; places must stay those of the text
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
@@ -73,11 +98,19 @@ def novel_spans(text: str, taken: list[tuple[int, int, str]], min_length: int, m
             if start < done or len(word) < min_length or not (re.search("[0-9]", word) and re.search("[A-Za-z]", word)):
                 continue
             done = stop
-            if any(a < stop and start < b for a, b, _ in taken):
+            if any(a <= start and stop <= b for a, b, _ in taken):
                 continue
-            around = text[max(0, start - window):start] + text[stop:stop + window]
-            if novelty(word, around) >= min_novelty:
+            if is_novel(start, stop):
                 found.append((start, stop, "novel"))
+    spans, followed = taken + found, set()
+    for _, stop, _ in spans:
+        while m := NEXT_LINE.match(text, stop):
+            start, stop = m.span(1)
+            ends = m[1].endswith("=") or KEY_END.match(text, stop)
+            if start in followed or any(a <= start and stop <= b for a, b, _ in spans) or not (ends or len(m[1]) >= min_length and is_novel(start, stop)):
+                break
+            followed.add(start)
+            found.append((start, stop, "novel"))
     return found
 
 
@@ -89,8 +122,8 @@ def find_secrets(
 
     Places count code points and ends are exclusive.  ``kind`` is ``assign``, ``access``, ``hex``
     or ``novel``; the last needs ``min_length`` characters, a sensitive word at most ``reach``
-    characters before it, and ``min_novelty`` compressed bytes per byte against ``window``
-    characters on either side.
+    characters before it, and ``min_novelty`` of the compressed bytes of random text against
+    ``window`` characters on either side.  Lines that continue a secret are secrets too.
 
     NULL and empty texts have no spans, repeated rows give repeated results, an empty table an
     empty one, and other columns of ``docs`` are ignored.
