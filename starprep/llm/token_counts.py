@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from starprep.llm.batches import map_batches
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
+#: A word with all spaces before it.
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 UNKNOWN_PENALTY = 10.0
 
 
@@ -35,7 +38,7 @@ def read_pieces(path: str) -> dict[str, float]:
 
 
 class PieceCounter:
-    """Counts the pieces of texts; counts are remembered by word, as no piece spans a space."""
+    """Counts the pieces of texts; counts are remembered by word with the spaces before it, as no piece goes on from a word into a space."""
 
     _open: dict[str, "PieceCounter"] = {}
 
@@ -57,7 +60,7 @@ class PieceCounter:
         return cls._open[path]
 
     def _word(self, word: str) -> int:
-        """Pieces of the best segmentation of one word with its leading space."""
+        """Pieces of the best segmentation of one word with its leading spaces."""
         score, count = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
         odd = [] if self.single.issuperset(word) else [i for i, c in enumerate(word) if c not in self.single]
 
@@ -81,11 +84,12 @@ class PieceCounter:
         """Tokens of a text; none for the empty text."""
         if not text:
             return 0
-        words = text.replace(SPACE, " ").removeprefix(" ").split(" ")
+        text = text.replace(" ", SPACE)
+        words = WORD.findall(text if text[0] == SPACE else SPACE + text)
         if len(self.known) > self.max_words:
             self.known.clear()
         for word in set(words).difference(self.known):
-            self.known[word] = self._word(SPACE + word)
+            self.known[word] = self._word(word)
         return sum(map(self.known.__getitem__, words))
 
 

@@ -20,12 +20,12 @@ def _library(pieces):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0)] + [(f"<0x{i:02X}>", 0.0) for i in range(256)] + list(pieces.items()), unk_id=0, byte_fallback=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement=SPACE, prepend_scheme="always", split=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement=SPACE, prepend_scheme="always", split=False)
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
 def test_counts_equal_the_library(spark, vocabulary):
-    rows = made_up_texts(2) + [(500, " a  b "), (501, "a\n\n日本😀"), (502, " ")]
+    rows = made_up_texts(2) + [(500, " a  b "), (501, "a\n\n日本😀"), (502, " "), (503, "def f():\n    if x:\n        return  1"), (504, "a" + " " * 40 + "b  ")]
     expected = _library(read_pieces(vocabulary))
     assert {r.doc_id: r.n_tokens for r in count_tokens(table(spark, rows), vocabulary).collect()} == {d: expected(t) for d, t in rows}
     assert count_tokens(table(spark, []), vocabulary).collect() == []
