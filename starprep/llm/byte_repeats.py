@@ -146,7 +146,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                     yield p, TO_BUCKET, pack(key[own], np.array([len(snippets[i][1]) for i in own], "u4"), doc, check, start, np.frombuffer(zstandard.compress(raw, 1), "u1"))
 
     def cut(batches):
-        seen, known, size = {}, [], 0
+        seen, known, size = {}, [], 0  # seen: snippet, and place if it repeats in its document -> the smallest document's place
         for doc_id, text, news in texts_with(batches, open_anchors):
             if news is None:
                 continue
@@ -163,7 +163,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                     known.append((*other, other[2] + end - start))
                     seen[snippet] = place
                 else:  # again in the same document: both places need an answer
-                    seen[(*snippet, start, check)] = place
+                    seen[(*snippet, doc_id, start, check)] = place
             if size > 16 * MAX_ENTRIES:
                 yield from flush(seen, known)
                 seen, known, size = {}, [], 0

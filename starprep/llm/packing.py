@@ -61,9 +61,13 @@ class WordTokens:
 
     @staticmethod
     def _parts(chunk: str) -> tuple[str, str]:
-        """A word in lower case and the marks behind it, which are tokens of their own; so each word is encoded once."""
+        """A word in lower case and the marks behind it, which are tokens of their own; so each word is encoded once.
+
+        Only marks behind an ASCII letter or digit are split off: other letters can end in a combining mark once
+        they are lower-cased, and that joins the marks behind it.
+        """
         word = chunk.rstrip(".,!")
-        if not word or not word[-1].isalnum():
+        if not word or not (word[-1].isascii() and word[-1].isalnum()):
             return chunk, ""
         return word.lower() if word.isascii() and "<|" not in word else word, chunk[len(word):]
 

@@ -54,6 +54,15 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark, remove):
     assert remove(table(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("order", [(9, 7, 3), (3, 9, 7), (7, 3, 9)])
+def test_copies_that_repeat_a_passage_lose_all_of_it(spark, order):
+    passage = " ".join(f"stone{i}" for i in range(12))
+    text = f"{passage} first {passage} second {passage}"
+    rows = [(i, text) for i in order] + [(5, "nothing in common")]
+    found = {r.doc_id: r.n_removed for r in remove_repeated_bytes(table(spark, rows).coalesce(1)).collect()}
+    assert found == {3: 0, 5: 0, 7: len(text), 9: len(text)}
+
+
 def test_refined_buckets_equal_sorted_suffixes():
     rng = np.random.default_rng(4)
     text = rng.integers(97, 99, 600).astype("u1")

@@ -42,7 +42,7 @@ def test_pieces_rebuild_every_document_and_sequences_have_no_gaps(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(word_tokenizer())
-    rows = made_up_texts(6) + [(700, "long text " * 700), (None, "no id")]
+    rows = made_up_texts(6) + [(700, "long text " * 700), (None, "no id"), (701, "Yeni BİLGİ. İyi, KEDİ! Ǆ. ŉ, ẞ. SS. Σ. ΟΔΟΣ. é. e\u0301. DON'T. 3. x!?")]
     found = pack_documents(table(spark, rows), word_tokenizer(), size=256, group_size=20).collect()
     by_doc, by_sequence = {}, {}
     for r in found:
