@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,10 +23,10 @@ from starprep.session import cut_lineage
 
 
 class WordTokens:
-    """Token ids of texts, remembered by space-separated chunk.
+    """Token ids of UTF-8 texts, remembered by chunk between white space.
 
-    Only for tokenizers that drop white space and never join tokens across it: there the ids of
-    a text are those of its chunks in a row.  The memory is emptied at ``max_chunks`` chunks.
+    Only for tokenizers that lower-case texts, drop white space and never join tokens across it: there the
+    ids of a text are those of its chunks in a row.  The memory is emptied at ``max_chunks`` chunks.
     """
 
     _open: dict[str, "WordTokens"] = {}
@@ -37,6 +36,9 @@ class WordTokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known, self.max_chunks = Tokenizer.from_file(path), {}, max_chunks
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
     def of(cls, path: str) -> "WordTokens":
@@ -45,31 +47,49 @@ class WordTokens:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; words new to all texts are encoded in one call."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; words new to all texts are encoded together."""
+        # Special tokens are spelt in one case only, so texts that may hold one stay as they are.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > self.max_chunks:
             self.known.clear()
         parts = {chunk: self._parts(chunk) for chunk in set().union(*split).difference(self.known)}
         unseen = list({part for pair in parts.values() for part in pair}.difference(self.known))
-        for part, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.known[part] = array("I", encoded.ids).tobytes()
-        for chunk, (word, mark) in parts.items():
-            self.known[chunk] = self.known[word] + self.known[mark]
+        self.known.update(zip(unseen, self._encode([part.decode() for part in unseen])))
+        for chunk, (word, marks) in parts.items():
+            if marks:
+                self.known[chunk] = self.known[word] + self.known[marks]
         for chunks in split:
             yield b"".join(map(self.known.__getitem__, chunks))
 
     @staticmethod
-    def _parts(chunk: str) -> tuple[str, str]:
-        """A word in lower case and the marks behind it, which are tokens of their own; so each word is encoded once.
+    def _parts(chunk: bytes) -> tuple[bytes, bytes]:
+        """A word and the marks behind it, which are tokens of their own; so each word is encoded once.
 
         Only marks behind an ASCII letter or digit are split off: other letters can end in a combining mark once
         they are lower-cased, and that joins the marks behind it.
         """
-        word = chunk.rstrip(".,!")
-        if not word or not (word[-1].isascii() and word[-1].isalnum()):
-            return chunk, ""
-        return word.lower() if word.isascii() and "<|" not in word else word, chunk[len(word):]
+        word = chunk.rstrip(b".,!")
+        return (word, chunk[len(word):]) if word[-1:].isalnum() else (chunk, b"")
+
+    def _encode(self, words: list[str], together: int = 500) -> list[bytes]:
+        """Ids of each word.  Words of letters only are encoded many in one text, which is cut where words end."""
+        encode = lambda texts: [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [b""] * len(words)
+        letters = [i for i, word in enumerate(words) if word.isalpha()]
+        rest = [i for i, word in enumerate(words) if not word.isalpha()]
+        groups = [letters[i:i + together] for i in range(0, len(letters), together)]
+        for group, ids in zip(groups, encode([" ".join([words[i] for i in group]) for group in groups])):
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) != len(group):  # a letter became a letter and a mark, which is a word of its own
+                rest += group
+                continue
+            raw, start = ids.tobytes(), 0
+            for i, end in zip(group, ends.tolist()):
+                found[i], start = raw[start:end], end
+        for i, ids in zip(rest, encode([words[i] for i in rest])):
+            found[i] = ids.tobytes()
+        return found
 
 
 def best_fit(lengths: list[int], size: int) -> list[list[int]]:
@@ -155,14 +175,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", tex
     def cut(batch):
         tokens = WordTokens.of(tokenizer)
         for first in range(0, len(batch["text"]), 1000):
-            texts = [text or "" for text in batch["text"][first:first + 1000]]
+            texts = [text or b"" for text in batch["text"][first:first + 1000]]
             for doc_id, ids in zip(batch["doc_id"][first:first + 1000], tokens.ids(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
 
-    return map_batches(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), cut,
+    return map_batches(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")), cut,
                        f"doc_id {dict(docs.dtypes)[id_col]}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
