@@ -45,6 +45,7 @@ DIM_CARD_HISTORY_SCHEMA = (
     "valid_from_key INT, card_type STRING, card_status STRING, rider_category STRING, home_zone_id INT, "
     "postal_code STRING"
 )
+DIM_CARD_HISTORY_COLUMNS = [c.split()[0] for c in DIM_CARD_HISTORY_SCHEMA.split(", ")]
 DIM_DATE_SCHEMA = (
     "date_key INT, calendar_date DATE, year INT, month INT, day_of_month INT, iso_weekday INT, "
     "iso_week INT, month_key INT, is_weekend BOOLEAN, hours_in_day INT"
@@ -189,31 +190,37 @@ def dim_card_current(card_versions: DataFrame) -> DataFrame:
     )
 
 
+def distinct_card_versions(card_versions: DataFrame) -> DataFrame:
+    """One row per card and moment of change; rows that name neither are no versions."""
+    return keep_last(card_versions.where("card_no IS NOT NULL AND changed_at IS NOT NULL"), ["card_no", "changed_at"], [])
+
+
 def card_history(card_versions: DataFrame) -> DataFrame:
     """Distinct card versions with their validity interval and key (no cleaning)."""
-    versions = keep_last(card_versions.where("card_no IS NOT NULL AND changed_at IS NOT NULL"), ["card_no", "changed_at"], [])
-    ranged = next_in_group(versions, ["card_no"], ["changed_at"], ["changed_at"], prefix="__next_")
+    ranged = next_in_group(distinct_card_versions(card_versions), ["card_no"], ["changed_at"], ["changed_at"], prefix="__next_")
     ranged = ranged.withColumnRenamed("__next_changed_at", "valid_to")
     return dense_key(ranged, "card_version_key", ["card_no", "changed_at"])
 
 
-def dim_card_history(card_versions: DataFrame) -> DataFrame:
-    """Type 2 card dimension: one row per version with validity interval and current flag."""
-    keyed = card_history(card_versions)
+def card_version_attributes() -> list:
+    """The history dimension's columns that follow from a version alone."""
     attrs = _card_attributes()
-    return keyed.select(
-        "card_version_key",
+    return [
         "card_no",
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
         temporal.day_key(temporal.local_time(F.col("changed_at"))).alias("valid_from_key"),
         "card_type",
         "card_status",
         attrs["rider_category"].alias("rider_category"),
         attrs["home_zone_id"].alias("home_zone_id"),
         attrs["postal_code"].alias("postal_code"),
-    )
+    ]
+
+
+def dim_card_history(card_versions: DataFrame) -> DataFrame:
+    """Type 2 card dimension: one row per version with validity interval and current flag."""
+    rows = card_history(card_versions).select("card_version_key", "valid_to", *card_version_attributes())
+    return rows.withColumn("is_current", F.col("valid_to").isNull()).select(*DIM_CARD_HISTORY_COLUMNS)
 
 
 def _oslo_to_utc(c):

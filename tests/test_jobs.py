@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from starprep.plans import dimensions, facts, journeys, loads, quality, reports, transforms
+from starprep.plans import cards, dimensions, facts, journeys, loads, quality, reports, transforms
 from tests.oracle import assert_same
 
 JOBS = {
@@ -40,6 +40,10 @@ JOBS = {
     "backfill_fact_tap_by_month": (loads.run_backfill_fact_tap_by_month, facts.LOAD_FACT_TAP_SQL),
     "rewrite_fact_tap_day": (loads.run_rewrite_fact_tap_day, loads.REWRITE_FACT_TAP_DAY_SQL),
     "upsert_dim_card": (loads.run_upsert_dim_card, loads.UPSERT_DIM_CARD_SQL),
+    "merge_card_history": (cards.run_merge_card_history, cards.MERGE_CARD_HISTORY_SQL),
+    "load_inferred_cards": (cards.run_load_inferred_cards, cards.LOAD_INFERRED_CARDS_SQL),
+    "load_fact_card_month": (cards.run_load_fact_card_month, cards.LOAD_FACT_CARD_MONTH_SQL),
+    "erase_card_holders": (cards.run_erase_card_holders, cards.ERASE_CARD_HOLDERS_SQL),
     "duplicate_delivery_report": (quality.run_duplicate_delivery_report, quality.DUPLICATE_DELIVERY_REPORT_SQL),
     "stop_register_conflicts": (quality.run_stop_register_conflicts, quality.STOP_REGISTER_CONFLICTS_SQL),
     "quarantine_invalid_taps": (quality.run_quarantine_invalid_taps, quality.QUARANTINE_INVALID_TAPS_SQL),
@@ -67,7 +71,7 @@ JOBS = {
     "schema_gate": (transforms.run_schema_gate, transforms.SCHEMA_GATE_SQL),
 }
 
-SLOW = {"incremental_fact_tap_load", "backfill_fact_tap_by_month", "rewrite_fact_tap_day"}
+SLOW = {"incremental_fact_tap_load", "backfill_fact_tap_by_month", "rewrite_fact_tap_day", "erase_card_holders"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
