@@ -14,6 +14,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,26 @@ def n_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def partitions_for(*stored: DataFrame, rows: int = 50_000, size: int = 16 << 20) -> Iterator[None]:
+    """Shuffle over as many partitions as small stored tables need, for work that runs inside the block.
+
+    Rounds over a few thousand rows otherwise cost a full set of tasks for each shuffle.  The session's
+    setting stays the limit, and applies again afterwards.  ``rows`` and ``size`` (bytes) are for one partition.
+    """
+    conf, name = stored[0].sparkSession.conf, "spark.sql.shuffle.partitions"
+    before, needed = conf.get(name), 0
+    for table in stored:
+        width = sum((F.length(c) for c, kind in table.dtypes if kind == "binary"), F.lit(0))
+        n, weight = table.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+        needed = max(needed, n // rows, weight // size)
+    conf.set(name, str(min(int(before), max(needed, table.sparkSession.sparkContext.defaultParallelism) + 1)))
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def home(doc_id: np.ndarray, n: int) -> np.ndarray:
     """The partition that holds each document."""
     return (np.mod(doc_id, _PRIME) % _SPAN * _FACTOR + np.mod(doc_id, _PRIME)) % _PRIME % n

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starprep.llm import shingle_join
 from starprep.llm.components import components
 from starprep.llm.shingle_join import keep_one_of_each_group, similar_groups
 from tests.llm.rows import made_up_texts, table, words_of
@@ -34,7 +35,9 @@ def test_groups_match_brute_force(spark, seed, n, percent):
     assert got == _expected(rows, n, percent)
 
 
-def test_many_near_copies_with_few_links_between_them(spark):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_many_near_copies_with_few_links_between_them(spark, monkeypatch, crowd):
+    monkeypatch.setattr(shingle_join, "CROWD", crowd)
     base = [f"w{i}" for i in range(60)]
     rows = [(0, " ".join(base))]
     for i in range(1, 40):  # one changed word links a copy to the first text only, two changed words link it to none
@@ -55,6 +58,7 @@ def test_repeated_rows_rows_without_id_and_no_rows(spark):
 
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     docs = table(spark, [(1, "a b c d e f"), (2, "A b c d e f"), (3, "other words stand here now"), (4, None)])
+    docs = docs.withColumnRenamed("part", "copy_id").withColumnRenamed("load", "doc")
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
