@@ -9,8 +9,9 @@ repetitive) come first.
 Copies of one document would make all their lines look like furniture.  A document is
 therefore counted by what it says outside the widely shared lines, so that pages with
 one banner stay apart however little else they hold.  A line that begins or ends like a
-shared one is an edited form of it and says nothing new: edited copies of one document
-have only such lines of their own, and count as one.
+shared one and stands in its place, as the document lacks that shared line, is an edited form
+of it and says nothing new: edited copies of one document have only such lines of their own,
+and count as one.
 
 Only built-in functions are used, so the whole job stays in the JVM.
 """
@@ -115,15 +116,19 @@ def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) ->
     edge = lambda name: shared.where(F.col(name).isNotNull()).select("host", name, F.lit(True).alias(f"{name}_shared")).distinct()
 
     # A document is known by a line of its own, or else by the least common of its shared lines.
-    own = F.col("n_texts").isNull() & F.col("first_shared").isNull() & F.col("last_shared").isNull()
-    is_shared = F.col("n_texts").isNotNull()
+    is_shared, is_like_shared = F.col("n_texts").isNotNull(), F.col("first_shared").isNotNull() | F.col("last_shared").isNotNull()
+    like = F.struct("h", F.when(F.col("first_shared"), F.col("first")).alias("first"), F.when(F.col("last_shared"), F.col("last")).alias("last"))
+    # A line like a shared one is no edit of it if the document has a shared line with this beginning or end besides.
+    beside = lambda name: lambda line: line[name].isNull() | F.array_contains(f"shared_{name}", line[name])
+    extra = F.filter("like_shared", lambda line: beside("first")(line) & beside("last")(line))
     documents = cut_lineage(
         carried.join(shared.select("host", "h", "n_texts"), ["host", "h"], "left")
         .join(edge("first"), ["host", "first"], "left").join(edge("last"), ["host", "last"], "left")
         .groupBy("host", "text_key").agg(
-            F.min(F.when(own, F.col("h"))).alias("own"), F.min(F.when(is_shared, F.struct("n_texts", "h"))).alias("rarest"),
-            F.collect_set(F.when(is_shared, F.col("h"))).alias("shared"))
-        .select("host", F.coalesce("own", "rarest.h", "text_key").alias("document"), "shared"))
+            F.min(F.when(~is_shared & ~is_like_shared, F.col("h"))).alias("own"), F.min(F.when(is_shared, F.struct("n_texts", "h"))).alias("rarest"),
+            F.collect_set(F.when(is_shared, F.col("h"))).alias("shared"), F.collect_set(F.when(~is_shared & is_like_shared, like)).alias("like_shared"),
+            *[F.collect_set(F.when(is_shared, F.col(name))).alias(f"shared_{name}") for name in ("first", "last")])
+        .select("host", F.coalesce("own", F.array_min(F.transform(extra, lambda line: line["h"])), "rarest.h", "text_key").alias("document"), "shared"))
     in_host = (documents.groupBy("host", "document").agg(F.lit(1).alias("one"))
                .groupBy("host").agg(F.count("*").alias("n_in_host")))
     return (documents.select("host", "document", F.explode("shared").alias("h"))

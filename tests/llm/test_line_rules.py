@@ -59,6 +59,12 @@ def test_pages_that_are_mostly_one_banner_count_one_by_one(spark):
     assert _kept(spark, rows) == {i: (False, 1) if i < 100 else (True, 0) for i, _ in rows}
 
 
+def test_an_own_line_that_resembles_a_banner_line_tells_pages_apart(spark):
+    banner = "\n".join([" ".join(f"b{k}w{j}" for j in range(20)) for k in range(4)] + ["read more about our many offers"])
+    rows = [(i, f"{banner}\nread more about topic {i}") for i in range(200)] + [(i, _body(i)) for i in range(200, 300)]
+    assert _kept(spark, rows) == {i: (False, 5) if i < 200 else (True, 0) for i, _ in rows}
+
+
 def test_edited_copies_of_one_document_are_not_boilerplate(spark):
     def edited(i):  # one word in each of two lines differs from copy to copy
         lines = [[f"l{k}w{j}" for j in range(9)] for k in range(10)]
