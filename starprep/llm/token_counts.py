@@ -26,15 +26,33 @@ SPACE = "▁"
 #: A word with all spaces before it.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 UNKNOWN_PENALTY = 10.0
+#: Added to the ranks of pieces without probabilities, as the commonest pieces differ less than their ranks.
+RANK_SHIFT = 10
+
+
+def rank_scores(ranked: list[str]) -> dict[str, float]:
+    """Log probabilities of pieces that are only ranked: the share of the piece in place ``r`` falls as ``1 / (r + RANK_SHIFT)``.
+
+    Word frequencies follow such a law in any large text, so nothing has to be fitted.
+    """
+    weights = [1 / (rank + RANK_SHIFT) for rank in range(1, len(ranked) + 1)]
+    total = math.log(sum(weights))
+    return {piece: math.log(weight) - total for piece, weight in zip(ranked, weights)}
 
 
 def read_pieces(path: str) -> dict[str, float]:
-    """Piece -> score of a sentencepiece vocabulary file, without control, unknown and byte pieces."""
+    """Piece -> log probability of a sentencepiece vocabulary file, without control, unknown and byte pieces.
+
+    A byte-pair vocabulary holds merge ranks, which are whole numbers, in place of log probabilities: see :func:`rank_scores`.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    pieces = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    if all(score.is_integer() for score in pieces.values()):
+        return rank_scores(sorted(pieces, key=pieces.get, reverse=True))
+    return pieces
 
 
 class PieceCounter:

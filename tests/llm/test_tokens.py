@@ -31,6 +31,15 @@ def test_counts_equal_the_library(spark, vocabulary):
     assert count_tokens(table(spark, []), vocabulary).collect() == []
 
 
+def test_totals_are_near_those_of_the_vocabularys_own_encoder(spark, vocabulary, small_dir):
+    import sentencepiece
+
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    total = count_tokens(docs, vocabulary).agg({"n_tokens": "sum"}).first()[0]
+    own = sum(map(len, sentencepiece.SentencePieceProcessor(model_file=vocabulary).encode([r.text or "" for r in docs.select("text").collect()])))
+    assert abs(total - own) <= 0.02 * own  # the encoder merges pairs by rank and doesn't look for the best pieces
+
+
 def test_ties_go_to_the_longest_last_piece():
     pieces = {SPACE: -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "aba": -2.0, "ba": -1.0, SPACE + "a": -2.0}
     expected, counter = _library(pieces), PieceCounter(pieces)
