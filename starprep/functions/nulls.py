@@ -108,8 +108,10 @@ def filled_type(column_type: T.DataType, value, value_type: T.DataType | None =
         ):
             raise TypeError(f"cannot fill a {column_type.simpleString()} column with text")
         return T.StringType()
-    if isinstance(column_type, T.StringType) and _is_numeric(value_type):
+    if isinstance(column_type, T.StringType) and (_is_numeric(value_type) or isinstance(value_type, (T.DateType, T.TimestampType))):
         return T.StringType()
+    if isinstance(column_type, T.DateType) and isinstance(value_type, T.TimestampType):
+        return T.TimestampType()
     if isinstance(column_type, (T.TimestampType, T.TimestampNTZType)) and isinstance(
         value_type, (T.DateType, T.TimestampType)
     ):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from starprep.plans import cards, dimensions, facts, journeys, loads, quality, reports, transforms
+from starprep.plans import cards, dimensions, facts, journeys, loads, marts, quality, reports, transforms
 from tests.oracle import assert_same
 
 JOBS = {
@@ -44,6 +44,8 @@ JOBS = {
     "load_inferred_cards": (cards.run_load_inferred_cards, cards.LOAD_INFERRED_CARDS_SQL),
     "load_fact_card_month": (cards.run_load_fact_card_month, cards.LOAD_FACT_CARD_MONTH_SQL),
     "erase_card_holders": (cards.run_erase_card_holders, cards.ERASE_CARD_HOLDERS_SQL),
+    "load_mart_line_day": (marts.run_load_mart_line_day, marts.LOAD_MART_LINE_DAY_SQL),
+    "publish_rider_statistics": (marts.run_publish_rider_statistics, marts.PUBLISH_RIDER_STATISTICS_SQL),
     "duplicate_delivery_report": (quality.run_duplicate_delivery_report, quality.DUPLICATE_DELIVERY_REPORT_SQL),
     "stop_register_conflicts": (quality.run_stop_register_conflicts, quality.STOP_REGISTER_CONFLICTS_SQL),
     "quarantine_invalid_taps": (quality.run_quarantine_invalid_taps, quality.QUARANTINE_INVALID_TAPS_SQL),

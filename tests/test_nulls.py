@@ -31,6 +31,9 @@ def table(spark, request):
         ("s", 0, "string", ["", "0"]),
         ("i", "N/A", "string", ["1", "N/A"]),
         ("day", "N/A", "string", ["2020-01-01", "N/A"]),
+        ("s", dt.date(1900, 1, 1), "string", ["", "1900-01-01"]),
+        ("s", dt.datetime(1900, 1, 1, 5), "string", ["", "1900-01-01 05:00:00"]),
+        ("day", dt.datetime(1900, 1, 1, 5), "timestamp", [dt.datetime(2020, 1, 1), dt.datetime(1900, 1, 1, 5)]),
     ],
 )
 def test_fill_types_and_values(table, col, value, type_, expected):
