@@ -202,10 +202,15 @@ def train_labeller(texts: list[str], n_layouts: int = 600, passes: int = 12, see
 
 
 def sample_texts(pages: DataFrame, html_col: str, n_pages: int) -> list[str]:
-    """Block texts of ``n_pages`` pages, the same ones for the same table."""
-    rows = (pages.select(F.col(html_col).cast("string").alias("html")).where("length(html) BETWEEN 1 AND 100000")
-            .orderBy(F.xxhash64("html"), "html").limit(n_pages).collect())
-    return [text for row in rows for _, text in blocks(row.html)]
+    """Block texts of ``n_pages`` different pages of up to 100,000 characters, the same ones for the same table.
+
+    The pages with the smallest hashes are taken.  The hashes are found first, so that only these pages travel.
+    """
+    hashed = (pages.select(F.col(html_col).cast("string").alias("html")).where("length(html) BETWEEN 1 AND 100000")
+              .withColumn("hash", F.xxhash64("html")))
+    chosen = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(n_pages).collect()]
+    rows = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).collect()
+    return [text for row in sorted(rows, key=lambda row: row.hash) for _, text in blocks(row.html)]
 
 
 def extract_main_text(

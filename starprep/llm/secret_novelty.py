@@ -14,7 +14,10 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +83,13 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _holder(spans: list[tuple[int, int, str]]) -> Callable[[int, int], bool]:
+    """Whether one of ``spans`` holds a given stretch whole, found by bisection."""
+    starts = sorted(start for start, _, _ in spans)
+    furthest = list(accumulate((end for _, end, _ in sorted(spans)), max))
+    return lambda start, stop: (i := bisect_right(starts, start)) > 0 and furthest[i - 1] >= stop
+
+
 def novel_spans(text: str, taken: list[tuple[int, int, str]], min_length: int, min_novelty: float, reach: int, window: int) -> list[tuple[int, int, str]]:
     """Incompressible strings at most ``reach`` characters behind a sensitive word and not within ``taken``, and lines that continue either."""
     def is_novel(start: int, stop: int) -> bool:
@@ -89,7 +99,7 @@ def novel_spans(text: str, taken: list[tuple[int, int, str]], min_length: int, m
     if len(lower) != len(text):  # a few letters grow in lower case; places must stay those of the text
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     near = sorted({m.end() for w in SENSITIVE if w in lower for m in re.finditer(re.escape(w), lower)})
-    found, done = [], 0
+    found, done, is_taken = [], 0, _holder(taken)
     for end in near:
         for m in CANDIDATE.finditer(text, max(done, end), min(len(text), max(done, end) + reach)):
             start, stop = m.start(), CANDIDATE.match(text, m.start()).end()
@@ -98,16 +108,17 @@ def novel_spans(text: str, taken: list[tuple[int, int, str]], min_length: int, m
             if start < done or len(word) < min_length or not (re.search("[0-9]", word) and re.search("[A-Za-z]", word)):
                 continue
             done = stop
-            if any(a <= start and stop <= b for a, b, _ in taken):
+            if is_taken(start, stop):
                 continue
             if is_novel(start, stop):
                 found.append((start, stop, "novel"))
     spans, followed = taken + found, set()
+    is_known = _holder(spans)
     for _, stop, _ in spans:
         while m := NEXT_LINE.match(text, stop):
             start, stop = m.span(1)
             ends = m[1].endswith("=") or KEY_END.match(text, stop)
-            if start in followed or any(a <= start and stop <= b for a, b, _ in spans) or not (ends or len(m[1]) >= min_length and is_novel(start, stop)):
+            if start in followed or is_known(start, stop) or not (ends or len(m[1]) >= min_length and is_novel(start, stop)):
                 break
             followed.add(start)
             found.append((start, stop, "novel"))
@@ -125,7 +136,8 @@ def find_secrets(
     characters before it, and ``min_novelty`` of the compressed bytes of random text against
     ``window`` characters on either side.  Lines that continue a secret are secrets too.
 
-    NULL and empty texts have no spans, repeated rows give repeated results, an empty table an
+    NULL and empty texts have no spans, and very long texts are searched whole.  Matches of different
+    kinds at one place are all listed, in the order of ``KINDS``.  Repeated rows give repeated results, an empty table an
     empty one, and other columns of ``docs`` are ignored.
     """
     def scan(batch):
