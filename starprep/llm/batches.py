@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -35,3 +38,17 @@ def map_batches(df: DataFrame, rows_of: Callable[[dict[str, list]], Iterator[tup
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return df.mapInArrow(run, schema)
+
+
+def word_weights(texts: DataFrame, vocabulary: Set[bytes]) -> dict[bytes, float]:
+    """Inverse document frequency of each vocabulary word over all rows of ``texts``; one number per word reaches the driver."""
+    def count(batch):
+        seen: Counter = Counter()
+        for text in batch["text"]:
+            seen[b""] += 1
+            seen.update(vocabulary & set(plain_words(text)))
+        return list(seen.items())
+
+    counts = {bytes(r.word): r.n for r in map_batches(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    total = counts.pop(b"", 0)
+    return {word: math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}

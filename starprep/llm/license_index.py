@@ -1,21 +1,21 @@
 """License scans: a positional index of licence notices, entered by their rarest words.
 
 The index lists, for every word of the notice templates, the templates and positions it
-stands at.  For each template whose key phrases a file holds, the file is looked up by these
-phrases and by those words of the template that are rarest in the whole corpus.  Words that belong to one notice agree on where that notice would start
-in the file, so postings are intersected by relative position.  A placed template counts
-only if its mandatory key phrases stand there too.
+stands at.  A file is looked up by those words of each template that are rarest in the whole
+corpus.  Each occurrence of such a word says where the notice would start in the file, and a
+notice is placed only where several different rare words say the same: their postings are
+intersected by relative position.  A placed template counts only if its mandatory key phrases
+stand there too.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.llm.batches import map_batches, plain_words
+from starprep.llm.batches import map_batches, plain_words, word_weights
 
 #: Phrases that name a licence by themselves: phrase and label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -41,6 +41,9 @@ TEMPLATES = [
     ("all-rights-reserved", "All rights reserved", ["all rights reserved"]),
 ]
 
+#: Different rare words that have to agree on the start of a notice (all words of a shorter template).
+AGREEING = 3
+
 
 def _starts(words: list[bytes], phrase: list[bytes], first: int = 0, end: int | None = None) -> list[int]:
     """Places at which ``phrase`` stands in ``words``."""
@@ -69,40 +72,33 @@ class NoticeIndex:
         self.vocabulary = frozenset(self.postings)
         self.key_words = [frozenset(w for key in keys for w in key) for keys in self.keys]
 
+    def _starts_of(self, t: int, words: list[bytes], rare: list[bytes]) -> list[int]:
+        """Starts of template ``t`` in ``words`` on which enough different ``rare`` words agree."""
+        said_by: dict[int, set[bytes]] = defaultdict(set)
+        for word in rare:
+            places = [place for o, place in self.postings[word] if o == t]
+            for at in _starts(words, [word]):
+                for place in places:
+                    said_by[at - place].add(word)
+        needed = min(AGREEING, len(set(self.texts[t])))
+        return [start for start, said in said_by.items() if len(said) >= needed]
+
     def place(self, words: list[bytes], idf: dict[bytes, float], n_rare: int, slack: int) -> dict[str, float]:
-        """Label -> share of its template's words found near their places, for templates with their key phrases."""
+        """Label -> share of its template's words found near their places, for templates placed with their key phrases."""
         present = self.vocabulary.intersection(words)
-        votes: set[tuple[int, int]] = set()
-        for t, key_words in enumerate(self.key_words):
-            if not key_words <= present or not all(_starts(words, key) for key in self.keys[t]):
-                continue
-            rare = sorted(present.intersection(self.texts[t]), key=lambda w: (-idf.get(w, 0.0), w))[:n_rare]
-            votes |= {(t, at - place) for word in rare for at in _starts(words, [word]) for o, place in self.postings[word] if o == t}
-            votes |= {(t, at - place) for key in self.keys[t] for at in _starts(words, key) for place in _starts(self.texts[t], key)}
         found: dict[str, float] = {}
-        for t, start in votes:
-            text = self.texts[t]
-            lo, hi = max(0, start - slack), min(len(words), start + len(text) + slack)
-            if all(_starts(words, key, lo, hi) for key in self.keys[t]):
-                share = sum(w in words[max(0, start + i - slack):max(0, start + i + slack + 1)] for i, w in enumerate(text)) / len(text)
-                found[self.labels[t]] = max(found.get(self.labels[t], 0.0), share)
+        for t, text in enumerate(self.texts):
+            if not self.key_words[t] <= present or not all(_starts(words, key) for key in self.keys[t]):
+                continue
+            rare = sorted(present.intersection(text), key=lambda w: (-idf.get(w, 0.0), w))[:n_rare]
+            for start in self._starts_of(t, words, rare):
+                lo, hi = max(0, start - slack), min(len(words), start + len(text) + slack)
+                if all(_starts(words, key, lo, hi) for key in self.keys[t]):
+                    share = sum(w in words[max(0, start + i - slack):max(0, start + i + slack + 1)] for i, w in enumerate(text)) / len(text)
+                    found[self.labels[t]] = max(found.get(self.labels[t], 0.0), share)
         return found
 
 
-def licence_word_weights(texts: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, float]:
-    """Inverse document frequency over all rows of ``texts``; at most one number per vocabulary word reaches the driver."""
-    def count(batch):
-        seen: Counter = Counter()
-        for text in batch["text"]:
-            seen[b""] += 1
-            seen.update(vocabulary.intersection(plain_words(text)))
-        return list(seen.items())
-
-    counts = {bytes(r.word): r.n for r in map_batches(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    total = counts.pop(b"", 0)
-    return {word: math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}
-
-
 def scan_licenses(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     templates: list[tuple[str, str, list[str]]] = TEMPLATES, n_rare: int = 8, min_score: float = 0.6, slack: int = 6,
@@ -111,14 +107,16 @@ def scan_licenses(
 
     ``phrase_places`` lists (start word, label) of every licence phrase, ``notices`` (label, score) of
     the templates placed with at least ``min_score`` of their words.  Each template is looked up by
-    its key phrases and its ``n_rare`` rarest words in the file; words and key phrases may be ``slack`` words off.
+    its ``n_rare`` rarest words in the file, of which three have to agree on its start; other words and
+    the key phrases may be ``slack`` words off.  Of words equally rare, the first by alphabet are taken.
+    Texts are searched whole, however long.
 
     NULL and empty texts have no words and no licence.  Repeated rows give repeated results, an
     empty table an empty one, and other columns of ``docs`` are ignored.
     """
     index = NoticeIndex(templates)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    idf = licence_word_weights(texts.select("text"), index.vocabulary)
+    idf = word_weights(texts.select("text"), index.vocabulary)
     phrases = [(plain_words(p), label) for p, label in PHRASES.items()]
 
     def scan(batch):
