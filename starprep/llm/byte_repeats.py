@@ -17,8 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.llm.exchange import by_document, checksum, deal, home, join_arrays, meet, n_parts, pack, read, send, texts_with
-from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, messages, shared_anchors, sliding_anchors
+from starprep.llm.exchange import checksum, deal, home, join_arrays, meet, n_parts, pack, read, send, texts_with
+from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, messages, open_anchors, shared_anchors, sliding_anchors
 
 #: Bytes of an anchor.
 GRAM = 20
@@ -124,10 +124,6 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         place = sliding_anchors(hashes, width)
         return remix(hashes[place]), place.astype("u4")
 
-    def open_anchors(loads):
-        of = by_document(*join_arrays(loads, "i8", "u4"))
-        return lambda doc_id, text: of(doc_id)
-
     def flush(seen, known):
         if known:
             doc, check, start, end = (np.array(x, t) for x, t in zip(zip(*known), ("i8", "u4", "u4", "u4")))

@@ -67,11 +67,20 @@ def keep_smallest(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.nda
     return order, sorted_doc == sorted_doc[first][group], (sorted_doc[last] > sorted_doc[first])[group]
 
 
-def shared_anchors(docs: DataFrame, anchors_of: Callable[[bytes], tuple[np.ndarray, np.ndarray]], n: int) -> DataFrame:
+def open_anchors(loads: list[list]) -> Callable[[int, bytes], list[np.ndarray] | None]:
+    """Lookup of a document's shared anchors, from the messages of :func:`shared_anchors`."""
+    of = by_document(*join_arrays(loads, "i8", "u4"))
+    return lambda doc_id, text: of(doc_id)
+
+
+def shared_anchors(docs: DataFrame, anchors_of: Callable[..., tuple[np.ndarray, np.ndarray]], n: int, earlier: DataFrame | None = None) -> DataFrame:
     """Messages to the homes of documents: (doc, place) of the anchors that other documents have as well.
 
-    ``anchors_of`` gives the hashes and places of a text's anchors.
+    ``anchors_of`` gives the hashes and places of a text's anchors.  With ``earlier``, the result for shorter anchors, only
+    documents that have some are looked at, and ``anchors_of`` also gets their places.
     """
+    first_level = earlier is None
+
     def flush(found: list) -> Iterator[tuple]:
         key, doc, place = join_arrays(found, "u8", "i8", "u4")
         order, smallest, several = keep_smallest((key,), doc)
@@ -81,18 +90,20 @@ def shared_anchors(docs: DataFrame, anchors_of: Callable[[bytes], tuple[np.ndarr
         bucket = (key[sent] >> np.uint64(48)).astype("i8") % n
         yield from deal(bucket, TO_BUCKET, key[sent] & np.uint64((1 << 48) - 1), doc[sent], place[sent])
 
+    def rows_of(batches):
+        if first_level:
+            return ((i, text) for batch in batches for i, text in zip(batch["doc_id"], batch["text"]) if i is not None and text)
+        return ((i, text, news[0]) for i, text, news in texts_with(batches, open_anchors) if news is not None)
+
     def sample(batches):
         found, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if doc_id is None or not text:
-                    continue
-                key, place = anchors_of(text)
-                found.append((key, np.full(len(key), doc_id, "i8"), place))
-                size += len(key)
-                if size > MAX_ENTRIES:
-                    yield from flush(found)
-                    found, size = [], 0
+        for doc_id, text, *places in rows_of(batches):
+            key, place = anchors_of(text, *places)
+            found.append((key, np.full(len(key), doc_id, "i8"), place))
+            size += len(key)
+            if size > MAX_ENTRIES:
+                yield from flush(found)
+                found, size = [], 0
         if size:
             yield from flush(found)
 
@@ -108,7 +119,7 @@ def shared_anchors(docs: DataFrame, anchors_of: Callable[[bytes], tuple[np.ndarr
         known = order[several]
         yield from deal(home(doc[known], n), TO_HOME, doc[known], place[known])
 
-    texts = docs.selectExpr("doc_id", "cast(text as binary) text")
+    texts = docs.selectExpr("doc_id", "cast(text as binary) text") if first_level else meet(docs, earlier, n)
     return send(send(texts, sample, n), compare, n)
 
 

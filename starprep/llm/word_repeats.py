@@ -1,9 +1,9 @@
 """Substring deduplication by level-wise doubling of word windows.
 
-A window can only be repeated if its halves are.  The first level looks at windows of half
-the length and keeps those that stand in several documents.  Survivors alone are extended
-to twice their length and compared again, until the wanted length is reached or none is
-left.  Of the first level a sample is enough: one anchor in every window of full length
+A window can only be repeated if its parts are.  The first level looks at windows of a few
+words and keeps those that stand in several documents.  Only where these survive, windows of
+twice their length are looked at, and so on until the wanted length is reached or nothing is
+left.  Below the last level a sample is enough: one anchor in every window of full length
 (see :mod:`starprep.llm.repeats`).
 """
 
@@ -13,24 +13,61 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.llm.exchange import by_document, checksum, deal, home, join_arrays, meet, n_parts, read, send, texts_with
-from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, keep_smallest, messages, shared_anchors, sliding_anchors
+from starprep.llm.exchange import checksum, deal, home, join_arrays, meet, n_parts, read, send, texts_with
+from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, keep_smallest, messages, open_anchors, shared_anchors, sliding_anchors
 from starprep.llm.windows import Words
+from starprep.session import cut_lineage
+
+
+#: The first level has at most this many words; much shorter windows are repeated by chance.
+FIRST_LEVEL = 7
+
+
+def levels(length: int) -> list[int]:
+    """Window lengths from the first level to ``length``, each at most twice the one before."""
+    found = [(length + 1) // 2, length]
+    while found[0] > FIRST_LEVEL:
+        found.insert(0, (found[0] + 1) // 2)
+    return found
+
+
+def windows_near(anchor: np.ndarray, size: int, length: int, n_words: int) -> np.ndarray:
+    """Whether each window of ``length`` words, by its first word, holds one of the anchors of ``size`` words."""
+    near = np.zeros(n_words + 1, "i8")
+    np.add.at(near, np.maximum(anchor.astype("i8") - (length - size), 0), 1)
+    np.add.at(near, np.minimum(anchor.astype("i8") + 1, n_words), -1)
+    return np.cumsum(near)[:max(0, n_words - length + 1)] > 0
+
+
+def surviving_anchors(docs: DataFrame, length: int, n: int) -> tuple[DataFrame, int]:
+    """Messages (doc, place) for the anchors of the last level below ``length`` that survive, and their size in words."""
+    sizes = levels(length)[:-1]
+
+    def anchors_of_size(size, before):
+        def anchors_of(text, *places):
+            words = Words(text)
+            hashes = words.hashes(size)
+            place = sliding_anchors(hashes, length - size + 1)
+            if places:
+                open_starts = np.append(0, np.cumsum(windows_near(places[0], before, length, len(words))))
+                first, last = np.maximum(place - (length - size), 0), np.minimum(place, len(open_starts) - 2)
+                place = place[open_starts[last + 1] > open_starts[first]]
+            return hashes[place] * np.uint64(0xC2B2AE3D27D4EB4F), place.astype("u4")
+        return anchors_of
+
+    found = shared_anchors(docs, anchors_of_size(sizes[0], 0), n)
+    for before, size in zip(sizes, sizes[1:]):
+        found = cut_lineage(found)
+        if found.isEmpty():
+            return found, before
+        found = shared_anchors(docs, anchors_of_size(size, before), n, found)
+    return found, sizes[-1]
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Messages (doc, checksum, start, end), in words, for windows that start in a smaller document too."""
     n = n_parts(docs)
-    half = (length + 1) // 2
-
-    def anchors_of(text):
-        hashes = Words(text).hashes(half)
-        place = sliding_anchors(hashes, length - half + 1)
-        return hashes[place] * np.uint64(0xC2B2AE3D27D4EB4F), place.astype("u4")
-
-    def open_anchors(loads):
-        of = by_document(*join_arrays(loads, "i8", "u4"))
-        return lambda doc_id, text: of(doc_id)
+    anchors, half = surviving_anchors(docs, length, n)
 
     def flush(found):
         key, half_key, doc, check, place = join_arrays(found, "u8", "u8", "i8", "u4", "u4")
@@ -45,12 +82,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             if news is None:
                 continue
             words = Words(text)
-            near = np.zeros(len(words) + 1, "i8")
-            anchor = news[0].astype("i8")
-            np.add.at(near, np.maximum(anchor - (length - half), 0), 1)
-            np.add.at(near, np.minimum(anchor + 1, len(words)), -1)
             hashes = words.hashes(length)
-            place = np.flatnonzero(np.cumsum(near)[:len(hashes)] > 0)
+            place = np.flatnonzero(windows_near(news[0], half, length, len(words)))
             found.append((hashes[place], words.hashes(half)[place] & np.uint64(0xFFFFFFFF), np.full(len(place), doc_id, "i8"), np.full(len(place), checksum(text), "u4"), place.astype("u4")))
             size += len(place)
             if size > MAX_ENTRIES:
@@ -71,8 +104,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         removed = order[~smallest]
         yield from _runs(doc[removed], check[removed], place[removed], length, n)
 
-    anchored = meet(docs, shared_anchors(docs, anchors_of, n), n)
-    return send(send(anchored, extend, n), compare, n)
+    return send(send(meet(docs, anchors, n), extend, n), compare, n)
 
 
 def _runs(doc: np.ndarray, check: np.ndarray, place: np.ndarray, length: int, n: int):

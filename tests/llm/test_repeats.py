@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starprep.llm.byte_repeats import remove_repeated_bytes, shared_prefixes
-from starprep.llm.word_repeats import remove_repeated_words
+from starprep.llm.word_repeats import levels, remove_repeated_words
 from tests.llm.rows import made_up_texts, table, words_of
 
 
@@ -36,7 +36,7 @@ def test_bytes_match_brute_force(spark, seed):
         assert bytes(row.kept) == bytes(u for u, m in zip(units, marked) if not m)
 
 
-@pytest.mark.parametrize("seed, length", [(1, 13), (2, 4)])
+@pytest.mark.parametrize("seed, length", [(1, 13), (2, 4), (3, 31), (1, 2000)])
 def test_word_windows_match_brute_force(spark, seed, length):
     rows = made_up_texts(seed)
     want = _expected(rows, words_of, length)
@@ -77,3 +77,8 @@ def test_refined_buckets_equal_sorted_suffixes():
         for p, b in zip(place.tolist(), bucket.tolist()):
             got.setdefault(b, []).append(p)
         assert sorted(got.values()) == sorted(g for g in groups.values() if len(g) > 1)
+
+
+def test_levels_double_up_to_the_wanted_length():
+    assert (levels(13), levels(4), levels(50)) == ([7, 13], [2, 4], [7, 13, 25, 50])
+    assert all(b <= 2 * a for n in range(2, 300) for a, b in zip(levels(n), levels(n)[1:]))
