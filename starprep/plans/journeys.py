@@ -43,6 +43,13 @@ def fact_journey(taps: DataFrame, dims: TapDimensions) -> DataFrame:
     )
 
 
+def with_operator(rows: DataFrame, trips: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``operator_code``: the operator of the row's trip, else of its line, else "N/D"."""
+    served = lookup(rows, F.col("trip_id"), trips, "trip_id", {"trip_operator": "operator_code"})
+    served = lookup(served, F.trim("line_code"), lines, "line_code", {"line_operator": "operator_code"})
+    return served.withColumn("operator_code", F.coalesce("trip_operator", "line_operator", F.lit(NOT_DEFINED))).drop("trip_operator", "line_operator")
+
+
 def operator_revenue(taps: DataFrame, trips: DataFrame, lines: DataFrame, fare_products: DataFrame) -> DataFrame:
     """Fare revenue of each operator and Oslo month; missing fares come from the price list.
 
@@ -58,12 +65,11 @@ def operator_revenue(taps: DataFrame, trips: DataFrame, lines: DataFrame, fare_p
         .withColumn("sale", F.struct("trip_id", "line_code", "product_code", "day"))
     )
     priced = with_price_period(sold, fare_products, F.col("day"), "sale").withColumn("price", F.col("__period.price"))
-    served = lookup(priced.drop("sale", "__period"), F.col("trip_id"), trips, "trip_id", {"trip_operator": "operator_code"})
-    served = lookup(served, F.col("line_code"), lines, "line_code", {"line_operator": "operator_code"})
+    served = with_operator(priced.drop("sale", "__period"), trips, lines)
     listed = F.col("price").isNotNull()
     return served.groupBy(
         temporal.or_missing(F.date_format("day", "yyyyMM").cast("int")).alias("month_key"),
-        F.coalesce("trip_operator", "line_operator", F.lit(NOT_DEFINED)).alias("operator_code"),
+        "operator_code",
     ).agg(
         F.sum("n").alias("n_check_ins"),
         F.sum(F.when(listed, F.col("n_open")).otherwise(0)).alias("n_filled"),
