@@ -142,11 +142,17 @@ def start_hourly_tap_counts(
     output_dir: str,
     checkpoint: str,
     lateness: str = "2 hours",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    more_to_come: bool = False,
 ) -> StreamingQuery:
-    """Start the watermarked hourly count stream appending closed hours to ``output_dir``."""
+    """Start the watermarked hourly count stream appending closed hours to ``output_dir``.
+
+    The watermark moves between micro-batches.  By default a micro-batch takes all files that have
+    arrived, so the files of one upload are never late for each other, however many there are.
+    With ``more_to_come`` no extra micro-batch closes hours at the end; the next upload's does.
+    """
     writer = (
         hourly_tap_counts(tap_stream(spark, landing_dir, max_files_per_trigger), lateness)
         .writeStream.outputMode("append")
@@ -154,4 +160,10 @@ def start_hourly_tap_counts(
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start()
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(not more_to_come).lower())
+    try:
+        return _trigger(writer, available_now, processing_time).start()
+    finally:
+        spark.conf.set(setting, before)

@@ -69,6 +69,16 @@ def test_watermark_drops_rows_later_than_the_allowance(spark, tmp_dir):
     assert all(n > 0 for n in got.values())
 
 
+def test_files_of_one_upload_are_one_micro_batch(spark, tmp_dir):
+    landing, out, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "out", "ckpt"))
+    for name, minutes in (("a", 600), ("b", 0), ("c", 300)):  # not in order of time
+        _land(spark, landing, name, [_tap(minutes, 1, minutes)])
+    stream = streams.start_hourly_tap_counts(spark, landing + "/*", out, ckpt)
+    stream.awaitTermination()
+    assert [p.numInputRows for p in stream.recentProgress if p.numInputRows] == [3]
+    assert sum(r.n_taps for r in spark.read.parquet(out).collect()) == 2  # the latest hour is still open
+
+
 def test_daily_counts_on_a_table_equal_the_stream(spark, tmp_dir):
     rows = [_tap(1, 1, 0), _tap(1, 2, 0), _tap(2, 1, 5)]
     df = spark.createDataFrame(rows, DECLARED_SCHEMAS["taps"])
