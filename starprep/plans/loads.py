@@ -27,6 +27,7 @@ from starprep.functions.nulls import MISSING, NOT_DEFINED
 from starprep.operators.contracts import schema_gate
 from starprep.operators.dedup import first_delivery
 from starprep.operators.keys import dense_key
+from starprep.operators.lookup import broadcast_if_small
 from starprep.plans import dimensions as dims
 from starprep.plans import facts
 from starprep.plans.extracts import Extracts
@@ -226,7 +227,8 @@ def rewrite_fact_tap_day(spark: SparkSession, source_dir: str, fact_dir: str, da
 
     Only taps with a delivery read on that Oslo day (a pushed-down time range)
     are de-duplicated, then the day's rows replace the folder of its date, also when no
-    row is left; all other date partitions are untouched.
+    row is left; all other date partitions are untouched.  The ids of one day's taps go to
+    every task, so that the taps of all other days are filtered where they are read.
     """
     ex = Extracts(spark, source_dir)
     day = _dt.datetime.strptime(str(date_key), "%Y%m%d")
@@ -235,8 +237,9 @@ def rewrite_fact_tap_day(spark: SparkSession, source_dir: str, fact_dir: str, da
     lo_utc = lo.replace(tzinfo=_dt.timezone.utc)
     hi_utc = hi.replace(tzinfo=_dt.timezone.utc)
     taps = ex.taps
-    candidates = taps.where((F.col("tapped_at") >= F.lit(lo_utc)) & (F.col("tapped_at") < F.lit(hi_utc))).select("tap_id").distinct()
-    deliveries = taps.join(candidates, "tap_id", "left_semi")
+    near = taps.where((F.col("tapped_at") >= F.lit(lo_utc)) & (F.col("tapped_at") < F.lit(hi_utc)))
+    candidates = cut_lineage(near.where(facts.local_day_key(F.col("tapped_at")) == date_key).select("tap_id").distinct())
+    deliveries = taps.join(broadcast_if_small(candidates), "tap_id", "left_semi")
     rows = facts.tap_fact_rows(first_delivery(deliveries, facts.TAP_COLUMNS), facts.TapDimensions.from_registers(ex.stops, ex.lines, ex.card_versions))
     replace_day(rows.where(F.col("date_key") == date_key), fact_dir, date_key)
     return facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact_dir).where(F.col("date_key") == date_key)

@@ -160,6 +160,23 @@ def test_increment_stopped_before_its_records_is_repeated_without_doubles(spark,
     assert loads.incremental_fact_tap_load(spark, source, fact, state, [None]).count() == 2
 
 
+def test_rewriting_a_day_does_not_shuffle_the_taps_of_other_days(spark, small_dir, tmp_dir, monkeypatch, capsys):
+    source = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 4, 10), _tap(2, 8, 3, 11), _tap(3, 7, 5, 10), _tap(3, 8, 4, 11)])
+    written = []
+    monkeypatch.setattr(loads, "replace_day", lambda rows, fact_dir, date_key: written.append(rows))
+    monkeypatch.setattr(facts, "read_fact", lambda spark, schema, path: written[0])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        loads.rewrite_fact_tap_day(spark, source, f"{tmp_dir}/fact", 20240504)
+        written[0].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+    assert [r.tap_id for r in written[0].collect()] == [2]  # the first delivery of tap 3 was read on another day
+
+
 def test_days_without_taps_are_emptied(spark, small_dir, tmp_dir):
     old = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 4, 10)])
     new = _land(spark, f"{tmp_dir}/b", small_dir, [_tap(1, 7, 3, 10)])
