@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starprep.functions import text
 from starprep.functions.nulls import NOT_DEFINED
+from starprep.operators.asof import asof_version
 from starprep.operators.dedup import first_delivery, keep_last
+from starprep.operators.sequence import next_in_group
 from starprep.plans.extracts import DECLARED_SCHEMAS
 from starprep.session import cut_lineage
 from starprep.sources.storage import read_folder_if_present, write_folder
@@ -41,41 +43,52 @@ def current_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
     return keep_last(log, ["tap_id"], ["batch_id"]).where("blocked_at IS NOT NULL").select(*ALERT_COLUMNS)
 
 
-def _touched_taps(stored: DataFrame, taps: DataFrame, versions: DataFrame) -> DataFrame:
-    """``tap_id`` of new taps and of stored taps that a new version may decide.
+def _touched_taps(stored: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
+    """``tap_id`` of the taps of this micro-batch and of earlier ones that a new version may decide; ids may repeat.
 
     The earliest new change limits the stored days that are read.
     """
+    new = F.col("arrived_in").eqNullSafe(F.lit(batch_id))
     changes = versions.where("card_no IS NOT NULL").groupBy("card_no").agg(F.min("changed_at").alias("since"))
+    arrived = stored.where(new).select("tap_id")
     earliest = changes.agg(F.to_date(F.min("since"))).first()[0]
     if earliest is None:
-        return taps.select("tap_id").distinct()
-    later = stored.where(F.col("day") >= F.lit(earliest)).join(changes, "card_no").where("tapped_at >= since")
-    return taps.select("tap_id").unionByName(later.select("tap_id")).distinct()
+        return arrived
+    later = stored.where(~new & (F.col("day") >= F.lit(earliest))).join(changes, "card_no").where("tapped_at >= since")
+    return arrived.unionByName(later.select("tap_id"))
+
+
+def blocked_spells(versions: DataFrame) -> DataFrame:
+    """``card_no, blocked_at, blocked_until``: the time from each version that blocks a card to the card's next version."""
+    known = versions.where("card_no IS NOT NULL AND changed_at IS NOT NULL")
+    states = known.groupBy("card_no", F.col("changed_at").alias("blocked_at")).agg(F.max("card_status").alias("card_status"))
+    return next_in_group(states, ["card_no"], ["blocked_at"], ["blocked_at"]).where("card_status = 'blocked'").select(
+        "card_no", "blocked_at", F.col("next_blocked_at").alias("blocked_until"))
 
 
 def decide(taps: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per tap id with ``blocked_at``: since when its card was blocked at that moment, or NULL."""
     first = first_delivery(taps, ["received_at", "upload_batch", "card_no", "stop_code", "tapped_at"])
-    valid = first.join(versions, "card_no").where("changed_at <= tapped_at")
-    deciding = valid.groupBy("tap_id").agg(F.max(F.struct("changed_at", "card_status")).alias("version"))
-    return first.join(deciding, "tap_id", "left").select(
+    spells = cut_lineage(blocked_spells(versions))
+    return asof_version(first, "card_no", "tapped_at", spells, "card_no", "blocked_at", "blocked_until").select(
         "tap_id", "card_no", F.coalesce(text.code(F.col("stop_code")), F.lit(NOT_DEFINED)).alias("stop_code"), "tapped_at",
-        F.when(F.col("version.card_status") == "blocked", F.col("version.changed_at")).alias("blocked_at"))
+        F.col("v_blocked_at").alias("blocked_at"))
 
 
 def update_alerts(taps: DataFrame, versions: DataFrame, store_dir: str, batch_id: int) -> None:
     """Store newly arrived ``taps`` and ``versions`` and log the alerts that they change."""
     spark = taps.sparkSession
-    write_folder(taps.withColumn("day", F.to_date("tapped_at")), f"{store_dir}/taps", "append", partition_by=["day"])
-    write_folder(versions, f"{store_dir}/versions", "append")
-    stored = spark.read.schema(f"{TAP_FIELDS}, day DATE").parquet(f"{store_dir}/taps")
-    touched = cut_lineage(_touched_taps(stored, taps, versions))
+    arrived_in = F.lit(batch_id).cast("bigint")
+    write_folder(taps.withColumn("arrived_in", arrived_in).withColumn("day", F.to_date("tapped_at")), f"{store_dir}/taps", "append", partition_by=["day"])
+    write_folder(versions.withColumn("arrived_in", arrived_in), f"{store_dir}/versions", "append")
+    stored = spark.read.schema(f"{TAP_FIELDS}, arrived_in BIGINT, day DATE").parquet(f"{store_dir}/taps")
+    known = spark.read.schema(f"{VERSION_FIELDS}, arrived_in BIGINT").parquet(f"{store_dir}/versions")
+    touched = cut_lineage(_touched_taps(stored, known.where(F.col("arrived_in") == batch_id), batch_id))
     low, high = touched.agg(F.min("tap_id"), F.max("tap_id")).first()
     if low is None:
         return
     deliveries = stored.where(F.col("tap_id").between(low, high)).join(touched, "tap_id", "left_semi")
-    decided = decide(deliveries, spark.read.schema(VERSION_FIELDS).parquet(f"{store_dir}/versions"))
+    decided = decide(deliveries, known)
     row = F.struct(*ALERT_COLUMNS[1:])
     before = current_alerts(spark, store_dir).select("tap_id", row.alias("before"))
     differs = F.when(F.col("blocked_at").isNull(), F.col("before").isNotNull()).otherwise(~row.eqNullSafe(F.col("before")))
@@ -98,8 +111,7 @@ def start_blocked_card_alerts(
         return reader.parquet(folder).select(F.struct(*_names(fields)).alias(name))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = cut_lineage(batch)
-        part = lambda name: arrived.where(F.col(name).isNotNull()).select(f"{name}.*")
+        part = lambda name: batch.where(F.col(name).isNotNull()).select(f"{name}.*")
         update_alerts(part("taps"), part("card_versions"), store_dir, batch_id)
 
     both = arriving("taps", taps_dir, TAP_FIELDS).unionByName(arriving("card_versions", versions_dir, VERSION_FIELDS), allowMissingColumns=True)

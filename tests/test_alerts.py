@@ -6,6 +6,7 @@ import pytest
 
 from starprep.plans.extracts import DECLARED_SCHEMAS
 from starprep.streaming import alerts
+from tests.test_plans import plan
 
 T0 = dt.datetime(2024, 5, 1, 8, tzinfo=dt.timezone.utc)
 
@@ -45,3 +46,13 @@ def test_late_changes_raise_and_withdraw_alerts(spark, tmp_dir, files):
     stored = spark.read.parquet(f"{tmp_dir}/store/taps").drop("day"), spark.read.parquet(f"{tmp_dir}/store/versions")
     alerts.update_alerts(*stored, f"{tmp_dir}/store", 99)
     assert run() == {3: _at(5)} and spark.read.parquet(f"{tmp_dir}/store/log").count() == logged
+
+
+def test_a_decision_reads_the_taps_once_and_meets_one_version(spark, tmp_dir):
+    _taps(spark, tmp_dir, "1", *[(hour, 1, "A", hour, 20) for hour in range(9)], (3, 2, "B", 3, 19))
+    _versions(spark, tmp_dir, "1", ("A", "active", 0), ("A", "blocked", 2), ("A", "blocked", 5), ("A", "active", 7), ("A", "blocked", 8), ("A", "active", 8))
+    taps, versions = (spark.read.parquet(f"{tmp_dir}/{name}/1") for name in ("taps", "cards"))
+    decided = alerts.decide(taps, versions)
+    assert plan(decided).count("ReadSchema:") == 2  # the taps and the times of blocked cards
+    since = {r.tap_id: r.blocked_at and r.blocked_at.replace(tzinfo=dt.timezone.utc) for r in decided.collect()}
+    assert since == {0: None, 1: None, 2: _at(2), 3: None, 4: _at(2), 5: _at(5), 6: _at(5), 7: None, 8: _at(8)}
