@@ -7,22 +7,29 @@ serve the next step: 8, 16, 32 and then 50 bytes deep.  Suffixes alone in their
 sorted and drop out.  Suffixes that share a bucket at full depth start with the same string.
 
 The sorting is spread over tasks by content: equal strings have the same anchor (see
-:mod:`starprep.llm.repeats`), and suffixes of one anchor are sorted in one task.
+:mod:`starprep.llm.repeats`), and suffixes of one anchor are sorted in one task.  The strings
+of one anchor in one place form a *stretch* of text.  Equal stretches are told by their hashes,
+so that each is sorted once, for the smallest document that has it, and only where an anchor
+has differing stretches.  The other documents with an equal stretch lose all of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.llm.exchange import checksum, deal, home, join_arrays, meet, n_parts, pack, read, send, texts_with
-from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, messages, open_anchors, shared_anchors, sliding_anchors
+from starprep.llm.exchange import by_document, checksum, deal, home, join_arrays, meet, n_parts, pack, read, send, tell, texts_with
+from starprep.llm.repeats import MAX_ENTRIES, TO_BUCKET, TO_HOME, apply_runs, covered, keep_smallest, least_places, messages
 
 #: Bytes of an anchor.
 GRAM = 20
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+#: Bytes of text looked at together.
+GROUP = 1 << 18
 #: Suffixes sorted at a time.
 MAX_SUFFIXES = 2_000_000
 
@@ -98,72 +105,153 @@ def shared_prefixes(text: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.
     return place, bucket[place]
 
 
-def _snippets(text: bytes, anchors: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """(anchor key, start, end) of the stretches of windows that belong to one anchor, around the shared ``anchors``."""
-    found = []
-    start, end = covered(np.maximum(anchors.astype("i8") + GRAM - length, 0), np.minimum(anchors.astype("i8") + length, len(text)))
-    for lo, hi in zip(start.tolist(), end.tolist()):
-        hashes = gram_hashes(text[lo:hi])
-        width = length - GRAM + 1
-        if len(hashes) < width:
-            continue
-        low = np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1)
-        first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        last = np.append(first[1:], len(low)) - 1
-        found += zip(remix(low[first]).tolist(), (first + lo).tolist(), (last + lo + length).tolist())
+def stretch_hashes(text: bytes, start: np.ndarray, end: np.ndarray, longest: int) -> np.ndarray:
+    """A hash of the bytes from each ``start`` to its ``end``, which are 8 to ``longest`` bytes apart."""
+    words = np.ndarray((max(0, len(text) - 7),), "<u8", text, strides=(1,))
+    found = (end - start).astype("u8")
+    for step in range(0, longest, 8):
+        found ^= words[np.minimum(start + step, end - 8)]
+        found = (found ^ found >> np.uint64(32)) * _MIX[0]
+        found = (found ^ found >> np.uint64(29)) * _MIX[1]
     return found
 
 
+def laid_out(rows: Iterable[tuple]) -> Iterator[tuple[list[tuple], bytes, np.ndarray, np.ndarray]]:
+    """Groups of (doc, text, ...) rows, their texts with a byte between them, and where each starts and ends in there.
+
+    Documents are short, so working on one at a time would cost more than the work itself.
+    """
+    def group(held):
+        end = np.cumsum([len(row[1]) + 1 for row in held]) - 1
+        return held, b"\0".join([row[1] for row in held]), np.append(0, end[:-1] + 1), end
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[1])
+        if size > GROUP:
+            yield group(held)
+            held, size = [], 0
+    if held:
+        yield group(held)
+
+
+def stretches(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor's hash, start, end) of the stretches whose strings of ``length`` bytes have one anchor.
+
+    ``text`` holds documents, each from its ``first`` to its ``last`` byte, exclusive.  Text that repeats a few bytes over and
+    over has the same anchor all along; it is cut into stretches as long as others can be.
+    """
+    hashes, width = gram_hashes(text), length - GRAM + 1
+    count = np.maximum(last - first - length + 1, 0)
+    window = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    place = least_places(hashes, width)[window]
+    begin = np.flatnonzero(np.diff(place, prepend=-1))
+    key = hashes[place[begin]]
+    new = np.append(True, (key[1:] != key[:-1]) | (np.diff(window)[begin[1:] - 1] > 1))[:len(begin)]
+    key, begin = key[new], begin[new]
+    pieces = -(-np.diff(np.append(begin, len(window))) // width)
+    begin = np.repeat(begin - width * (np.cumsum(pieces) - pieces), pieces) + width * np.arange(pieces.sum())
+    return remix(np.repeat(key, pieces)), window[begin], window[np.append(begin[1:], len(window))[:len(begin)] - 1] + length
+
+
+def differing_stretches(docs: DataFrame, length: int, n: int) -> DataFrame:
+    """Messages to the homes of documents: (doc, mark, start, size, anchor, open) of stretches that other documents may have as well.
+
+    A smaller document has the same stretch, or it is ``open`` and its strings have to be sorted.  ``mark`` is a part of
+    the stretch's hash.
+    """
+    def to_home(rows, is_open, anchor, stretch, doc, start, size):
+        yield from deal(home(doc[rows], n), TO_HOME, doc[rows], (stretch[rows] >> np.uint64(32)).astype("u4"), start[rows], size[rows],
+                        anchor[rows] if is_open else np.zeros(len(rows), "u4"), np.full(len(rows), is_open))
+
+    def flush(found):
+        key, stretch, doc, start, size = join_arrays(found, "u8", "u8", "i8", "u4", "u4")
+        order, smallest, _ = keep_smallest((key, stretch), doc)
+        # Four bytes are enough to tell anchors apart: a chance match costs a second look, not a wrong result.
+        # Equal stretches then have to agree in six bytes more.
+        bucket, anchor = (key >> np.uint64(48)).astype("i8") % n, (key >> np.uint64(16)).astype("u4")
+        yield from to_home(order[~smallest], False, anchor, stretch, doc, start, size)
+        sent = order[smallest]
+        yield from deal(bucket[sent], TO_BUCKET, anchor[sent], stretch[sent] & ~np.uint64(0xFFFF), doc[sent], start[sent], size[sent])
+
+    def sample(batches):
+        found, total = [], 0
+        rows = ((i, text) for batch in batches for i, text in zip(batch["doc_id"], batch["text"]) if i is not None and text)
+        for held, text, first, last in laid_out(rows):
+            key, start, end = stretches(text, first, last, length)
+            owner = np.searchsorted(first, start, "right") - 1
+            doc = np.array([row[0] for row in held], "i8")[owner]
+            found.append((key, stretch_hashes(text, start, end, 2 * length - GRAM), doc, (start - first[owner]).astype("u4"), (end - start).astype("u4")))
+            total += len(key)
+            if total > MAX_ENTRIES:
+                yield from flush(found)
+                found, total = [], 0
+        if total:
+            yield from flush(found)
+
+    def compare(batches):
+        loads = []
+        for part, kind, load in messages(batches):
+            if kind == TO_HOME:
+                yield part, kind, load
+            else:
+                loads.append(read(load))
+        entries = join_arrays(loads, "u4", "u8", "i8", "u4", "u4")
+        del loads
+        anchor, stretch, doc, *_ = entries
+        order, smallest, _ = keep_smallest((stretch, anchor), doc)
+        yield from to_home(order[~smallest], False, *entries)
+        differ = order[smallest]
+        order, _, several = keep_smallest((anchor[differ],), doc[differ])
+        yield from to_home(differ[order[several]], True, *entries)
+
+    return tell(send(docs.selectExpr("doc_id", "cast(text as binary) text"), sample, n), compare)
+
+
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """Messages (doc, checksum, start, end) for the bytes covered by strings that start in a smaller document too."""
     n = n_parts(docs)
-    width = length - GRAM + 1
 
-    def anchors_of(text):
-        hashes = gram_hashes(text)
-        place = sliding_anchors(hashes, width)
-        return remix(hashes[place]), place.astype("u4")
+    def open_stretches(loads):
+        of = by_document(*join_arrays(loads, "i8", "u4", "u4", "u4", "u4", "?"))
+        return lambda doc_id, text: of(doc_id)
 
-    def flush(seen, known):
+    def flush(known, wanted, raw):
         if known:
-            doc, check, start, end = (np.array(x, t) for x, t in zip(zip(*known), ("i8", "u4", "u4", "u4")))
+            doc, check, start, end = join_arrays(known, "i8", "u4", "u4", "u4")
             yield from deal(home(doc, n), TO_HOME, doc, check, start, end)
-        if seen:
-            key = np.fromiter((k[0] for k in seen), "u8", len(seen))
-            part = (key >> np.uint64(40)).astype("i8") % n
+        if wanted:
+            key, size, doc, check, start = join_arrays(wanted, "u4", "u4", "i8", "u4", "u4")
+            part = key.astype("i8") % n
             order = np.argsort(part, kind="stable")
-            snippets, places = list(seen), list(seen.values())
             bounds = np.searchsorted(part[order], np.arange(n + 1))
-            for p in range(n):
+            for p in np.unique(part).tolist():
                 own = order[bounds[p]:bounds[p + 1]]
-                if len(own):
-                    raw = b"".join(snippets[i][1] for i in own)
-                    doc, check, start = (np.array(x, t) for x, t in zip(zip(*(places[i] for i in own)), ("i8", "u4", "u4")))
-                    yield p, TO_BUCKET, pack(key[own], np.array([len(snippets[i][1]) for i in own], "u4"), doc, check, start, np.frombuffer(zstandard.compress(raw, 1), "u1"))
+                texts = zstandard.compress(b"".join([raw[i] for i in own.tolist()]), 1)
+                yield p, TO_BUCKET, pack(key[own], size[own], doc[own], check[own], start[own], np.frombuffer(texts, "u1"))
 
     def cut(batches):
-        seen, known, size = {}, [], 0  # seen: snippet, and place if it repeats in its document -> the smallest document's place
-        for doc_id, text, news in texts_with(batches, open_anchors):
-            if news is None:
-                continue
-            check = checksum(text)
-            for key, start, end in _snippets(text, news[0], length):
-                snippet, place = (key, text[start:end]), (doc_id, check, start)
-                other = seen.get(snippet)
-                if other is None:
-                    seen[snippet] = place
-                    size += end - start
-                elif other[0] < doc_id:
-                    known.append((*place, end))
-                elif other[0] > doc_id:
-                    known.append((*other, other[2] + end - start))
-                    seen[snippet] = place
-                else:  # again in the same document: both places need an answer
-                    seen[(*snippet, doc_id, start, check)] = place
-            if size > 16 * MAX_ENTRIES:
-                yield from flush(seen, known)
-                seen, known, size = {}, [], 0
-        yield from flush(seen, known)
+        known, wanted, raw, total = [], [], [], 0
+        for held, text, first, last in laid_out(row for row in texts_with(batches, open_stretches) if row[2] is not None):
+            doc, check = np.array([row[0] for row in held], "i8"), np.array([checksum(row[1]) for row in held], "u4")
+            mark, start, size, anchor, is_open = join_arrays([row[2] for row in held], "u4", "i8", "i8", "u4", "?")
+            owner = np.repeat(np.arange(len(held)), [len(row[2][0]) for row in held])
+            start += first[owner]
+            own = np.flatnonzero(start + size <= last[owner])  # rows that share an id may have other texts
+            own = own[stretch_hashes(text, start[own], start[own] + size[own], 2 * length - GRAM) >> np.uint64(32) == mark[own]]
+            settled, asked = own[~is_open[own]], own[is_open[own]]
+            low, high = covered(start[settled], start[settled] + size[settled])
+            whose = np.searchsorted(first, low, "right") - 1
+            known.append((doc[whose], check[whose], low - first[whose], high - first[whose]))
+            whose, low = owner[asked], start[asked]
+            wanted.append((anchor[asked], size[asked], doc[whose], check[whose], low - first[whose]))
+            raw += [text[a:b] for a, b in zip(low.tolist(), (low + size[asked]).tolist())]
+            total += int(size[asked].sum())
+            if total > 16 * MAX_ENTRIES:
+                yield from flush(known, wanted, raw)
+                known, wanted, raw, total = [], [], [], 0
+        yield from flush(known, wanted, raw)
 
     def sort(batches):
         loads = []
@@ -173,7 +261,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             else:
                 *numbers, packed = read(load)
                 loads.append([*numbers, np.frombuffer(zstandard.decompress(packed.tobytes()), "u1")])
-        key, size, doc, check, start, text = join_arrays(loads, "u8", "u4", "i8", "u4", "u4", "u1")
+        key, size, doc, check, start, text = join_arrays(loads, "u4", "u4", "i8", "u4", "u4", "u1")
         del loads
         offset = np.cumsum(size, dtype="i8") - size
         order = np.argsort(key, kind="stable")
@@ -188,8 +276,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 who, first, last = own[runs[0]], runs[1], runs[2]
                 yield from deal(home(doc[who], n), TO_HOME, doc[who], check[who], (start[who] + first).astype("u4"), (start[who] + last).astype("u4"))
 
-    anchored = meet(docs, shared_anchors(docs, anchors_of, n), n)
-    return send(send(anchored, cut, n), sort, n)
+    return tell(send(meet(docs, differing_stretches(docs, length, n), n), cut, n), sort)
 
 
 def _covered_by_smaller(text: np.ndarray, offset: np.ndarray, size: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

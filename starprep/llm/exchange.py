@@ -97,8 +97,8 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(kind, pa.int32()), pa.array(load, pa.binary())], names=["part", "kind", "load"])
 
 
-def send(df: DataFrame, messages_of: Callable[[Iterator[dict[str, list]]], Iterator[tuple[int, int, bytes]]], n: int) -> DataFrame:
-    """Run ``messages_of`` over each partition of ``df`` and deliver its messages to their partitions."""
+def tell(df: DataFrame, messages_of: Callable[[Iterator[dict[str, list]]], Iterator[tuple[int, int, bytes]]]) -> DataFrame:
+    """The messages that ``messages_of`` makes of each partition of ``df``, not delivered yet; :func:`meet` delivers them itself."""
     def run(batches):
         rows, size = [], 0
         for row in messages_of(b.to_pydict() for b in batches):
@@ -110,7 +110,12 @@ def send(df: DataFrame, messages_of: Callable[[Iterator[dict[str, list]]], Itera
         if rows:
             yield _batch(rows)
 
-    return df.mapInArrow(run, MESSAGE).repartitionById(n, F.col("part"))
+    return df.mapInArrow(run, MESSAGE)
+
+
+def send(df: DataFrame, messages_of: Callable[[Iterator[dict[str, list]]], Iterator[tuple[int, int, bytes]]], n: int) -> DataFrame:
+    """Run ``messages_of`` over each partition of ``df`` and deliver its messages to their partitions."""
+    return tell(df, messages_of).repartitionById(n, F.col("part"))
 
 
 def meet(docs: DataFrame, messages: DataFrame, n: int) -> DataFrame:

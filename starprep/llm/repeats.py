@@ -34,8 +34,8 @@ def messages(batches: Iterator[dict[str, list]]) -> Iterator[tuple[int, int, byt
         yield from zip(batch["part"], batch["kind"], batch["load"])
 
 
-def sliding_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Places of the smallest hash in every run of ``width`` hashes, each once."""
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` hashes, the place of the smallest."""
     n = len(hashes)
     if n < width:
         return np.zeros(0, np.int64)
@@ -48,7 +48,12 @@ def sliding_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     if span < width:
         least = np.minimum(least[:len(least) - width + span], least[width - span:])
     first = np.arange(len(least), dtype=np.int64)
-    places = first + (((least & low).astype(np.int64) - first) & int(low))
+    return first + (((least & low).astype(np.int64) - first) & int(low))
+
+
+def sliding_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Places of the smallest hash in every run of ``width`` hashes, each once."""
+    places = least_places(hashes, width)
     return np.unique(places) if np.any(places[1:] < places[:-1]) else places[np.flatnonzero(np.diff(places, prepend=-1))]
 
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from starprep.llm.byte_repeats import remove_repeated_bytes, shared_prefixes
+from starprep.llm.byte_repeats import differing_stretches, remove_repeated_bytes, shared_prefixes, stretches
+from starprep.llm.exchange import read
 from starprep.llm.word_repeats import levels, remove_repeated_words
 from tests.llm.rows import made_up_texts, table, words_of
 
@@ -63,6 +64,38 @@ def test_copies_that_repeat_a_passage_lose_all_of_it(spark, order):
     assert found == {3: 0, 5: 0, 7: len(text), 9: len(text)}
 
 
+def test_only_differing_stretches_are_sorted(spark):
+    text = " ".join(f"pebble{i}" for i in range(200))
+    edited = text.replace("pebble100 ", "boulder ")
+    docs = table(spark, [(i, text) for i in range(2, 9)] + [(9, edited)], parts=8).select("doc_id", "text")
+    opened = {}
+    for row in differing_stretches(docs, 50, 4).collect():
+        doc, _, start, size, _, is_open = read(row.load)
+        for d, a, b in zip(doc[is_open].tolist(), start[is_open].tolist(), (start + size)[is_open].tolist()):
+            opened.setdefault(d, []).append((a, b))
+    edit = text.index("pebble100 ")
+    assert set(opened) == {2, 9}  # of equal copies, only the first is looked at
+    assert all(a < edit + 100 and b > edit - 100 for places in opened.values() for a, b in places)
+
+
+def test_stretches_hold_every_string_once_and_stay_few_in_monotonous_text():
+    texts = [b"=" * 5000, b"too short", b"ab" * 900 + bytes(range(65, 90)) * 3, b"=" * 50]
+    first = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+    last = first + [len(t) for t in texts]
+    _, start, end = stretches(b"\0".join(texts), first, last, 50)
+    strings = [i for a, b in zip(start.tolist(), end.tolist()) for i in range(a, b - 49)]
+    assert strings == [i for a, b in zip(first.tolist(), last.tolist()) for i in range(a, b - 49)]
+    assert (end - start).max() <= 80 and (end - start).sum() < 3 * len(b"".join(texts))
+    assert [len(x) for x in stretches(b"short", np.array([0]), np.array([5]), 50)] == [0, 0, 0]
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    text, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("slate", "chalk"))
+    found = remove_repeated_bytes(table(spark, [(3, text), (7, text), (7, other), (7, "short")])).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in found) == sorted(
+        [(3, len(text), 0), (7, len(text), len(text)), (7, len(other), 0), (7, 5, 0)])
+
+
 def test_refined_buckets_equal_sorted_suffixes():
     rng = np.random.default_rng(4)
     text = rng.integers(97, 99, 600).astype("u1")
