Journeys: find each tap's next tap in one pass over the taps of a card

Symptom: fact_journey_load shuffled far more than it read, and reduced the taps to one row each twice.
Evidence: over 3.55 million taps, 236 of 560 MB shuffled went to two extra shuffles for the first tap of each 3-hour bucket, which were then joined back to the bucket before.
Fix: pair taps within one day of a card, and let the taps of the next 3 hours stand at the end of that day as well, so the window sees every possible check-out and nothing is joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 730 s, shuffle 5.99 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 5282 -> 3060 s, shuffle 42.09 -> 27.60 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1236 -> 691 s, shuffle 5.94 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -27,6 +27,8 @@ ON_TIME_EARLY_S = -60
 ON_TIME_LATE_S = 180
 LATE_ARRIVAL_S = 3600
 JOURNEY_MAX_S = 10_800
+#: Length of the spans in which journeys are paired, in journey limits: a day for the limit of 3 hours.
+SPAN_LIMITS = 8
 TOP_STOPS = 10
 
 
@@ -177,39 +179,28 @@ def paired_journeys(taps: DataFrame, max_seconds: int = JOURNEY_MAX_S, carry: Se
     Returns the check-in's ``tap_id, card_no, tapped_at, stop_code`` and its ``carry`` columns, and
     of the check-out ``exit_tap_id, exit_stop_code, exited_at``, NULL where there is none.
 
-    Taps are cut into buckets of ``max_seconds`` per card, so the ordered window
-    holds at most one bucket of one card (a heavily used card is spread over many
-    tasks).  A tap's next tap within the limit lies in its own bucket or the next
-    one; for the last tap of a bucket the next tap is the first of the following
-    bucket, found by a map-side aggregated join.  Anything further away is beyond
-    the limit, so it can never form a journey.
+    The ordered window runs within spans of ``SPAN_LIMITS`` limits per card, so that a heavily used
+    card is spread over many tasks.  A tap in the first ``max_seconds`` of a span also stands at the
+    end of the span before it, where it can only be the next tap of another one.  Anything further
+    away is beyond the limit, so it can never form a journey.
     """
     first = first_delivery(taps, ["card_no", "tapped_at", "stop_code", "tap_kind", *carry]).where(
         F.col("card_no").isNotNull() & F.col("tapped_at").isNotNull()
     )
     width = max_seconds * 1_000_000
-    bucketed = first.withColumn("__b", F.floor(F.unix_micros(F.col("tapped_at")) / F.lit(width)).cast("long"))
-    w = Window.partitionBy("card_no", "__b").orderBy("tapped_at", "tap_id")
+    at = F.unix_micros(F.col("tapped_at"))
+    span = lambda micros: F.floor(micros / F.lit(SPAN_LIMITS * width)).cast("long")
+    spans = F.array_distinct(F.array(span(at), span(at - F.lit(width))))
+    w = Window.partitionBy("card_no", "__span").orderBy("tapped_at", "tap_id")
     nxt = F.struct(
         F.lead("tapped_at").over(w).alias("at"),
         F.lead("tap_id").over(w).alias("id"),
         F.lead("stop_code").over(w).alias("stop"),
         F.lead("tap_kind").over(w).alias("kind"),
     )
-    within = bucketed.select("tap_id", "card_no", "tapped_at", "stop_code", "tap_kind", *carry, "__b", nxt.alias("__n"))
-    heads = bucketed.groupBy("card_no", "__b").agg(
-        F.min(F.struct(
-            F.col("tapped_at").alias("at"), F.col("tap_id").alias("id"),
-            F.col("stop_code").alias("stop"), F.col("tap_kind").alias("kind"),
-        )).alias("__h")
-    ).select(F.col("card_no").alias("__hc"), (F.col("__b") - 1).alias("__hb"), "__h")
-    check_ins = within.where(F.col("tap_kind") == "check_in")
-    joined = check_ins.join(
-        heads, (F.col("__n.at").isNull()) & (F.col("card_no") == F.col("__hc")) & (F.col("__b") == F.col("__hb")), "left"
-    )
-    n = F.when(F.col("__n.at").isNotNull(), F.col("__n")).otherwise(F.col("__h"))
-    staged = joined.select("tap_id", "card_no", "tapped_at", "stop_code", *carry, n.alias("__x"))
-    gap_us = F.unix_micros(F.col("__x.at")) - F.unix_micros(F.col("tapped_at"))
+    followed = first.withColumn("__span", F.explode(spans)).withColumn("__x", nxt)
+    staged = followed.where((F.col("tap_kind") == "check_in") & (F.col("__span") == span(at)))
+    gap_us = F.unix_micros(F.col("__x.at")) - at
     exit_ok = (F.col("__x.kind") == "check_out") & (gap_us <= F.lit(width))
     return staged.select(
         "tap_id",

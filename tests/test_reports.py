@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from starprep.plans.reports import card_journeys
+from tests.test_plans import plan
 
 T0 = dt.datetime(2024, 3, 30, 20, 0, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -47,3 +48,14 @@ def test_journeys_across_bucket_edges_match_brute_force(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.tap_id: (r.exit_tap_id, r.duration_s) for r in card_journeys(df).collect()}
     assert got == _brute_journeys(rows)
+
+
+def test_journeys_deal_taps_out_twice_and_join_nothing(spark):
+    # Made-up taps of one card: the day's last tap ends on the next day exactly at the limit, the next one just beyond it.
+    midnight = dt.datetime(2024, 5, 2, tzinfo=dt.timezone.utc)
+    at = [midnight + dt.timedelta(seconds=s) for s in (-1, 10_799, 86_399, 86_400 + 10_800)]
+    rows = [(i, 1, "c1", "ST1", "check_out" if i % 2 else "check_in", t, t) for i, t in enumerate(at)]
+    journeys = card_journeys(spark.createDataFrame(rows + rows, SCHEMA))
+    text = plan(journeys).partition("\n\n")[0]
+    assert text.count("Exchange") == 2 and "Join" not in text  # by tap for repeated deliveries, by card and day
+    assert sorted((r.tap_id, r.exit_tap_id, r.duration_s) for r in journeys.collect()) == [(0, 1, 10_800), (2, None, None)]
