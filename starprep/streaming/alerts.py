@@ -1,9 +1,9 @@
 """Alerts for travel on blocked cards, while taps and changes of the card register both arrive.
 
 Taps and register changes are read as one stream with one checkpoint.  Each micro-batch stores
-what arrived and then decides anew about the taps it touches: those that arrived, and stored
-taps of a card whose register changed at or before them.  The decisions that differ from the
-last ones are appended to the alert log, as new, corrected or withdrawn alerts.
+what arrived and then decides anew about the taps whose alert it may change (:func:`touched_taps`).
+The decisions that differ from the last ones are appended to the alert log, as new, corrected or
+withdrawn alerts.
 
 Stored rows may repeat without harm, and a repeated micro-batch finds its decisions already
 logged.  So a restart neither loses nor doubles an alert, and the outcome does not depend on
@@ -20,6 +20,7 @@ from starprep.functions import text
 from starprep.functions.nulls import NOT_DEFINED
 from starprep.operators.asof import asof_version
 from starprep.operators.dedup import first_delivery, keep_last
+from starprep.operators.lookup import broadcast_if_small, lookup
 from starprep.operators.sequence import next_in_group
 from starprep.plans.extracts import DECLARED_SCHEMAS
 from starprep.session import cut_lineage
@@ -43,18 +44,24 @@ def current_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
     return keep_last(log, ["tap_id"], ["batch_id"]).where("blocked_at IS NOT NULL").select(*ALERT_COLUMNS)
 
 
-def _touched_taps(stored: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
-    """``tap_id`` of the taps of this micro-batch and of earlier ones that a new version may decide; ids may repeat.
+def touched_taps(stored: DataFrame, versions: DataFrame, alerts: DataFrame, batch_id: int) -> DataFrame:
+    """``tap_id`` of the taps whose alert this micro-batch may raise, correct or withdraw; ids may repeat.
 
+    Only cards that were blocked at some time have alerts.  So these are the arrived taps of such a card or
+    with an alert that stands, and earlier taps of such a card that a new version may decide.
     The earliest new change limits the stored days that are read.
     """
     new = F.col("arrived_in").eqNullSafe(F.lit(batch_id))
-    changes = versions.where("card_no IS NOT NULL").groupBy("card_no").agg(F.min("changed_at").alias("since"))
-    arrived = stored.where(new).select("tap_id")
+    states = versions.where("card_no IS NOT NULL").groupBy("card_no").agg(
+        F.bool_or(F.col("card_status") == "blocked").alias("was_blocked"), F.min(F.when(new, F.col("changed_at"))).alias("since"))
+    cards = cut_lineage(states.where("was_blocked"))
+    arrived = lookup(stored.where(new).select("tap_id", "card_no"), F.col("card_no"), cards, "card_no", {"was_blocked": "was_blocked"})
+    arrived = arrived.join(alerts.select("tap_id", "blocked_at"), "tap_id", "left").where("was_blocked OR blocked_at IS NOT NULL").select("tap_id")
+    changes = cards.where("since IS NOT NULL").select("card_no", "since")
     earliest = changes.agg(F.to_date(F.min("since"))).first()[0]
     if earliest is None:
         return arrived
-    later = stored.where(~new & (F.col("day") >= F.lit(earliest))).join(changes, "card_no").where("tapped_at >= since")
+    later = stored.where(~new & (F.col("day") >= F.lit(earliest))).join(broadcast_if_small(changes), "card_no").where("tapped_at >= since")
     return arrived.unionByName(later.select("tap_id"))
 
 
@@ -83,14 +90,15 @@ def update_alerts(taps: DataFrame, versions: DataFrame, store_dir: str, batch_id
     write_folder(versions.withColumn("arrived_in", arrived_in), f"{store_dir}/versions", "append")
     stored = spark.read.schema(f"{TAP_FIELDS}, arrived_in BIGINT, day DATE").parquet(f"{store_dir}/taps")
     known = spark.read.schema(f"{VERSION_FIELDS}, arrived_in BIGINT").parquet(f"{store_dir}/versions")
-    touched = cut_lineage(_touched_taps(stored, known.where(F.col("arrived_in") == batch_id), batch_id))
+    alerts = cut_lineage(current_alerts(spark, store_dir))
+    touched = cut_lineage(touched_taps(stored, known, alerts, batch_id))
     low, high = touched.agg(F.min("tap_id"), F.max("tap_id")).first()
     if low is None:
         return
     deliveries = stored.where(F.col("tap_id").between(low, high)).join(touched, "tap_id", "left_semi")
     decided = decide(deliveries, known)
     row = F.struct(*ALERT_COLUMNS[1:])
-    before = current_alerts(spark, store_dir).select("tap_id", row.alias("before"))
+    before = alerts.select("tap_id", row.alias("before"))
     differs = F.when(F.col("blocked_at").isNull(), F.col("before").isNotNull()).otherwise(~row.eqNullSafe(F.col("before")))
     changes = decided.join(before, "tap_id", "left").where(differs).select(*ALERT_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
     write_folder(cut_lineage(changes), f"{store_dir}/log", "append")

@@ -56,3 +56,18 @@ def test_a_decision_reads_the_taps_once_and_meets_one_version(spark, tmp_dir):
     assert plan(decided).count("ReadSchema:") == 2  # the taps and the times of blocked cards
     since = {r.tap_id: r.blocked_at and r.blocked_at.replace(tzinfo=dt.timezone.utc) for r in decided.collect()}
     assert since == {0: None, 1: None, 2: _at(2), 3: None, 4: _at(2), 5: _at(5), 6: _at(5), 7: None, 8: _at(8)}
+
+
+def test_only_taps_whose_alert_may_change_are_decided_anew(spark):
+    # Made-up taps: A was blocked long ago, B is blocked only now, C never was; tap 1 has an alert and comes again for C.
+    taps = [(1, "A", 3, 0), (2, "A", 9, 0), (3, "B", 2, 0), (4, "B", 6, 0), (5, "C", 6, 0), (6, "B", None, 0), (7, None, 6, 0),
+            (1, "C", 3, 1), (8, "A", 1, 1), (9, "B", 1, 1), (10, "C", 6, 1), (11, None, 6, 1), (12, "A", None, 1)]
+    stored = spark.createDataFrame([(i, card, _at(at), at and _at(at).date(), batch) for i, card, at, batch in taps],
+                                   "tap_id BIGINT, card_no STRING, tapped_at TIMESTAMP, day DATE, arrived_in BIGINT")
+    changes = [("A", 2, "blocked", 0), ("A", 4, "active", 0), ("B", 0, "active", 0), ("C", 0, "active", 0),
+               ("B", 5, "blocked", 1), ("C", 1, "active", 1), ("C", 2, None, 1), (None, 0, "blocked", 1)]
+    versions = spark.createDataFrame([(card, _at(at), status, batch) for card, at, status, batch in changes], f"{alerts.VERSION_FIELDS}, arrived_in BIGINT")
+    standing = spark.createDataFrame([(1, _at(2))], "tap_id BIGINT, blocked_at TIMESTAMP")
+    assert {r.tap_id for r in alerts.touched_taps(stored, versions, standing, 1).collect()} == {1, 4, 8, 9, 12}
+    none_new = versions.where("arrived_in = 0")
+    assert {r.tap_id for r in alerts.touched_taps(stored, none_new, standing, 1).collect()} == {1, 8, 12}
