Incremental tap load: append each increment to the fact in one pass

Symptom: incremental_fact_tap_load read the taps three times in each increment, and stored the new rows twice on the way to the fact.
Evidence: over 3.55 million taps in three increments, 37.6 million rows were read: a third scan only for the latest arrival time, and stored copies only to count rows and find the range of tap ids.
Fix: take arrival time and id range from the count of rows per upload batch, count the rows as they are written, and append them without a copy. When no upload batch has grown, nothing but that count is run. The ids of grown upload batches, up to 1,000,000 of them, go to every task, so a long list does not shuffle all taps.
Effect: at 1 GB of input CPU 1104 -> 938 s, shuffle 4.69 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 473 MB; at 6 GB of input CPU 5460 -> 4172 s, shuffle 42.15 -> 36.09 GB, spill 0.00 -> 0.00 GB, read 30.46 -> 18.27 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 527 -> 527 MB; with hot keys, at 1 GB of input CPU 1532 -> 854 s, shuffle 4.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.99 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 507 -> 507 MB.

@@ -111,14 +111,15 @@ def fact_tap(taps: DataFrame, stops: DataFrame, lines: DataFrame, card_versions:
     return tap_fact_rows(first_delivery(taps, TAP_COLUMNS), TapDimensions.from_registers(stops, lines, card_versions))
 
 
-def not_yet_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
+def not_yet_loaded(batch: DataFrame, fact: DataFrame, ids: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Rows of ``batch`` whose ``tap_id`` the stored ``fact`` does not hold yet.
 
     The fact side is first limited to the batch's ``tap_id`` range -- exact, and
     pushed into the Parquet scan, where row-group statistics skip old ids when
-    ids grow over time -- then anti-joined.
+    ids grow over time -- then anti-joined.  A caller that knows the smallest and
+    largest id gives them as ``ids``, so that ``batch`` is not computed for them.
     """
-    lo, hi = batch.agg(F.min("tap_id"), F.max("tap_id")).first()
+    lo, hi = ids or batch.agg(F.min("tap_id"), F.max("tap_id")).first()
     if lo is None:
         return batch
     loaded = fact.select("tap_id").where(F.col("tap_id").between(lo, hi))

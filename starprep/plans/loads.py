@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions import text
@@ -118,25 +118,29 @@ def load_tap_increment(
     and the records changes nothing.  Returns the rows appended.
     """
     received = taps if until is None else taps.where(F.col("received_at") < F.lit(until))
-    counted = received.groupBy("upload_batch").agg(F.count(F.lit(1)).alias("n_rows"))
+    counted = received.groupBy("upload_batch").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("received_at").alias("last"), F.min("tap_id").alias("low"), F.max("tap_id").alias("high"))
     known = read_folder_if_present(spark, f"{state_dir}/loaded_batches", BATCHES_SCHEMA)
     if known is not None:
         before = known.groupBy("upload_batch").agg(F.max("n_rows").alias("n_before"))
         counted = counted.join(before, "upload_batch", "left").where("n_rows > coalesce(n_before, 0)").drop("n_before")
     grown = cut_lineage(counted)
-    window = received.join(grown, "upload_batch", "left_semi")
-    batch = cut_lineage(first_delivery(window, facts.TAP_COLUMNS))
-    loaded = read_folder_if_present(spark, fact_dir, facts.FACT_TAP_SCHEMA)
-    if loaded is not None:
-        batch = facts.not_yet_loaded(batch, loaded)
-    rows = cut_lineage(facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions)))
-    appended = rows.count()
-    if appended:
-        facts.write_fact(rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="append")
-    write_folder(grown, f"{state_dir}/loaded_batches", "append")
-    new_mark = window.agg(F.max("received_at").alias("m")).collect()[0]["m"]
-    if new_mark is not None:
-        record = spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc), new_mark)], HWM_SCHEMA)
+    window = grown.where("upload_batch IS NOT NULL").agg(
+        F.count(F.lit(1)).alias("n"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high")).first()
+    appended = 0
+    if window.n:
+        batches = broadcast_if_small(grown.select("upload_batch"))
+        batch = first_delivery(received.join(batches, "upload_batch", "left_semi"), facts.TAP_COLUMNS)
+        loaded = read_folder_if_present(spark, fact_dir, facts.FACT_TAP_SCHEMA)
+        if loaded is not None:
+            batch = facts.not_yet_loaded(batch, loaded, (window.low, window.high))
+        rows = facts.tap_fact_rows(batch, facts.TapDimensions.from_registers(stops, lines, card_versions))
+        written = Observation()
+        facts.write_fact(rows, facts.FACT_TAP_SCHEMA, fact_dir, mode="append", written=written)
+        appended = written.get["n_rows"]
+    write_folder(grown.select("upload_batch", "n_rows"), f"{state_dir}/loaded_batches", "append")
+    if window.last is not None:
+        record = spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc), window.last)], HWM_SCHEMA)
         write_folder(record, f"{state_dir}/high_water_mark", "append")
     return appended
 

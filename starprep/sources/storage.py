@@ -18,7 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists", "default")
@@ -141,10 +142,15 @@ def write_table(
 
 
 def write_folder(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
-                 partition_by: list[str] | None = None, **options) -> str:
-    """Write ``df`` to the folder ``path`` with a checked save mode (see :func:`write_table`)."""
+                 partition_by: list[str] | None = None, written: Observation | None = None, **options) -> str:
+    """Write ``df`` to the folder ``path`` with a checked save mode (see :func:`write_table`).
+
+    ``written`` receives the number of rows written, as ``n_rows``.
+    """
     mode = check_save_mode(mode)
     out = df.hint("rebalance", *partition_by) if partition_by else df
+    if written is not None:
+        out = out.observe(written, F.count(F.lit(1)).alias("n_rows"))
     writer = out.write.format(fmt).mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

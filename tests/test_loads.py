@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starprep.plans import facts, loads, quality
 from starprep.plans.extracts import Extracts
+from starprep.session import cut_lineage
 
 
 def _files(folder, exclude_date=None):
@@ -160,6 +161,39 @@ def test_increment_stopped_before_its_records_is_repeated_without_doubles(spark,
     assert loads.incremental_fact_tap_load(spark, source, fact, state, [None]).count() == 2
 
 
+def test_increment_writes_its_taps_only_to_the_fact(spark, small_dir, tmp_dir, monkeypatch):
+    fact, state = os.path.join(tmp_dir, "fact"), os.path.join(tmp_dir, "state")
+    ex, kept = Extracts(spark, small_dir), []
+    monkeypatch.setattr(loads, "cut_lineage", lambda df: kept.append(df.columns) or cut_lineage(df))
+
+    def load(*rows):
+        return loads.load_tap_increment(spark, spark.createDataFrame(rows, TAP), ex.stops, ex.lines, ex.card_versions, fact, state)
+
+    # Made-up taps: none, one without a batch, two, the same two again, both delivered once more, and a new one.
+    assert load() == load(_tap(9, None, 3, 10)) == 0 and not os.path.exists(fact) and loads.high_water_mark(spark, state) is None
+    first = [_tap(1, 7, 3, 10), _tap(2, 7, 4, 11), _tap(2, 7, 4, 12), _tap(9, None, 3, 20)]
+    assert load(*first) == 2 and loads.high_water_mark(spark, state).day == 12
+    assert load(*first) == 0
+    assert load(*first, _tap(1, 8, 3, 9), _tap(2, 8, 4, 13)) == 0 and loads.high_water_mark(spark, state).day == 13
+    assert load(*first, _tap(3, 9, 3, 10)) == 1
+    assert sorted(r.tap_id for r in facts.read_fact(spark, facts.FACT_TAP_SCHEMA, fact).collect()) == [1, 2, 3]
+    assert all("tap_id" not in columns for columns in kept)
+
+
+def test_increment_does_not_shuffle_taps_to_find_its_upload_batches(spark, small_dir, tmp_dir, monkeypatch, capsys):
+    source = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 8, 4, 10)])
+    write = facts.write_fact
+    monkeypatch.setattr(facts, "write_fact", lambda rows, *args, **options: rows.explain() or write(rows, *args, **options))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        assert loads.incremental_fact_tap_load(spark, source, f"{tmp_dir}/fact", f"{tmp_dir}/state", [None]).count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "hashpartitioning(upload_batch" not in plan
+
+
 def test_rewriting_a_day_does_not_shuffle_the_taps_of_other_days(spark, small_dir, tmp_dir, monkeypatch, capsys):
     source = _land(spark, f"{tmp_dir}/a", small_dir, [_tap(1, 7, 3, 10), _tap(2, 7, 4, 10), _tap(2, 8, 3, 11), _tap(3, 7, 5, 10), _tap(3, 8, 4, 11)])
     written = []
